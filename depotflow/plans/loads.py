@@ -72,3 +72,20 @@ def load_stock(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadRe
 
 def store_for(spark: SparkSession, root: str) -> FactStore:
     return FactStore(spark, root)
+
+
+def _reference_sql():
+    from depotflow.plans.billing import BILLING_VAS_SQL
+    from depotflow.plans.items import ITEM_MASTER_SQL
+    from depotflow.plans.stock import STOCK_POSITION_SQL
+    return BILLING_VAS_SQL, ITEM_MASTER_SQL, STOCK_POSITION_SQL
+
+
+_B, _I, _S = _reference_sql()
+
+# From an empty fact with no watermark, a load returns the whole product.
+BILLING_VAS_LOAD_SQL = _B
+ITEM_MASTER_LOAD_SQL = _I
+STOCK_LOAD_SQL = f"SELECT DISTINCT * FROM ({_S}) WHERE updated_date IS NOT NULL"
+FULL_REBUILD_BILLING_SQL = (f"SELECT p1cdpo, p1cact, p1nanp, p1npre, vas_code, quantity_pre, quantity_fix, "
+                            f"updated_ts FROM ({_B})")
