@@ -276,3 +276,32 @@ def source_dedup(spark, root):
 
 def source_ingest(spark, root):
     return audits.source_ingest(spark, root, run_folder(spark, "source_ingest"))
+
+
+# Streams: the landing folder is the data set's folder, each table's files matched by name.
+
+def stream_stock_net(spark, root):
+    from depotflow.streaming.movements import stream_stock_net as run
+    return run(spark, root, run_folder(spark, "stream_stock_net"), "stock_moves.parquet")
+
+
+def stream_late_moves(spark, root):
+    from depotflow.streaming.movements import stream_late_moves as run
+    return run(spark, root, run_folder(spark, "stream_late_moves"), "stock_moves.parquet")
+
+
+def stream_shipment_state(spark, root):
+    from depotflow.streaming.shipments import stream_shipment_state as run
+    return run(spark, root, run_folder(spark, "stream_shipment_state"), "shipments.parquet")
+
+
+def stream_item_master(spark, root):
+    from depotflow.streaming.facts import stream_item_master as run
+    return run(spark, root, run_folder(spark, "stream_item_master"), "articles.parquet", "barcodes.parquet")
+
+
+def stream_billing_vas(spark, root):
+    from depotflow.streaming.facts import stream_billing_vas as run
+    fact = run(spark, root, run_folder(spark, "stream_billing_vas"), "prep_lines.parquet",
+               "service_requests.parquet")
+    return fact.select("p1cdpo", "p1cact", "p1nanp", "p1npre", "vas_code", "quantity_pre", "quantity_fix")

@@ -173,3 +173,37 @@ class FactStore:
         mark = summary["ts"] if summary["n"] else state.watermark
         self.control.commit(name, mark, version, run_id)
         return LoadResult(fact, mark, summary["n"], version)
+
+
+def _run_id() -> str:
+    return f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def merge_rows(store: FactStore, name: str, rows: DataFrame, keys: list[str], ts_col: str) -> LoadResult:
+    """Upsert ``rows`` by ``keys`` into fact ``name`` with no watermark filter (a stream's micro-batch)."""
+    return replace_keys(store, name, rows, rows.select(*keys), keys, ts_col, check_keys=keys)
+
+
+def replace_keys(store: FactStore, name: str, rows: DataFrame, affected: DataFrame, keys: list[str],
+                 ts_col: str, check_keys: list[str] | None = None) -> LoadResult:
+    """Replace every fact row whose ``keys`` appear in ``affected`` by ``rows``.
+
+    Used when a change can add, alter or remove several fact rows of one
+    entity (for example all billing rows of a preparation): the entity's rows
+    are recomputed as a whole and swapped in.  Written to a fresh version and
+    committed in the control table like a load.
+    """
+    run_id = _run_id()
+    state = store.control.state(name)
+    staged = store._stage(rows, "staging", run_id)
+    batch = store.spark.read.schema(rows.schema).parquet(staged)
+    if check_keys:
+        check_batch(batch, check_keys, check_keys)
+    fact = store.current(name, rows)
+    kept = null_safe_anti(fact, affected.select(*keys).distinct(), keys)
+    version = store._stage(kept.unionByName(batch), "versions", run_id)
+    mark = batch.agg(F.max(ts_col)).collect()[0][0]
+    if state.watermark is not None and (mark is None or state.watermark > mark):
+        mark = state.watermark
+    store.control.commit(name, mark, version, run_id)
+    return LoadResult(store.spark.read.schema(rows.schema).parquet(version), mark, -1, version)
