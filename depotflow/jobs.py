@@ -305,3 +305,28 @@ def stream_billing_vas(spark, root):
     fact = run(spark, root, run_folder(spark, "stream_billing_vas"), "prep_lines.parquet",
                "service_requests.parquet")
     return fact.select("p1cdpo", "p1cact", "p1nanp", "p1npre", "vas_code", "quantity_pre", "quantity_fix")
+
+
+# Outbound
+
+def outbound_status(spark, root):
+    return loads.outbound_batch(_src(spark, root))
+
+
+def fulfilment_status(spark, root):
+    from depotflow.plans import outbound
+    s = _src(spark, root)
+    services = outbound.preparation_services(s.prep_lines, s.prep_splits, s.service_requests, s.service_catalog)
+    return outbound.fulfilment_status(s.preparations, s.prep_lines, s.shipments, s.articles, s.stock_rows,
+                                      s.supports, s.locations, services)
+
+
+def packing_progress(spark, root):
+    from depotflow.plans import outbound
+    s = _src(spark, root)
+    return outbound.packing_progress(s.prep_lines, s.stock_rows, s.supports, s.locations)
+
+
+def outbound_load(spark, root):
+    store = FactStore(spark, run_folder(spark, "outbound_load"))
+    return loads.load_outbound(store, _src(spark, root)).fact

@@ -89,3 +89,25 @@ ITEM_MASTER_LOAD_SQL = _I
 STOCK_LOAD_SQL = f"SELECT DISTINCT * FROM ({_S}) WHERE updated_date IS NOT NULL"
 FULL_REBUILD_BILLING_SQL = (f"SELECT p1cdpo, p1cact, p1nanp, p1npre, vas_code, quantity_pre, quantity_fix, "
                             f"updated_ts FROM ({_B})")
+
+
+OUTBOUND_OBJECT = "02_OUTBOUND"
+OUTBOUND_KEY = ["pk_fact_outbound"]
+
+
+def outbound_batch(src: Sources) -> DataFrame:
+    from depotflow.plans.outbound import outbound_status, preparation_services
+    services = preparation_services(src.prep_lines, src.prep_splits, src.service_requests, src.service_catalog)
+    return outbound_status(src.preparations, src.prep_lines, src.shipments, src.articles, src.stock_rows,
+                           src.supports, src.locations, services)
+
+
+def load_outbound(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadResult:
+    """Upsert outbound status rows changed since the watermark by their hashed key.
+
+    Column widths declared by the fact are checked before anything is written;
+    an overflowing value rejects the whole batch.
+    """
+    from depotflow.plans.outbound import OUTBOUND_FACT_WIDTHS
+    return store.incremental_load(OUTBOUND_OBJECT, outbound_batch(src), "updated_date", OUTBOUND_KEY,
+                                  OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS)
