@@ -330,3 +330,34 @@ def packing_progress(spark, root):
 def outbound_load(spark, root):
     store = FactStore(spark, run_folder(spark, "outbound_load"))
     return loads.load_outbound(store, _src(spark, root)).fact
+
+
+# Daily activity
+
+def daily_putaway(spark, root):
+    from depotflow.plans import daily
+    s = _src(spark, root)
+    return daily.daily_putaway(s.stock_moves, s.supports, s.locations)
+
+
+def daily_pick_pack(spark, root):
+    from depotflow.plans import daily
+    return daily.daily_pick_pack(_src(spark, root).stock_moves)
+
+
+def daily_shipped_parcels(spark, root):
+    from depotflow.plans import daily
+    s = _src(spark, root)
+    return daily.daily_shipped_parcels(s.stock_moves, s.stock_rows, s.prep_lines)
+
+
+def daily_mezzanine(spark, root):
+    from depotflow.plans import daily
+    s = _src(spark, root)
+    return daily.daily_mezzanine(s.stock_moves, s.supports, s.locations)
+
+
+def daily_activity_report(spark, root):
+    from depotflow.plans import daily
+    s = _src(spark, root)
+    return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations)
