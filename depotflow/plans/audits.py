@@ -70,11 +70,10 @@ def source_dedup(spark: SparkSession, src: Sources, out_root: str) -> DataFrame:
     for table in REPLAYED_TABLES:
         path = table_path(out_root, table)
         src.table(table).distinct().write.mode("overwrite").parquet(path)
-        rows_in = src.table(table).agg(F.count(F.lit(1)).alias("rows_in"))
-        rows_out = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_out"))
-        frames.append(rows_in.join(F.broadcast(rows_out), how="inner").select(
-            F.lit(table).alias("table_name"), "rows_in", "rows_out",
-            (F.col("rows_in") - F.col("rows_out")).alias("removed")))
+        rows_out = spark.read.parquet(path).select(F.count(F.lit(1))).scalar()
+        frames.append(src.table(table).agg(F.count(F.lit(1)).alias("rows_in")).select(
+            F.lit(table).alias("table_name"), "rows_in", rows_out.alias("rows_out"),
+            (F.col("rows_in") - rows_out).alias("removed")))
     return _union(frames)
 
 

@@ -146,19 +146,19 @@ def hot_item_share(prep_lines: DataFrame, stock_rows: DataFrame, stock_moves: Da
     """The busiest items by preparation lines, with their share of lines, stock rows and movements.
 
     Sizes skewed work: the hot items are the keys to salt or split.  Counts are
-    partial-aggregated per item; only the ``top`` items meet the other tables.
+    partial-aggregated per item; only the ``top`` items meet the other tables,
+    and the line total is a scalar subquery rather than a join.
     """
     lines = prep_lines.filter(F.col("p1cart").isNotNull()).groupBy(F.col("p1cart").alias("item")) \
         .agg(F.count(F.lit(1)).alias("line_rows"))
-    hot = lines.orderBy(F.col("line_rows").desc(), F.col("item").asc()).limit(top)
-    total = prep_lines.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    hot = F.broadcast(lines.orderBy(F.col("line_rows").desc(), F.col("item").asc()).limit(top))
+    total = prep_lines.select(F.count(F.lit(1))).scalar()
     stock = stock_rows.groupBy(F.col("gecart").alias("item")).agg(F.count(F.lit(1)).alias("stock_rows"))
     moves = stock_moves.groupBy(F.col("vgcart").alias("item")).agg(F.count(F.lit(1)).alias("move_rows"))
-    hot = F.broadcast(hot.withColumn("_one", F.lit(1)))
-    out = (hot.join(F.broadcast(total), "_one").join(stock, "item", "left").join(moves, "item", "left"))
+    out = hot.join(stock, "item", "left").join(moves, "item", "left")
     return out.select("item", "line_rows", F.coalesce("stock_rows", F.lit(0)).alias("stock_rows"),
                       F.coalesce("move_rows", F.lit(0)).alias("move_rows"),
-                      (F.col("line_rows") / F.col("_total")).cast("double").alias("line_share"))
+                      (F.col("line_rows") / total).cast("double").alias("line_share"))
 
 
 HOT_ITEM_SHARE_SQL = """
