@@ -361,3 +361,11 @@ def daily_activity_report(spark, root):
     from depotflow.plans import daily
     s = _src(spark, root)
     return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations)
+
+
+# Inbound
+
+def inbound_reconciliation(spark, root):
+    from depotflow.plans import inbound
+    s = _src(spark, root)
+    return inbound.inbound_reconciliation(s.stock_moves, s.articles, s.barcodes)
