@@ -369,3 +369,8 @@ def inbound_reconciliation(spark, root):
     from depotflow.plans import inbound
     s = _src(spark, root)
     return inbound.inbound_reconciliation(s.stock_moves, s.articles, s.barcodes)
+
+
+def invoiced_parcels(spark, root):
+    s = _src(spark, root)
+    return stock.invoiced_parcels(s.stock_rows, s.prep_lines, s.shipments)
