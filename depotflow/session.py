@@ -22,13 +22,34 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a large cluster: shuffles start with many partitions and adaptive
+# execution coalesces them to about 256 MB each, so a shuffle of many terabytes
+# never lands in a few hundred oversized partitions, while small stages still
+# run as a handful of tasks.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "depotflow", extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  app_name: str = "depotflow", extra: dict | None = None,
+                  cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``cluster=True`` applies the large-cluster sizing; local runs keep a
+    partition count near the core count.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
