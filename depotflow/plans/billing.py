@@ -66,25 +66,36 @@ GROUP BY p1cdpo, p1cact, p1nanp, p1npre, p1cart, p1cprp, p1cqal
 """
 
 
+def split_matches(prep_splits: DataFrame) -> DataFrame:
+    """Winning split matches per preparation key, from the split table alone.
+
+    Every split row names a child and a mother; a preparation matched as a
+    child keeps only its child matches, otherwise its mother matches.  Both
+    roles are stacked with a priority and one window per preparation keeps the
+    best, so the preparations themselves are joined only once, afterwards.
+    """
+    from pyspark.sql import Window
+    splits = prep_splits.select("kpcdep", "kpcact", "kprodp", "kpnaor", "kpnpor", "kpnacr", "kpnpcr")
+    role = lambda year, number, prio: splits.select(
+        F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"), F.col(year).alias("p1nanp"),
+        F.col(number).alias("p1npre"), F.col("kprodp").alias("sap_orderid"),
+        F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number"), F.lit(prio).alias("_prio"))
+    stacked = role("kpnacr", "kpnpcr", 1).unionByName(role("kpnaor", "kpnpor", 2)).distinct()
+    best = F.min("_prio").over(Window.partitionBy(*PREP_KEY))
+    return (stacked.withColumn("_best", best).filter(F.col("_prio") == F.col("_best"))
+            .select(*PREP_KEY, "sap_orderid", "mother_year", "mother_number",
+                    F.when(F.col("_prio") == 1, "CHILD").otherwise("MOTHER").alias("prepa_type")))
+
+
 def mother_of(preps: DataFrame, prep_splits: DataFrame) -> DataFrame:
-    """Order reference and mother preparation of distinct preparation keys.
+    """Order reference and mother preparation of each row of ``preps`` (keyed by preparation).
 
     A split row naming the preparation as child wins; otherwise rows naming it
-    as mother; otherwise NULL.  One row per distinct winning match.
+    as mother; otherwise NULL (tagged MOTHER).  One row per distinct winning
+    match; other columns of ``preps`` are kept.
     """
-    splits = prep_splits.select("kpcdep", "kpcact", "kprodp", "kpnaor", "kpnpor", "kpnacr", "kpnpcr")
-    as_child = splits.select(
-        F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"), F.col("kpnacr").alias("p1nanp"),
-        F.col("kpnpcr").alias("p1npre"), F.col("kprodp").alias("sap_orderid"),
-        F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number")).distinct()
-    as_mother = splits.select(
-        F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"), F.col("kpnaor").alias("p1nanp"),
-        F.col("kpnpor").alias("p1npre"), F.col("kprodp").alias("sap_orderid"),
-        F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number")).distinct()
-    children = preps.join(as_child, PREP_KEY, "inner").withColumn("prepa_type", F.lit("CHILD"))
-    rest = preps.join(as_child.select(*PREP_KEY), PREP_KEY, "left_anti")
-    mothers = rest.join(as_mother, PREP_KEY, "left").withColumn("prepa_type", F.lit("MOTHER"))
-    return children.unionByName(mothers)
+    out = preps.join(split_matches(prep_splits), PREP_KEY, "left")
+    return out.withColumn("prepa_type", F.coalesce("prepa_type", F.lit("MOTHER")))
 
 
 def resolve_mother(prep_lines: DataFrame, prep_splits: DataFrame) -> DataFrame:
@@ -181,9 +192,11 @@ def service_quantities(service_requests: DataFrame, service_catalog: DataFrame)
     keep = ["clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "requested", "last_change"]
     codes = slot_codes(lines, keep)
     out = codes.join(catalog_clusters(service_catalog), "vas_code", "left")
-    return out.groupBy("clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "vas_code").agg(
-        F.sum("requested").alias("requested"), F.max("vas_cluster").alias("vas_cluster"),
-        F.max(floor_nulls("last_change", NO_CHANGE_TS)).alias("changed"))
+    # one cluster per code, so grouping by it keeps the aggregate hash-based
+    return out.groupBy("clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "vas_code", "vas_cluster").agg(
+        F.sum("requested").alias("requested"),
+        F.max(floor_nulls("last_change", NO_CHANGE_TS)).alias("changed")).select(
+        "clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "vas_code", "requested", "vas_cluster", "changed")
 
 
 SERVICE_QUANTITIES_SQL = """
@@ -230,10 +243,8 @@ GROUP BY code
 def requested_services(prepared: DataFrame, prep_splits: DataFrame, service_requests: DataFrame,
                        service_catalog: DataFrame) -> DataFrame:
     """Requested quantity per prepared preparation, item, order, mother and service code."""
-    preps = prepared.select(*PREP_KEY).distinct()
-    mothers = mother_of(preps, prep_splits).filter(F.col("mother_number").isNotNull())
     items = prepared.select(*PREP_KEY, "p1cart").distinct()
-    wanted = items.join(mothers, PREP_KEY, "inner")
+    wanted = mother_of(items, prep_splits).filter(F.col("mother_number").isNotNull())
     lines = service_lines(service_requests)
     on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
           & (F.col("clcart") == F.col("p1cart")) & (F.col("clrcde") == F.col("sap_orderid"))
@@ -241,8 +252,8 @@ def requested_services(prepared: DataFrame, prep_splits: DataFrame, service_requ
     base = wanted.join(lines, on, "inner")
     keep = PREP_KEY + ["p1cart", "clrcde", "clnanp", "clnpre", "requested", "last_change"]
     codes = slot_codes(base, keep).join(catalog_clusters(service_catalog), "vas_code", "left")
-    return codes.groupBy(*PREP_KEY, "p1cart", "clrcde", "clnanp", "clnpre", "vas_code").agg(
-        F.sum("requested").alias("requested"), F.max("vas_cluster").alias("vas_cluster"),
+    return codes.groupBy(*PREP_KEY, "p1cart", "clrcde", "clnanp", "clnpre", "vas_code", "vas_cluster").agg(
+        F.sum("requested").alias("requested"),
         F.max(floor_nulls("last_change", NO_CHANGE_TS)).alias("vas_changed"))
 
 
@@ -396,15 +407,14 @@ def unbilled_packed_preparations(prep_lines: DataFrame, shipments: DataFrame, pr
     The reason tells why: the header is cancelled, every shipment row is
     hallmarked, or something else (for example nothing prepared).
     """
-    preps = prep_lines.select(*PREP_KEY).distinct()
-    mothers = mother_of(preps, prep_splits).filter(F.col("mother_number").isNotNull())
     items = prep_lines.select(*PREP_KEY, "p1cart").distinct()
     quantities = service_quantities(service_requests, service_catalog).select(
         "clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart").distinct()
     on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
           & (F.col("clcart") == F.col("p1cart")) & (F.col("clrcde") == F.col("sap_orderid"))
           & (F.col("clnanp") == F.col("mother_year")) & (F.col("clnpre") == F.col("mother_number")))
-    requested = items.join(mothers, PREP_KEY, "inner").join(quantities, on, "left_semi").select(*PREP_KEY).distinct()
+    mothers = mother_of(items, prep_splits).filter(F.col("mother_number").isNotNull())
+    requested = mothers.join(quantities, on, "left_semi").select(*PREP_KEY).distinct()
     ships = _ship_as_prep(shipments)
     packed = ships.filter(F.col("shttkp") == 1).select(*PREP_KEY).distinct()
     hallmark = ships.groupBy(*PREP_KEY).agg(
@@ -437,13 +447,12 @@ def billing_vas_legacy(prep_lines: DataFrame, shipments: DataFrame, prep_splits:
     ships = _ship_as_prep(alive(shipments)).filter(F.col("shdtkp") >= F.lit(since).cast("timestamp_ntz"))
     lines = (alive(prep_lines).filter(F.col("p1qpre") > 0).join(ships.select(*PREP_KEY), PREP_KEY, "inner")
              .groupBy(*PREP_KEY, "p1cart", "p1cprp", "p1cqal").agg(F.sum("p1qpre").alias("quantity")))
-    preps = lines.select(*PREP_KEY).distinct()
-    mothers = mother_of(preps, prep_splits).filter(F.col("mother_number").isNotNull())
     req = service_lines(alive(service_requests))
     on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
           & (F.col("clcart") == F.col("p1cart")) & (F.col("clrcde") == F.col("sap_orderid"))
           & (F.col("clnanp") == F.col("mother_year")) & (F.col("clnpre") == F.col("mother_number")))
-    base_rows = lines.select(*PREP_KEY, "p1cart").distinct().join(mothers, PREP_KEY).join(req, on)
+    mothers = mother_of(lines.select(*PREP_KEY, "p1cart").distinct(), prep_splits)
+    base_rows = mothers.filter(F.col("mother_number").isNotNull()).join(req, on)
     keep = PREP_KEY + ["p1cart", "clrcde", "clnanp", "clnpre", "requested"]
     clusters = (service_catalog.select(F.trim("vtctva").alias("vas_code"),
                                        service_cluster_legacy("vtdvas").alias("vas_cluster"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.operators.loading import FactStore, merge_rows, replace_keys
-from depotflow.plans.billing import BILLING_COLUMNS, billing_vas, mother_of
+from depotflow.plans.billing import BILLING_COLUMNS, billing_vas, split_matches
 from depotflow.plans.items import item_master
 from depotflow.plans.preparations import PREP_KEY
 from depotflow.sources import Sources
@@ -109,7 +109,7 @@ def stream_billing_vas(spark: SparkSession, folder: str, work: str, line_files:
         requests = _history(spark, bronze, "service_requests")
         by_lines = landed["prep_lines"].select(*PREP_KEY)
         asked = landed["service_requests"].select("clcdpo", "clcact", "clrcde", "clnanp", "clnpre").distinct()
-        mothers = mother_of(lines.select(*PREP_KEY).distinct(), dims.prep_splits)
+        mothers = split_matches(dims.prep_splits)
         on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
               & (F.col("clrcde") == F.col("sap_orderid")) & (F.col("clnanp") == F.col("mother_year"))
               & (F.col("clnpre") == F.col("mother_number")))
