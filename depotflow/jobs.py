@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.loading import FactStore
 from depotflow.plans import audits, billing, items, loads, movements, preparations, stock
 from depotflow.session import run_folder
 from depotflow.sources import Sources
@@ -169,24 +168,24 @@ def unbilled_packed_preparations(spark, root):
 # Loads
 
 def billing_vas_load(spark, root):
-    store = FactStore(spark, run_folder(spark, "billing_vas_load"))
+    store = loads.store_for(spark, run_folder(spark, "billing_vas_load"))
     return loads.load_billing_vas(store, _src(spark, root)).fact
 
 
 def full_rebuild_billing(spark, root):
-    store = FactStore(spark, run_folder(spark, "full_rebuild_billing"))
+    store = loads.store_for(spark, run_folder(spark, "full_rebuild_billing"))
     fact = loads.rebuild_billing_vas(store, _src(spark, root)).fact
     return fact.select("p1cdpo", "p1cact", "p1nanp", "p1npre", "vas_code", "quantity_pre", "quantity_fix",
                        "updated_ts")
 
 
 def item_master_load(spark, root):
-    store = FactStore(spark, run_folder(spark, "item_master_load"))
+    store = loads.store_for(spark, run_folder(spark, "item_master_load"))
     return loads.load_item_master(store, _src(spark, root)).fact
 
 
 def stock_load(spark, root):
-    store = FactStore(spark, run_folder(spark, "stock_load"))
+    store = loads.store_for(spark, run_folder(spark, "stock_load"))
     return loads.load_stock(store, _src(spark, root)).fact
 
 
@@ -328,7 +327,7 @@ def packing_progress(spark, root):
 
 
 def outbound_load(spark, root):
-    store = FactStore(spark, run_folder(spark, "outbound_load"))
+    store = loads.store_for(spark, run_folder(spark, "outbound_load"))
     return loads.load_outbound(store, _src(spark, root)).fact
 
 
@@ -374,3 +373,9 @@ def inbound_reconciliation(spark, root):
 def invoiced_parcels(spark, root):
     s = _src(spark, root)
     return stock.invoiced_parcels(s.stock_rows, s.prep_lines, s.shipments)
+
+
+def stock_fact(spark, root):
+    s = _src(spark, root)
+    return stock.stock_fact(s.stock_rows, s.supports, s.locations, s.articles, s.barcodes, s.prep_lines,
+                            s.shipments)

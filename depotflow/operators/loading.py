@@ -119,12 +119,18 @@ class LoadResult:
 
 
 class FactStore:
-    """Versioned Parquet facts and their control table below one shared root."""
+    """Versioned Parquet facts and their control table below one shared root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``cluster_by`` maps a fact name to the columns its versions are range
+    partitioned and sorted by, so Parquet row-group statistics let readers
+    skip data when they filter on those columns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cluster_by: dict[str, list[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.control = ControlTable(spark, f"{self.root}/control")
+        self.cluster_by = dict(cluster_by or {})
 
     def current(self, name: str, like: DataFrame) -> DataFrame:
         state = self.control.state(name)
@@ -132,8 +138,11 @@ class FactStore:
             return self.spark.createDataFrame([], like.schema)
         return self.spark.read.schema(like.schema).parquet(state.fact_path)
 
-    def _stage(self, df: DataFrame, kind: str, run_id: str) -> str:
+    def _stage(self, df: DataFrame, kind: str, run_id: str, name: str | None = None) -> str:
         path = f"{self.root}/{kind}/{run_id}"
+        cols = self.cluster_by.get(name) if kind == "versions" and name else None
+        if cols:
+            df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
         df.write.mode("overwrite").parquet(path)
         return path
 
@@ -157,7 +166,7 @@ class FactStore:
         if summary["n"] == 0:
             return LoadResult(self.current(name, product), state.watermark, 0, state.fact_path)
         fact = self.current(name, product)
-        version = self._stage(upsert(fact, batch, keys), "versions", run_id)
+        version = self._stage(upsert(fact, batch, keys), "versions", run_id, name)
         new_mark = summary["ts"] if state.watermark is None else max(state.watermark, summary["ts"])
         self.control.commit(name, new_mark, version, run_id)
         return LoadResult(self.spark.read.schema(product.schema).parquet(version), new_mark,
@@ -167,7 +176,7 @@ class FactStore:
         """Replace the fact with the whole product and reset the watermark to its latest change."""
         run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         state = self.control.state(name)
-        version = self._stage(product, "versions", run_id)
+        version = self._stage(product, "versions", run_id, name)
         fact = self.spark.read.schema(product.schema).parquet(version)
         summary = fact.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("ts")).collect()[0]
         mark = summary["ts"] if summary["n"] else state.watermark
@@ -201,7 +210,7 @@ def replace_keys(store: FactStore, name: str, rows: DataFrame, affected: DataFra
         check_batch(batch, check_keys, check_keys)
     fact = store.current(name, rows)
     kept = null_safe_anti(fact, affected.select(*keys).distinct(), keys)
-    version = store._stage(kept.unionByName(batch), "versions", run_id)
+    version = store._stage(kept.unionByName(batch), "versions", run_id, name)
     mark = batch.agg(F.max(ts_col)).collect()[0][0]
     if state.watermark is not None and (mark is None or state.watermark > mark):
         mark = state.watermark

@@ -70,8 +70,18 @@ def load_stock(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadRe
                                   ["gengei"], overlap_hours)
 
 
+# Columns each fact is clustered by when written: the ones reports filter on.
+FACT_CLUSTERING = {
+    BILLING_OBJECT: ["activity_date", "p1cdpo", "p1cact"],
+    ITEM_OBJECT: ["activity", "sku"],
+    STOCK_OBJECT: ["gengei"],
+    "02_OUTBOUND": ["updated_date"],
+}
+
+
 def store_for(spark: SparkSession, root: str) -> FactStore:
-    return FactStore(spark, root)
+    """A fact store below ``root`` with the facts' clustering."""
+    return FactStore(spark, root, FACT_CLUSTERING)
 
 
 def _reference_sql():

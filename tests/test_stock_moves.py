@@ -93,3 +93,14 @@ def test_signed_quantity_rules(spark):
                                 (2, None, "+")], "vgngei long, vgqmvg long, vgsmvg string")
     got = {r.vgngei: (r.net, r.moves) for r in mv.net_movements(df).collect()}
     assert got == {1: (1, 5), 2: (None, 1)}
+
+
+def test_stock_fact_extends_position(src):
+    df = stock.stock_fact(src.stock_rows, src.supports, src.locations, src.articles, src.barcodes,
+                          src.prep_lines, src.shipments)
+    pos = stock.stock_position(src.stock_rows, src.supports, src.locations, src.articles)
+    assert df.count() == pos.count()
+    from tests.compare import spark_rows
+    assert spark_rows(df.select(*stock.STOCK_POSITION_COLUMNS)) == spark_rows(pos)
+    hidden = df.filter((F.col("invoiced_flag") == 1) & (F.col("sap_visibility") != "NOT_VISIBLE")).count()
+    assert hidden == 0
