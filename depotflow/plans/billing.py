@@ -17,7 +17,7 @@ from depotflow.functions.codes import (brand_label, capped, is_cancelled, padded
                                        service_cluster_legacy, service_code)
 from depotflow.functions.dates import NO_CHANGE_TS, floor_nulls, latest_change
 from depotflow.operators.relational import key_violations
-from depotflow.operators.windows import NO_WATERMARK, change_window, ts_lit
+from depotflow.operators.windows import NO_WATERMARK, change_window
 from depotflow.plans.preparations import PREP_KEY, SHIP_KEY, HEADER_KEY, cancelled_preparations
 from depotflow.sources.schemas import SLOT_COLUMNS
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.codes import EXCLUDED_EAN
-from depotflow.functions.dates import latest_change, timestamp_from_date_time, date_from_ymd, \
-    timestamp_from_parts, ts_literal
+from depotflow.functions.dates import date_from_ymd, latest_change, timestamp_from_date_time, \
+    timestamp_from_parts
 from depotflow.functions.keys import item_key
 from depotflow.operators.relational import latest_per_key, top_ties_per_key
 from depotflow.operators.windows import change_window, changed_since

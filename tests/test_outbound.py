@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from depotflow.plans import outbound, preparations as prep
 from depotflow.sources import Sources

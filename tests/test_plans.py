@@ -1,9 +1,6 @@
 """Plan checks: no Python evaluation, no Cartesian products, bounds pushed into the scans."""
 
-import importlib
-
 import pytest
-from pyspark.sql import functions as F
 
 from depotflow import jobs
 from depotflow.plans import items, movements
