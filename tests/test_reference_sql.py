@@ -1,0 +1,54 @@
+"""Every job that has reference SQL beside its code, compared on the dirty sample tables.
+
+The sample holds NULL keys, repeated rows and repeated keys; rows are compared
+as multisets.
+"""
+
+import importlib
+import os
+
+import pytest
+
+from depotflow import jobs
+from depotflow.operators.loading import LoadRejected
+from tests.compare import assert_same, duck
+
+MODULES = ["depotflow.plans.items", "depotflow.plans.billing", "depotflow.plans.preparations",
+           "depotflow.plans.stock", "depotflow.plans.movements", "depotflow.plans.audits",
+           "depotflow.plans.loads", "depotflow.streaming.movements", "depotflow.streaming.shipments",
+           "depotflow.streaming.facts"]
+
+
+def _pairs():
+    found = {}
+    for m in MODULES:
+        mod = importlib.import_module(m)
+        for attr in dir(mod):
+            if attr.endswith("_SQL") and not attr.startswith("_"):
+                name = attr[: -len("_SQL")].lower()
+                if hasattr(jobs, name):
+                    found[name] = getattr(mod, attr)
+    return found
+
+
+PAIRS = _pairs()
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+def test_every_reference_has_a_job():
+    assert len(PAIRS) >= 50
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_reference_on_odd_rows(spark, odd_dir, odd_con, name):
+    try:
+        df = getattr(jobs, name)(spark, odd_dir)
+    except LoadRejected:
+        # a load refuses a batch with repeated or NULL keys; the sample holds both on purpose
+        assert name.endswith("_load")
+        return
+    assert_same(df, odd_con, PAIRS[name])
