@@ -115,8 +115,13 @@ def stream_billing_vas(spark: SparkSession, folder: str, work: str, line_files:
               & (F.col("clnpre") == F.col("mother_number")))
         by_requests = mothers.join(asked, on, "left_semi").select(*PREP_KEY)
         touched = by_lines.unionByName(by_requests).distinct()
+        # only the requests of the touched preparations' mothers can change their rows
+        wanted = mothers.join(touched, PREP_KEY, "left_semi").select(
+            F.col("p1cdpo").alias("clcdpo"), F.col("p1cact").alias("clcact"), F.col("sap_orderid").alias("clrcde"),
+            F.col("mother_year").alias("clnanp"), F.col("mother_number").alias("clnpre")).distinct()
+        their_requests = requests.join(wanted, ["clcdpo", "clcact", "clrcde", "clnanp", "clnpre"], "left_semi")
         rows = billing_vas(lines.join(touched, PREP_KEY, "left_semi"), dims.shipments, dims.prep_splits,
-                           requests, dims.service_catalog, dims.preparations, dims.articles)
+                           their_requests, dims.service_catalog, dims.preparations, dims.articles)
         replace_keys(store, BILLING_FACT, rows, touched, PREP_KEY, "updated_ts")
 
     run_available(_tagged(streams).writeStream.foreachBatch(upkeep), f"{work}/checkpoint")
