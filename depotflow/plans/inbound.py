@@ -65,10 +65,12 @@ def reconcile_receipts(expected: DataFrame, confirmed: DataFrame) -> DataFrame:
 
 
 def yard_milestones(history: DataFrame, docks: DataFrame, site: str = "1", depot: str = "4") -> DataFrame:
-    """Per dock appointment: earliest gate-in, bay-in, bay-out and gate-out, one scan of the history.
+    """Per dock appointment: gate arrival, bay arrival, bay departure and gate departure, one scan.
 
-    Bay events count only at a known dock.  The plate is the greatest seen at
-    gate-in and the dock the smallest seen at bay-in.
+    Gate arrival is the earliest arrival time recorded in the gate-in state and
+    gate departure the earliest departure time of the gate-out state; bay
+    events take the earliest state-change time at a known dock.  The plate is
+    the greatest seen at gate-in and the dock the smallest seen at bay-in.
     """
     h = history.filter((F.col("idsite") == site) & (F.col("iddepot") == depot))
     known = docks.select("iddock", "doname").distinct()
@@ -79,14 +81,28 @@ def yard_milestones(history: DataFrame, docks: DataFrame, site: str = "1", depot
     bay_out = (F.col("mostate") == BAY_STATE) & (F.col("idstatus") == BAY_OUT_STATUS) & at_dock
     gate_out = F.col("mostate") == GATE_OUT_STATE
     return h.groupBy("moappointment").agg(
-        F.min(F.when(gate_in, F.col("hytimestamp"))).alias("gate_in"),
+        F.min(F.when(gate_in, F.col("moarrivaldate"))).alias("gate_in"),
         F.min(F.when(bay_in, F.col("hytimestamp"))).alias("bay_in"),
         F.min(F.when(bay_out, F.col("hytimestamp"))).alias("bay_out"),
-        F.min(F.when(gate_out, F.col("hytimestamp"))).alias("gate_out"),
+        F.min(F.when(gate_out, F.col("modeparturedate"))).alias("gate_out"),
         F.max(F.when(gate_in, F.col("molicenceplate1"))).alias("plate"),
         F.min(F.when(bay_in, F.col("doname"))).alias("dock"))
 
 
+def slot_milestones(milestones: DataFrame, slots: DataFrame, slot_tasks: DataFrame) -> DataFrame:
+    """Latest of each yard milestone over the slots booked for an appointment label.
+
+    ``slots`` maps a slot id ``tslid`` to the appointment number ``tslnum`` of
+    the yard history; ``slot_tasks`` books slots ``tdttslid`` for an
+    appointment label ``tdtrefb``.
+    """
+    per_slot = milestones.join(slots.select("tslid", "tslnum").distinct(),
+                               F.col("moappointment") == F.col("tslnum"), "inner")
+    booked = slot_tasks.select("tdtrefb", "tdttslid").distinct()
+    j = booked.join(per_slot, F.col("tdttslid") == F.col("tslid"), "left")
+    return j.groupBy("tdtrefb").agg(*[F.max(m).alias(m) for m in MILESTONES])
+
+
 def latest_ean_with_ties(barcodes: DataFrame) -> DataFrame:
     """EAN13 barcodes per item whose creation stamp (year, then padded month, day, time) is the greatest.
 

@@ -23,16 +23,22 @@ def test_yard_milestones_one_scan(spark):
     t = lambda h: dt.datetime(2025, 8, 25, h)
     # made-up truck history of one appointment; the bay event at an unknown dock does not count
     hist = spark.createDataFrame([
-        ("1", "4", 20, 0, None, "AP1", t(8), "AB123CD"), ("1", "4", 20, 0, None, "AP1", t(7), "ZZ999ZZ"),
-        ("1", "4", 60, 3, 9, "AP1", t(8), None), ("1", "4", 60, 3, 5, "AP1", t(9), None),
-        ("1", "4", 60, 11, 5, "AP1", t(10), None), ("1", "4", 99, 0, None, "AP1", t(11), None),
-        ("2", "4", 20, 0, None, "AP1", t(1), "OTHER")],
+        ("1", "4", 20, 0, None, "AP1", t(8), t(8), None, "AB123CD"), ("1", "4", 20, 0, None, "AP1", t(9), t(7), None, "ZZ999ZZ"),
+        ("1", "4", 60, 3, 9, "AP1", t(8), None, None, None), ("1", "4", 60, 3, 5, "AP1", t(9), None, None, None),
+        ("1", "4", 60, 11, 5, "AP1", t(10), None, None, None), ("1", "4", 99, 0, None, "AP1", t(12), None, t(11), None),
+        ("2", "4", 20, 0, None, "AP1", t(1), t(1), None, "OTHER")],
         "idsite string, iddepot string, mostate int, idstatus int, iddock long, moappointment string, "
-        "hytimestamp timestamp_ntz, molicenceplate1 string")
+        "hytimestamp timestamp_ntz, moarrivaldate timestamp_ntz, modeparturedate timestamp_ntz, molicenceplate1 string")
     docks = spark.createDataFrame([(5, "DOCK05")], "iddock long, doname string")
-    r = inbound.yard_milestones(hist, docks).collect()[0]
+    m = inbound.yard_milestones(hist, docks)
+    r = m.collect()[0]
     assert (r.gate_in, r.bay_in, r.bay_out, r.gate_out) == (t(7), t(9), t(10), t(11))
     assert r.plate == "ZZ999ZZ" and r.dock == "DOCK05"
+    # the appointment label books two slots; the second has no history
+    slots = spark.createDataFrame([(1, "AP1"), (2, "AP2")], "tslid long, tslnum string")
+    tasks = spark.createDataFrame([("RDV-1", 1), ("RDV-1", 2)], "tdtrefb string, tdttslid long")
+    s = inbound.slot_milestones(m, slots, tasks).collect()[0]
+    assert (s.tdtrefb, s.gate_in, s.gate_out) == ("RDV-1", t(7), t(11))
 
 
 def test_inbound_reconciliation_totals(spark, sf_dir):
