@@ -93,14 +93,29 @@ def upsert(fact: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return null_safe_anti(fact, batch, keys).unionByName(batch.select(*fact.columns))
 
 
-def check_batch(batch: DataFrame, keys: list[str], not_null: list[str]) -> None:
-    """Reject a batch with a repeated key or a NULL in a required key column."""
+def batch_summary(batch: DataFrame, keys: list[str], not_null: list[str], ts_col: str | None = None):
+    """One pass over a batch: rows, NULL-key rows, whether a key repeats, and the latest change time.
+
+    Keys are counted with partial aggregation, so the pass shuffles one row per
+    key and task, and only a single summary row reaches the driver.
+    """
     nulls = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in not_null]) if not_null else F.lit(False)
-    stats = batch.agg(F.count(F.when(nulls, True)).alias("null_keys")).collect()[0]
-    repeated = batch.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if stats["null_keys"] or repeated:
+    per_key = batch.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(nulls).alias("_null"),
+        (F.max(ts_col) if ts_col else F.lit(None)).alias("_ts"))
+    return per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.max("_n"), F.lit(0)).alias("max_per_key"),
+        F.max("_ts").alias("ts")).collect()[0]
+
+
+def check_batch(batch: DataFrame, keys: list[str], not_null: list[str], summary=None) -> None:
+    """Reject a batch with a repeated key or a NULL in a required key column."""
+    stats = summary if summary is not None else batch_summary(batch, keys, not_null)
+    if stats["null_keys"] or stats["max_per_key"] > 1:
         raise LoadRejected(f"batch has {stats['null_keys']} NULL key rows and "
-                           f"{'repeated' if repeated else 'no repeated'} keys over {keys}")
+                           f"{'repeated' if stats['max_per_key'] > 1 else 'no repeated'} keys over {keys}")
 
 
 def check_widths(batch: DataFrame, widths: dict[str, int]) -> None:
@@ -159,18 +174,18 @@ class FactStore:
         state = self.control.state(name)
         staged = self._stage(changed_since(product, ts_col, state.watermark, overlap_hours), "staging", run_id)
         batch = self.spark.read.schema(product.schema).parquet(staged)
-        check_batch(batch, keys, not_null)
+        summary = batch_summary(batch, keys, not_null, ts_col)
+        check_batch(batch, keys, not_null, summary)
         if widths:
             check_widths(batch, widths)
-        summary = batch.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("ts")).collect()[0]
-        if summary["n"] == 0:
+        if summary["rows"] == 0:
             return LoadResult(self.current(name, product), state.watermark, 0, state.fact_path)
         fact = self.current(name, product)
         version = self._stage(upsert(fact, batch, keys), "versions", run_id, name)
         new_mark = summary["ts"] if state.watermark is None else max(state.watermark, summary["ts"])
         self.control.commit(name, new_mark, version, run_id)
         return LoadResult(self.spark.read.schema(product.schema).parquet(version), new_mark,
-                          summary["n"], version)
+                          summary["rows"], version)
 
     def full_rebuild(self, name: str, product: DataFrame, ts_col: str) -> LoadResult:
         """Replace the fact with the whole product and reset the watermark to its latest change."""
