@@ -89,3 +89,16 @@ def test_stock_load_keeps_rows_with_change_time(spark, sf_dir, scratch):
     r = loads.load_stock(store, src)
     expected = loads.stock_load_batch(src).filter(F.col("updated_date").isNotNull())
     assert spark_rows(r.fact) == spark_rows(expected)
+
+
+def test_incremental_equals_full_rebuild(spark, sf_dir, scratch):
+    src = Sources(spark, sf_dir)
+    full = item_master(src.articles, src.barcodes)
+    cut = full.selectExpr("percentile_approx(updated_date, 0.5)").collect()[0][0]
+    store = FactStore(spark, scratch)
+    early = full.filter(F.col("updated_date") < F.lit(cut))
+    first = store.incremental_load("ITEMS", early, "updated_date", ["pk", "activity"], ["pk", "activity"])
+    assert first.batch_rows == early.count()
+    second = store.incremental_load("ITEMS", full, "updated_date", ["pk", "activity"], ["pk", "activity"])
+    assert second.batch_rows < full.count()
+    assert spark_rows(second.fact) == spark_rows(full)
