@@ -480,3 +480,26 @@ def billing_vas_legacy(prep_lines: DataFrame, shipments: DataFrame, prep_splits:
                 .otherwise(F.col("requested"))).alias("quantity_fix")
           ).select("version", "quantity_pre", "quantity_fix", "activity_date", "preparation_child",
                    "preparation_mother", "sap_orderid", "vas_cluster", "brand", "owner", "grade")
+
+
+UNBILLED_PACKED_PREPARATIONS_SQL = """
+WITH it AS (SELECT DISTINCT p1cdpo, p1cact, p1nanp, p1npre, p1cart FROM prep_lines),
+mo AS ({resolve}),
+q AS (SELECT DISTINCT clcdpo, clcact, clrcde, clnanp, clnpre, clcart FROM ({quantities})),
+asked AS (
+  SELECT DISTINCT mo.p1cdpo, mo.p1cact, mo.p1nanp, mo.p1npre FROM mo JOIN it USING (p1cdpo, p1cact, p1nanp, p1npre)
+  JOIN q ON q.clcdpo = mo.p1cdpo AND q.clcact = mo.p1cact AND q.clrcde = mo.sap_orderid
+        AND q.clnanp = mo.mother_year AND q.clnpre = mo.mother_number AND q.clcart = it.p1cart
+),
+b AS (SELECT DISTINCT p1cdpo, p1cact, p1nanp, p1npre FROM ({billing}) WHERE quantity_fix > 0)
+SELECT a.p1cdpo, a.p1cact, a.p1nanp, a.p1npre,
+  CASE WHEN EXISTS (SELECT 1 FROM preparations p WHERE p.pecdpo = a.p1cdpo AND p.pecact = a.p1cact AND p.penann = a.p1nanp
+                    AND p.penpre = a.p1npre AND (p.pet1pp = 0 OR (p.petsol = '1' AND p.pet1pp > 0))) THEN 'cancelled'
+       WHEN (SELECT bool_and(coalesce(s.shthmk = 1, false)) FROM shipments s WHERE s.shcdep = a.p1cdpo
+             AND s.shcact = a.p1cact AND s.shnann = a.p1nanp AND s.shnprp = a.p1npre) THEN 'hallmark'
+       ELSE 'other' END AS reason
+FROM asked a
+WHERE EXISTS (SELECT 1 FROM shipments s WHERE s.shcdep = a.p1cdpo AND s.shcact = a.p1cact AND s.shnann = a.p1nanp
+              AND s.shnprp = a.p1npre AND s.shttkp = 1)
+  AND NOT EXISTS (SELECT 1 FROM b WHERE b.p1cdpo = a.p1cdpo AND b.p1cact = a.p1cact AND b.p1nanp = a.p1nanp AND b.p1npre = a.p1npre)
+""".format(resolve=RESOLVE_MOTHER_SQL, quantities=SERVICE_QUANTITIES_SQL, billing=BILLING_VAS_SQL)

@@ -156,3 +156,39 @@ def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_r
     out = calendar.join(wide, "day", "left")
     return out.select("day", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in REPORT_MEASURES],
                       F.lit("").alias("samples_outbound"))
+
+
+def _reference_sql():
+    from depotflow.plans.movements import _DAY_SQL, _SIGNED_SQL
+    places = ("(SELECT DISTINCT s.sunsup AS vgnsup, l.emc1em, l.emc3em FROM (SELECT DISTINCT sunsup, sunemp FROM supports) s "
+              "JOIN locations l ON l.emnemp = s.sunemp)")
+    zones = " ".join(f"WHEN rtrim(p.emc1em) = '{k}' THEN '{v}'" for k, v in PUTAWAY_ZONES.items())
+    putaway = f"""
+SELECT day, CASE {zones} ELSE 'OTHER' END AS zone_bucket,
+  sum(CASE WHEN vgctst <> 'STD' THEN {_SIGNED_SQL} ELSE 0 END) AS units, count(DISTINCT m.vgnsup) AS supports
+FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m LEFT JOIN {places} p ON p.vgnsup = m.vgnsup
+WHERE day IS NOT NULL AND vgctvg = '010' GROUP BY ALL"""
+    pick_pack = f"""
+WITH i AS (
+  SELECT day, CASE WHEN vgctst = 'GOH' THEN 'HANGING' ELSE 'FLAT' END AS family, vgcart,
+         sum({_SIGNED_SQL}) AS net, count(DISTINCT vgncol) AS parcels
+  FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) WHERE day IS NOT NULL AND vgctvg IN ('330', '340')
+  GROUP BY ALL)
+SELECT day, family, sum(net) AS packed_units, count(*) AS packed_items, sum(parcels) AS parcels
+FROM i WHERE net <> 0 GROUP BY ALL"""
+    shipped = f"""
+SELECT day, count(DISTINCT vgncol) AS shipped_parcels
+FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m
+WHERE day IS NOT NULL AND vgctvg IN ('330', '340') AND vgncol <> ' '
+  AND EXISTS (SELECT 1 FROM stock_rows g WHERE g.gencol = m.vgncol)
+  AND EXISTS (SELECT 1 FROM stock_rows g JOIN prep_lines l ON l.p1cdpo = g.gecdpo AND l.p1cact = g.gecact
+              AND l.p1nlpr = g.genprl WHERE g.genprl <> 0 AND g.gencol = m.vgncol)
+GROUP BY day"""
+    mezzanine = f"""
+SELECT day, count(DISTINCT m.vgnsup) AS mezzanine_supports
+FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m JOIN {places} p ON p.vgnsup = m.vgnsup
+WHERE day IS NOT NULL AND substr(p.emc1em, 2, 1) = 'C' GROUP BY day"""
+    return putaway, pick_pack, shipped, mezzanine
+
+
+DAILY_PUTAWAY_SQL, DAILY_PICK_PACK_SQL, DAILY_SHIPPED_PARCELS_SQL, DAILY_MEZZANINE_SQL = _reference_sql()

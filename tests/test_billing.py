@@ -126,3 +126,10 @@ def test_service_fill_rate(src, con):
 def test_billable_never_exceeds_prepared(src):
     from pyspark.sql import functions as F
     assert _billing(src).filter(F.col("quantity_fix") > F.col("quantity_pre")).count() == 0
+
+
+def test_unbilled_packed_preparations(src, con):
+    got = billing.unbilled_packed_preparations(src.prep_lines, src.shipments, src.prep_splits,
+                                               src.service_requests, src.service_catalog, src.preparations,
+                                               _billing(src))
+    assert_same(got, con, billing.UNBILLED_PACKED_PREPARATIONS_SQL)

@@ -48,3 +48,14 @@ def test_putaway_buckets(spark):
     loc = _rows(spark, "locations", [dict(emcdpo="001", emnemp=7, emc1em="RECVA")])
     r = daily.daily_putaway(mv, sup, loc).collect()
     assert [(x.zone_bucket, x.units, x.supports) for x in r] == [("A", 4, 1)]
+
+
+def test_daily_counters_match_reference(spark, sf_dir):
+    from tests.compare import assert_same, duck
+    s = Sources(spark, sf_dir)
+    con = duck(sf_dir)
+    assert_same(daily.daily_putaway(s.stock_moves, s.supports, s.locations), con, daily.DAILY_PUTAWAY_SQL)
+    assert_same(daily.daily_pick_pack(s.stock_moves), con, daily.DAILY_PICK_PACK_SQL)
+    assert_same(daily.daily_shipped_parcels(s.stock_moves, s.stock_rows, s.prep_lines), con,
+                daily.DAILY_SHIPPED_PARCELS_SQL)
+    assert_same(daily.daily_mezzanine(s.stock_moves, s.supports, s.locations), con, daily.DAILY_MEZZANINE_SQL)

@@ -14,7 +14,7 @@ from depotflow.operators.loading import LoadRejected
 from tests.compare import assert_same, duck
 
 MODULES = ["depotflow.plans.items", "depotflow.plans.billing", "depotflow.plans.preparations",
-           "depotflow.plans.stock", "depotflow.plans.movements", "depotflow.plans.audits",
+           "depotflow.plans.stock", "depotflow.plans.movements", "depotflow.plans.audits", "depotflow.plans.daily",
            "depotflow.plans.loads", "depotflow.streaming.movements", "depotflow.streaming.shipments",
            "depotflow.streaming.facts"]
 
