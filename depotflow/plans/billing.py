@@ -71,18 +71,19 @@ def split_matches(prep_splits: DataFrame) -> DataFrame:
 
     Every split row names a child and a mother; a preparation matched as a
     child keeps only its child matches, otherwise its mother matches.  Both
-    roles are stacked with a priority and one window per preparation keeps the
-    best, so the preparations themselves are joined only once, afterwards.
+    roles are stacked with a priority; the best priority per preparation is a
+    partial-aggregated minimum, so even an order split into a huge number of
+    children never gathers its rows in one task, and the preparations
+    themselves are joined only once, afterwards.
     """
-    from pyspark.sql import Window
     splits = prep_splits.select("kpcdep", "kpcact", "kprodp", "kpnaor", "kpnpor", "kpnacr", "kpnpcr")
     role = lambda year, number, prio: splits.select(
         F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"), F.col(year).alias("p1nanp"),
         F.col(number).alias("p1npre"), F.col("kprodp").alias("sap_orderid"),
         F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number"), F.lit(prio).alias("_prio"))
     stacked = role("kpnacr", "kpnpcr", 1).unionByName(role("kpnaor", "kpnpor", 2)).distinct()
-    best = F.min("_prio").over(Window.partitionBy(*PREP_KEY))
-    return (stacked.withColumn("_best", best).filter(F.col("_prio") == F.col("_best"))
+    best = stacked.groupBy(*PREP_KEY).agg(F.min("_prio").alias("_prio"))
+    return (stacked.join(best, PREP_KEY + ["_prio"], "left_semi")
             .select(*PREP_KEY, "sap_orderid", "mother_year", "mother_number",
                     F.when(F.col("_prio") == 1, "CHILD").otherwise("MOTHER").alias("prepa_type")))
 
