@@ -40,3 +40,11 @@ def test_top_k_limits_before_the_shuffle(spark, sf_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in final
+
+
+def test_latest_barcode_limits_before_the_shuffle(spark, sf_dir):
+    df = items.latest_barcode(Sources(spark, sf_dir).barcodes)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # a partial top-1 per item runs in every task before the shuffle on the item
+    assert plan.count("WindowGroupLimit") >= 2
