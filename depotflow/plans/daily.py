@@ -158,7 +158,7 @@ def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_r
                       F.lit("").alias("samples_outbound"))
 
 
-def _reference_sql():
+def _check_sql():
     from depotflow.plans.movements import _DAY_SQL, _SIGNED_SQL
     places = ("(SELECT DISTINCT s.sunsup AS vgnsup, l.emc1em, l.emc3em FROM (SELECT DISTINCT sunsup, sunemp FROM supports) s "
               "JOIN locations l ON l.emnemp = s.sunemp)")
@@ -191,4 +191,4 @@ WHERE day IS NOT NULL AND substr(p.emc1em, 2, 1) = 'C' GROUP BY day"""
     return putaway, pick_pack, shipped, mezzanine
 
 
-DAILY_PUTAWAY_SQL, DAILY_PICK_PACK_SQL, DAILY_SHIPPED_PARCELS_SQL, DAILY_MEZZANINE_SQL = _reference_sql()
+DAILY_PUTAWAY_SQL, DAILY_PICK_PACK_SQL, DAILY_SHIPPED_PARCELS_SQL, DAILY_MEZZANINE_SQL = _check_sql()

@@ -84,14 +84,14 @@ def store_for(spark: SparkSession, root: str) -> FactStore:
     return FactStore(spark, root, FACT_CLUSTERING)
 
 
-def _reference_sql():
+def _check_sql():
     from depotflow.plans.billing import BILLING_VAS_SQL
     from depotflow.plans.items import ITEM_MASTER_SQL
     from depotflow.plans.stock import STOCK_POSITION_SQL
     return BILLING_VAS_SQL, ITEM_MASTER_SQL, STOCK_POSITION_SQL
 
 
-_B, _I, _S = _reference_sql()
+_B, _I, _S = _check_sql()
 
 # From an empty fact with no watermark, a load returns the whole product.
 BILLING_VAS_LOAD_SQL = _B

@@ -136,13 +136,13 @@ def billing_schema(spark: SparkSession):
                        e["service_catalog"], e["preparations"], e["articles"]).select(*BILLING_COLUMNS).schema
 
 
-def _reference_sql():
+def _check_sql():
     from depotflow.plans.billing import BILLING_VAS_SQL
     from depotflow.plans.items import ITEM_MASTER_SQL
     return BILLING_VAS_SQL, ITEM_MASTER_SQL
 
 
-_B, _I = _reference_sql()
+_B, _I = _check_sql()
 
 # After every row has arrived, the facts equal the batch products.
 STREAM_ITEM_MASTER_SQL = _I

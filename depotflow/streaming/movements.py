@@ -77,10 +77,10 @@ FROM m WHERE day IS NOT NULL GROUP BY ALL
 """
 
 
-def _reference_sql():
+def _check_sql():
     from depotflow.plans.movements import NET_MOVEMENTS_SQL
     return NET_MOVEMENTS_SQL
 
 
 # After every movement has arrived, the running net equals the batch net.
-STREAM_STOCK_NET_SQL = _reference_sql()
+STREAM_STOCK_NET_SQL = _check_sql()

@@ -50,7 +50,7 @@ def test_putaway_buckets(spark):
     assert [(x.zone_bucket, x.units, x.supports) for x in r] == [("A", 4, 1)]
 
 
-def test_daily_counters_match_reference(spark, sf_dir):
+def test_daily_counters_match_check_sql(spark, sf_dir):
     from tests.compare import assert_same, duck
     s = Sources(spark, sf_dir)
     con = duck(sf_dir)

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside its code, compared on the dirty sample tables.
+"""Every job that has check SQL beside its code, compared on the dirty sample tables.
 
 The sample holds NULL keys, repeated rows and repeated keys; rows are compared
 as multisets.
@@ -39,12 +39,12 @@ def odd_con(odd_dir):
     return duck(odd_dir)
 
 
-def test_every_reference_has_a_job():
+def test_every_check_has_a_job():
     assert len(PAIRS) >= 50
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_on_odd_rows(spark, odd_dir, odd_con, name):
+def test_job_matches_check_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     try:
         df = getattr(jobs, name)(spark, odd_dir)
     except LoadRejected:
