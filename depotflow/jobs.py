@@ -379,3 +379,8 @@ def stock_fact(spark, root):
     s = _src(spark, root)
     return stock.stock_fact(s.stock_rows, s.supports, s.locations, s.articles, s.barcodes, s.prep_lines,
                             s.shipments)
+
+
+def item_master_detail(spark, root):
+    s = _src(spark, root)
+    return items.item_master_detail(s.articles, s.barcodes)

@@ -138,8 +138,27 @@ FROM articles
 """
 
 
+# Item attributes the detailed item master carries, with their report names.
+ITEM_DETAIL_COLUMNS = {
+    "castno": "sku_type", "calmod": "model", "capart": "part", "cacolc": "colour", "casizc": "size",
+    "caprca": "product_category", "cahffg": "hang_flat_flag", "catcit": "cites_flag", "caiham": "dangerous_flag",
+    "caical": "alcohol_flag", "capwgh": "piece_weight", "cawtum": "weight_uom", "caphgh": "piece_height",
+    "capwid": "piece_width", "capdpt": "piece_depth", "cavuom": "volume_uom", "cadcub": "measurement_date",
+    "castac": "stackable_flag", "cafrag": "fragile_flag", "camdin": "made_in",
+}
+
+
+def item_master_detail(articles: DataFrame, barcodes: DataFrame,
+                       window: tuple[datetime | str, datetime | str] | None = None) -> DataFrame:
+    """The item master with every replicated item attribute, for reports that need more than the fact."""
+    base = item_master(articles, barcodes, window, keep=list(ITEM_DETAIL_COLUMNS))
+    return base.select(*[c for c in base.columns if c not in ITEM_DETAIL_COLUMNS],
+                       *[F.col(k).alias(v) for k, v in ITEM_DETAIL_COLUMNS.items()])
+
+
 def item_master(articles: DataFrame, barcodes: DataFrame,
-                window: tuple[datetime | str, datetime | str] | None = None) -> DataFrame:
+                window: tuple[datetime | str, datetime | str] | None = None,
+                keep: list[str] | None = None) -> DataFrame:
     """One row per item and activity with its latest EAN13 barcode and last change time.
 
     The latest barcode is chosen per item over all activities and kept only when
@@ -170,6 +189,7 @@ def item_master(articles: DataFrame, barcodes: DataFrame,
         measurement_mode().alias("measurement_mode"),
         latest_change(F.col("a.cadmaj"), F.col("b.ean_changed")).alias("updated_date"),
         F.lit("0").alias("isdeleted"),
+        *[F.col(f"a.{c}") for c in (keep or [])],
     )
     return change_window(out, "updated_date", window)
 

@@ -64,3 +64,11 @@ def test_item_change_extract_cutoff_inclusive(spark):
         "cacact", "caskuc", "cast(cadmaj as timestamp_ntz) cadmaj")
     out = items.item_change_extract(df, "2025-08-01 12:00:00")
     assert [r.caskuc for r in out.collect()] == ["8000000002"]
+
+
+def test_item_master_detail_extends_the_fact(src):
+    from tests.compare import spark_rows
+    detail = items.item_master_detail(src.articles, src.barcodes)
+    base = items.item_master(src.articles, src.barcodes)
+    assert spark_rows(detail.select(*base.columns)) == spark_rows(base)
+    assert "piece_weight" in detail.columns and len(detail.columns) == len(base.columns) + 20
