@@ -9,6 +9,8 @@ duplicates that break the next load.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.operators.loading import FactStore, LoadResult
@@ -29,9 +31,48 @@ def _billing(src: Sources) -> DataFrame:
                        src.service_catalog, src.preparations, src.articles)
 
 
+def billing_increment(src: Sources, since) -> DataFrame:
+    """Billing rows with ``updated_ts >= since``, computed only for the preparations that changed.
+
+    A billing row's change time is the latest change of its lines, its
+    shipment and its mother's requests, so only preparations with such a
+    change at or after ``since`` can hold qualifying rows.  Those preparations
+    are found from filtered scans (the bound reaches the Parquet reader), and
+    billing is computed over all their lines and requests, so totals stay
+    whole.  Before the no-change floor every row qualifies and the whole
+    product is returned.
+    """
+    from depotflow.functions.dates import NO_CHANGE_TS
+    from depotflow.operators.windows import ts_lit
+    from depotflow.plans.billing import split_matches
+    from depotflow.plans.preparations import PREP_KEY, SHIP_KEY
+    from pyspark.sql import functions as F
+    bound = ts_lit(since)
+    if since <= datetime.fromisoformat(NO_CHANGE_TS):
+        return _billing(src).filter(F.col("updated_ts") >= bound)
+    changed = lambda df: df.filter(F.col("hvr_change_time") >= bound)
+    by_lines = changed(src.prep_lines).select(*PREP_KEY)
+    by_ships = changed(src.shipments).select(*[F.col(a).alias(b) for a, b in zip(SHIP_KEY, PREP_KEY)])
+    asked = changed(src.service_requests).select(
+        F.col("clcdpo").alias("p1cdpo"), F.col("clcact").alias("p1cact"), F.col("clrcde").alias("sap_orderid"),
+        F.col("clnanp").alias("mother_year"), F.col("clnpre").alias("mother_number")).distinct()
+    by_requests = split_matches(src.prep_splits).join(
+        asked, ["p1cdpo", "p1cact", "sap_orderid", "mother_year", "mother_number"], "left_semi").select(*PREP_KEY)
+    touched = by_lines.unionByName(by_ships).unionByName(by_requests).distinct()
+    lines = src.prep_lines.join(touched, PREP_KEY, "left_semi")
+    rows = billing_vas(lines, src.shipments, src.prep_splits, src.service_requests, src.service_catalog,
+                       src.preparations, src.articles)
+    return rows.filter(F.col("updated_ts") >= bound)
+
+
 def load_billing_vas(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadResult:
-    """Upsert billing rows changed since the watermark; NULL key parts match null-safely."""
-    return store.incremental_load(BILLING_OBJECT, _billing(src), "updated_ts", BILLING_KEY,
+    """Upsert billing rows changed since the watermark; NULL key parts match null-safely.
+
+    The batch is computed for the changed preparations only (``billing_increment``).
+    """
+    from depotflow.operators.windows import cutoff
+    since = cutoff(store.control.state(BILLING_OBJECT).watermark, overlap_hours)
+    return store.incremental_load(BILLING_OBJECT, billing_increment(src, since), "updated_ts", BILLING_KEY,
                                   BILLING_MERGE_KEY, overlap_hours)
 
 
@@ -44,9 +85,36 @@ def rebuild_billing_vas(store: FactStore, src: Sources) -> LoadResult:
     return store.full_rebuild(BILLING_OBJECT, _billing(src), "updated_ts")
 
 
+def item_increment(src: Sources, since) -> DataFrame:
+    """Item-master rows with ``updated_date >= since``, computed only for the SKUs that changed.
+
+    A row's change time is the later of the item's and its chosen barcode's,
+    so only SKUs with an item or barcode change at or after ``since`` can
+    qualify; they are recomputed over all their rows and barcodes.
+    """
+    from depotflow.functions.dates import NO_DATE_TS, timestamp_from_parts
+    from depotflow.operators.windows import ts_lit
+    from pyspark.sql import functions as F
+    bound = ts_lit(since)
+    if since <= datetime.fromisoformat(NO_DATE_TS):
+        return item_master(src.articles, src.barcodes).filter(F.col("updated_date") >= bound)
+    by_items = src.articles.filter(F.col("cadmaj") >= bound).select(F.col("caskuc").alias("sku"))
+    stamp = timestamp_from_parts("vismaj", "viamaj", "vimmaj", "vijmaj", "vihmaj")
+    by_codes = src.barcodes.filter(stamp >= bound).select(F.col("vicart").alias("sku"))
+    touched = by_items.unionByName(by_codes).distinct()
+    arts = src.articles.join(touched, F.col("caskuc") == F.col("sku"), "left_semi")
+    codes = src.barcodes.join(touched, F.col("vicart") == F.col("sku"), "left_semi")
+    return item_master(arts, codes).filter(F.col("updated_date") >= bound)
+
+
 def load_item_master(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadResult:
-    """Upsert item-master rows changed since the watermark, keyed by hashed SKU and activity."""
-    return store.incremental_load(ITEM_OBJECT, item_master(src.articles, src.barcodes), "updated_date",
+    """Upsert item-master rows changed since the watermark, keyed by hashed SKU and activity.
+
+    The batch is computed for the changed SKUs only (``item_increment``).
+    """
+    from depotflow.operators.windows import cutoff
+    since = cutoff(store.control.state(ITEM_OBJECT).watermark, overlap_hours)
+    return store.incremental_load(ITEM_OBJECT, item_increment(src, since), "updated_date",
                                   ITEM_KEY, ITEM_KEY, overlap_hours)
 
 

@@ -102,3 +102,27 @@ def test_incremental_equals_full_rebuild(spark, sf_dir, scratch):
     second = store.incremental_load("ITEMS", full, "updated_date", ["pk", "activity"], ["pk", "activity"])
     assert second.batch_rows < full.count()
     assert spark_rows(second.fact) == spark_rows(full)
+
+
+@pytest.mark.parametrize("since", ["2025-07-15 00:00:00", "2025-08-20 12:00:00", "2025-09-15 00:00:00"])
+def test_billing_increment_equals_filtered_product(spark, sf_dir, since):
+    import datetime as dt
+    src = Sources(spark, sf_dir)
+    full = billing_vas(src.prep_lines, src.shipments, src.prep_splits, src.service_requests,
+                       src.service_catalog, src.preparations, src.articles)
+    bound = dt.datetime.fromisoformat(since)
+    want = full.filter(F.col("updated_ts") >= F.lit(since).cast("timestamp_ntz"))
+    got = loads.billing_increment(src, bound)
+    assert spark_rows(got) == spark_rows(want)
+    assert want.count() < full.count()
+
+
+@pytest.mark.parametrize("since", ["2025-07-01 00:00:00", "2025-09-01 00:00:00"])
+def test_item_increment_equals_filtered_product(spark, sf_dir, since):
+    import datetime as dt
+    src = Sources(spark, sf_dir)
+    full = item_master(src.articles, src.barcodes)
+    want = full.filter(F.col("updated_date") >= F.lit(since).cast("timestamp_ntz"))
+    got = loads.item_increment(src, dt.datetime.fromisoformat(since))
+    assert spark_rows(got) == spark_rows(want)
+    assert 0 < want.count() < full.count()
