@@ -48,3 +48,10 @@ def test_latest_barcode_limits_before_the_shuffle(spark, sf_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     # a partial top-1 per item runs in every task before the shuffle on the item
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_stock_load_bound_reaches_the_stock_scan(spark, sf_dir):
+    from depotflow.operators.windows import changed_since
+    from depotflow.plans import loads
+    df = changed_since(loads.stock_load_batch(Sources(spark, sf_dir)), "updated_date", "2025-08-01 00:00:00")
+    assert "GreaterThanOrEqual(hvr_change_time" in _plan(df)
