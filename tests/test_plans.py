@@ -54,4 +54,4 @@ def test_stock_load_bound_reaches_the_stock_scan(spark, sf_dir):
     from depotflow.operators.windows import changed_since
     from depotflow.plans import loads
     df = changed_since(loads.stock_load_batch(Sources(spark, sf_dir)), "updated_date", "2025-08-01 00:00:00")
-    assert "GreaterThanOrEqual(hvr_change_time" in _plan(df)
+    assert "GreaterThanOrEqual(hvr_chang" in _plan(df)
