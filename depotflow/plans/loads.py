@@ -174,18 +174,52 @@ OUTBOUND_KEY = ["pk_fact_outbound"]
 
 
 def outbound_batch(src: Sources) -> DataFrame:
+    """Outbound status of every order and preparation, with its requested service."""
     from depotflow.plans.outbound import outbound_status, preparation_services
     services = preparation_services(src.prep_lines, src.prep_splits, src.service_requests, src.service_catalog)
     return outbound_status(src.preparations, src.prep_lines, src.shipments, src.articles, src.stock_rows,
                            src.supports, src.locations, services)
 
 
+def outbound_increment(src: Sources, since) -> DataFrame:
+    """Outbound rows with ``updated_date >= since``, computed only for the preparations that changed.
+
+    A row's change time is the latest change of its lines and of its mother and
+    child shipment rows; a changed mother row touches every preparation of its
+    order.  The touched preparations are recomputed over all their inputs.
+    """
+    from depotflow.functions.dates import NO_CHANGE_TS
+    from depotflow.operators.windows import ts_lit
+    from depotflow.plans.preparations import HEADER_KEY, PREP_KEY
+    from pyspark.sql import functions as F
+    bound = ts_lit(since)
+    if since <= datetime.fromisoformat(NO_CHANGE_TS):
+        return outbound_batch(src).filter(F.col("updated_date") >= bound)
+    changed = lambda df: df.filter(F.col("hvr_change_time") >= bound)
+    as_header = [F.col(p).alias(h) for p, h in zip(PREP_KEY, HEADER_KEY)]
+    by_lines = changed(src.prep_lines).select(*as_header)
+    ships = changed(src.shipments)
+    by_child = ships.select(F.col("shcdep").alias("pecdpo"), F.col("shcact").alias("pecact"),
+                            F.col("shnann").alias("penann"), F.col("shnprp").alias("penpre"))
+    orders = ships.filter(F.col("shnann") == 0).select(F.col("shcdep").alias("pecdpo"),
+                                                       F.col("shcact").alias("pecact"),
+                                                       F.col("shrdor").alias("perodp")).distinct()
+    by_mother = src.preparations.join(orders, ["pecdpo", "pecact", "perodp"], "left_semi").select(*HEADER_KEY)
+    touched = by_lines.unionByName(by_child).unionByName(by_mother).distinct()
+    heads = src.preparations.join(touched, HEADER_KEY, "left_semi")
+    lines = src.prep_lines.join(touched.select(*[F.col(h).alias(p) for h, p in zip(HEADER_KEY, PREP_KEY)]),
+                                PREP_KEY, "left_semi")
+    return outbound_batch(src.replace(preparations=heads, prep_lines=lines)).filter(F.col("updated_date") >= bound)
+
+
 def load_outbound(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadResult:
     """Upsert outbound status rows changed since the watermark by their hashed key.
 
     Column widths declared by the fact are checked before anything is written;
     an overflowing value rejects the whole batch.
     """
+    from depotflow.operators.windows import cutoff
     from depotflow.plans.outbound import OUTBOUND_FACT_WIDTHS
-    return store.incremental_load(OUTBOUND_OBJECT, outbound_batch(src), "updated_date", OUTBOUND_KEY,
+    since = cutoff(store.control.state(OUTBOUND_OBJECT).watermark, overlap_hours)
+    return store.incremental_load(OUTBOUND_OBJECT, outbound_increment(src, since), "updated_date", OUTBOUND_KEY,
                                   OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS)

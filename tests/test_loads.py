@@ -126,3 +126,14 @@ def test_item_increment_equals_filtered_product(spark, sf_dir, since):
     got = loads.item_increment(src, dt.datetime.fromisoformat(since))
     assert spark_rows(got) == spark_rows(want)
     assert 0 < want.count() < full.count()
+
+
+@pytest.mark.parametrize("since", ["2025-08-01 00:00:00", "2025-09-10 00:00:00"])
+def test_outbound_increment_equals_filtered_product(spark, sf_dir, since):
+    import datetime as dt
+    src = Sources(spark, sf_dir)
+    full = loads.outbound_batch(src)
+    want = full.filter(F.col("updated_date") >= F.lit(since).cast("timestamp_ntz"))
+    got = loads.outbound_increment(src, dt.datetime.fromisoformat(since))
+    assert spark_rows(got) == spark_rows(want)
+    assert 0 < want.count() < full.count()
