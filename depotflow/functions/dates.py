@@ -74,6 +74,5 @@ def latest_change(*cols, floor: str = NO_DATE_TS) -> Column:
 
 
 def hours_between(later, earlier) -> Column:
-    """Hours from ``earlier`` to ``later`` as a double."""
-    return (F.unix_micros(F.to_timestamp(_col(later)))
-            - F.unix_micros(F.to_timestamp(_col(earlier)))) / F.lit(3_600_000_000.0)
+    """Hours from ``earlier`` to ``later`` as a double, on wall-clock times (no zone, no DST)."""
+    return F.timestamp_diff("MICROSECOND", _col(earlier), _col(later)) / F.lit(3_600_000_000.0)
