@@ -103,6 +103,21 @@ def slot_milestones(milestones: DataFrame, slots: DataFrame, slot_tasks: DataFra
     return j.groupBy("tdtrefb").agg(*[F.max(m).alias(m) for m in MILESTONES])
 
 
+def receipt_appointments(links: DataFrame, appointments: DataFrame) -> DataFrame:
+    """One dock-appointment label per receipt; each attribute takes its own greatest value.
+
+    ``links`` maps receipts (``upcdpo upcact upnann upnrec``) to appointments
+    (``upnarv upnrdv``); ``appointments`` holds ``u6cdpo u6narv u6nrdv`` with
+    the label ``u6lrdv`` and the appointment type ``u6ctmr``.
+    """
+    a = appointments.select(F.col("u6cdpo").alias("upcdpo"), F.col("u6narv").alias("upnarv"),
+                            F.col("u6nrdv").alias("upnrdv"), "u6lrdv", "u6ctmr")
+    j = links.join(a, ["upcdpo", "upnarv", "upnrdv"], "left")
+    return j.groupBy("upcdpo", "upcact", "upnann", "upnrec").agg(
+        F.max("u6lrdv").alias("appointment"), F.max("u6ctmr").alias("appointment_type"),
+        F.max(padded_id("upnarv", "upnrdv")).alias("rdv"))
+
+
 def latest_ean_with_ties(barcodes: DataFrame) -> DataFrame:
     """EAN13 barcodes per item whose creation stamp (year, then padded month, day, time) is the greatest.
 

@@ -50,3 +50,13 @@ def test_inbound_reconciliation_totals(spark, sf_dir):
     assert got == want
     keys = ["inbound_reference", "depot", "activity", "udm", "sku"]
     assert df.count() == df.select(*keys).distinct().count()
+
+
+def test_receipt_appointments_one_row_per_receipt(spark):
+    # made-up receipt linked to two appointments; each attribute takes its greatest value
+    links = spark.createDataFrame([("001", "100", 25, 7, 25, 1), ("001", "100", 25, 7, 25, 2)],
+                                  "upcdpo string, upcact string, upnann int, upnrec long, upnarv int, upnrdv long")
+    appts = spark.createDataFrame([("001", 25, 1, "RDV-A", "IN"), ("001", 25, 2, "RDV-B", None)],
+                                  "u6cdpo string, u6narv int, u6nrdv long, u6lrdv string, u6ctmr string")
+    r = inbound.receipt_appointments(links, appts).collect()
+    assert len(r) == 1 and (r[0].appointment, r[0].appointment_type, r[0].rdv) == ("RDV-B", "IN", "25/000000002")
