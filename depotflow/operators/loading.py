@@ -60,9 +60,12 @@ class ControlTable:
         self.path = path
 
     def _rows(self) -> DataFrame:
+        from pyspark.errors import AnalysisException
         try:
             return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.path)
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
             return self.spark.createDataFrame([], CONTROL_SCHEMA)
 
     def state(self, name: str) -> LoadState:
@@ -132,6 +135,14 @@ class LoadResult:
     batch_rows: int
     fact_path: str | None
 
+    @property
+    def status(self) -> str:
+        """A one-line summary for schedulers and logs."""
+        if self.batch_rows == 0:
+            return f"no changed rows; watermark kept at {self.watermark}"
+        rows = "rows" if self.batch_rows < 0 else f"{self.batch_rows} rows"
+        return f"loaded {rows} into {self.fact_path}; watermark {self.watermark}"
+
 
 class FactStore:
     """Versioned Parquet facts and their control table below one shared root.

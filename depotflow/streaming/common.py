@@ -42,9 +42,12 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All micro-batch folders below ``root`` with their ``batch_id``; empty when none exist."""
     from pyspark.sql.types import LongType, StructField, StructType
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(full).parquet(root)
-    except Exception:
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -137,3 +137,11 @@ def test_outbound_increment_equals_filtered_product(spark, sf_dir, since):
     got = loads.outbound_increment(src, dt.datetime.fromisoformat(since))
     assert spark_rows(got) == spark_rows(want)
     assert 0 < want.count() < full.count()
+
+
+def test_status_line(spark, scratch):
+    store = FactStore(spark, scratch)
+    r = store.incremental_load("T", _df(spark, [("a", 1, "2025-08-01 12:00:00")]), "ts", ["k"], ["k"])
+    assert r.status.startswith("loaded 1 rows into ")
+    again = store.incremental_load("T", _df(spark, [("a", 1, "2025-07-01 12:00:00")]), "ts", ["k"], ["k"])
+    assert again.status == "no changed rows; watermark kept at 2025-08-01 12:00:00"
