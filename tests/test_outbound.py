@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotflow.plans import outbound, preparations as prep
 from depotflow.sources import Sources
@@ -100,3 +101,15 @@ def test_packing_progress_against_sql(spark, sf_dir):
     JOIN locations e ON e.emcdpo = u.sucdpo AND e.emnemp = u.sunemp
     GROUP BY ALL"""
     assert_same(outbound.packing_progress(s.prep_lines, s.stock_rows, s.supports, s.locations), duck(sf_dir), sql)
+
+
+def test_extra_shipment_columns_and_stages(spark, case):
+    headers, ships, lines, arts, e = case
+    # made-up hazmat flag on the child row only, and a comment stage for one preparation
+    ships = ships.withColumn("shthzm", F.when(F.col("shnann") == 25, "1"))
+    comments = spark.createDataFrame([("001", "100", 25, 11, "fragile | top")],
+                                     "pecdpo string, pecact string, penann int, penpre long, comments string")
+    rows = {r.p1npre: r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"],
+                                                          e["locations"], extras=[comments]).collect()}
+    assert rows[11].flag_hazmat == "1" and rows[11].comments == "fragile | top"
+    assert rows[12].flag_hazmat is None and rows[12].comments is None
