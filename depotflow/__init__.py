@@ -7,4 +7,4 @@ counters, data-quality audits and incremental fact loads.  Every product is a
 function from DataFrames to a DataFrame, planned and run by Spark.
 """
 
-__all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+__all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "jobs"]

@@ -1,0 +1 @@
+"""Reusable relational operators, change windows and the versioned fact store."""

@@ -1,0 +1 @@
+"""Data products: each function takes DataFrames and returns a DataFrame."""

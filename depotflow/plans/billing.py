@@ -117,14 +117,14 @@ WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.kpcdep = p.p1cdpo AND c.kpcact = p.p1c
 """
 
 
-def launched(service_requests: DataFrame) -> Column:
+def launched() -> Column:
     """Launched request: launch flag neither NULL nor a single blank."""
     return F.col("clslan") != " "
 
 
 def service_lines(service_requests: DataFrame) -> DataFrame:
     """Launched request lines per order line, item and full 25-slot combination."""
-    return (service_requests.filter(launched(service_requests))
+    return (service_requests.filter(launched())
             .groupBy(*LINE_KEY, *SLOT_COLUMNS)
             .agg(F.sum("clqppp").alias("requested"), F.max("hvr_change_time").alias("last_change")))
 

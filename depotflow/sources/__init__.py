@@ -1,4 +1,4 @@
-"""Source tables: declared schemas, readers and the lake ingest job."""
+"""Source tables: declared schemas, natural keys and readers."""
 
 from depotflow.sources.schemas import DDL, NATURAL_KEYS, SLOT_COLUMNS, SOURCE_TABLES, schema_of
 from depotflow.sources.tables import Sources, read_table, table_path

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep facts current as source rows arrive."""
