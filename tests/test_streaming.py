@@ -121,3 +121,21 @@ def test_stream_billing_vas(spark, small_dir, small, scratch):
     want = billing_vas(small.prep_lines, small.shipments, small.prep_splits, small.service_requests,
                        small.service_catalog, small.preparations, small.articles)
     assert spark_rows(got.select(*BILLING_COLUMNS)) == spark_rows(want)
+
+
+def test_stream_item_master_restart_without_double_rows(spark, small_dir, small, scratch):
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    arts = _split(small_dir, "articles", land, 2, prefix="b-articles")
+    bars = _split(small_dir, "barcodes", land, 2, prefix="a-barcodes")
+    held = [arts[-1], bars[-1]]
+    for p in held:
+        os.rename(p, p + ".held")
+    work = os.path.join(scratch, "w")
+    facts.stream_item_master(spark, land, work, "b-articles-*.parquet", "a-barcodes-*.parquet", 1)
+    for p in held:
+        os.rename(p + ".held", p)
+    got = facts.stream_item_master(spark, land, work, "b-articles-*.parquet", "a-barcodes-*.parquet", 1)
+    want = item_master(small.articles, small.barcodes)
+    assert got.count() == want.count() == got.select("activity", "sku").distinct().count()
+    assert spark_rows(got.drop("ean", "updated_date")) == spark_rows(want.drop("ean", "updated_date"))
