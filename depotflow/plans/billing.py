@@ -187,11 +187,22 @@ def slot_codes(lines: DataFrame, keep: list[str]) -> DataFrame:
             .select(*keep, service_code("_slot").alias("vas_code")))
 
 
+def launched_codes(service_requests: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per code-bearing slot of every launched request row, with its quantity and change time.
+
+    Summing these rows per code equals summing the identical-row groups first
+    and then their slots (addition distributes), so the 25 slot texts never
+    travel through a shuffle as a grouping key.
+    """
+    rows = service_requests.filter(launched()).select(
+        *keep, F.col("clqppp").alias("requested"), F.col("hvr_change_time").alias("last_change"), *SLOT_COLUMNS)
+    return slot_codes(rows, keep + ["requested", "last_change"])
+
+
 def service_quantities(service_requests: DataFrame, service_catalog: DataFrame) -> DataFrame:
     """Requested service quantity per mother preparation, order, item and service code."""
-    lines = service_lines(service_requests)
-    keep = ["clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "requested", "last_change"]
-    codes = slot_codes(lines, keep)
+    keep = ["clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart"]
+    codes = launched_codes(service_requests, keep)
     out = codes.join(catalog_clusters(service_catalog), "vas_code", "left")
     # one cluster per code, so grouping by it keeps the aggregate hash-based
     return out.groupBy("clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "vas_code", "vas_cluster").agg(
@@ -243,19 +254,21 @@ GROUP BY code
 
 def requested_services(prepared: DataFrame, prep_splits: DataFrame, service_requests: DataFrame,
                        service_catalog: DataFrame) -> DataFrame:
-    """Requested quantity per prepared preparation, item, order, mother and service code."""
+    """Requested quantity per prepared preparation, item, order, mother and service code.
+
+    Requests are reduced to one row per order line group and code
+    (``service_quantities``) before they meet the preparations, so the join
+    carries aggregates rather than request rows.
+    """
     items = prepared.select(*PREP_KEY, "p1cart").distinct()
     wanted = mother_of(items, prep_splits).filter(F.col("mother_number").isNotNull())
-    lines = service_lines(service_requests)
+    asked = service_quantities(service_requests, service_catalog)
     on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
           & (F.col("clcart") == F.col("p1cart")) & (F.col("clrcde") == F.col("sap_orderid"))
           & (F.col("clnanp") == F.col("mother_year")) & (F.col("clnpre") == F.col("mother_number")))
-    base = wanted.join(lines, on, "inner")
-    keep = PREP_KEY + ["p1cart", "clrcde", "clnanp", "clnpre", "requested", "last_change"]
-    codes = slot_codes(base, keep).join(catalog_clusters(service_catalog), "vas_code", "left")
-    return codes.groupBy(*PREP_KEY, "p1cart", "clrcde", "clnanp", "clnpre", "vas_code", "vas_cluster").agg(
-        F.sum("requested").alias("requested"),
-        F.max(floor_nulls("last_change", NO_CHANGE_TS)).alias("vas_changed"))
+    return wanted.join(asked, on, "inner").select(
+        *PREP_KEY, "p1cart", "clrcde", "clnanp", "clnpre", "vas_code", "vas_cluster", "requested",
+        F.col("changed").alias("vas_changed"))
 
 
 def billing_vas(prep_lines: DataFrame, shipments: DataFrame, prep_splits: DataFrame,
