@@ -79,13 +79,21 @@ def wave_label():
 
 
 def order_line_summary(prep_lines: DataFrame) -> DataFrame:
-    """Per order and preparation: ordered quantity, owner and grade, items starting with 7, first wave."""
+    """Per order and preparation: ordered quantity, owner and grade, items starting with 7, first wave.
+
+    Lines are first reduced per group and distinct text pair with a hash
+    aggregate (text can be a grouping key but not a hash-aggregation buffer);
+    only that much smaller result is sorted for the text minimum and maximum.
+    """
     keys = ["p1cdpo", "p1cact", "p1nano", "p1nodp", "p1nanp", "p1npre"]
-    return prep_lines.groupBy(*keys).agg(
-        F.sum("p1qodp").alias("quantity_ordered"),
-        F.max(F.concat("p1cprp", "p1cqal")).alias("owner_grade"),
-        F.max(F.when(F.col("p1cart").startswith("7"), 1).otherwise(0)).cast("int").alias("has_item_7"),
-        F.min(wave_label()).alias("wave"),
+    pairs = prep_lines.groupBy(*keys, F.concat("p1cprp", "p1cqal").alias("_og"), wave_label().alias("_wave")).agg(
+        F.sum("p1qodp").alias("_q"),
+        F.max(F.when(F.col("p1cart").startswith("7"), 1).otherwise(0)).alias("_seven"))
+    return pairs.groupBy(*keys).agg(
+        F.sum("_q").alias("quantity_ordered"),
+        F.max("_og").alias("owner_grade"),
+        F.max("_seven").cast("int").alias("has_item_7"),
+        F.min("_wave").alias("wave"),
     )
 
 
