@@ -70,3 +70,45 @@ def run_available(query_builder, checkpoint: str):
     if q.exception():
         raise q.exception()
     return q
+
+
+def current_values(spark: SparkSession, work: str, schema, keys: list[str], values: list[str]) -> DataFrame:
+    """Latest value per key: the newest snapshot plus the update folders written after it.
+
+    Readers never list or read update folders a snapshot already covers (the
+    ``batch_id`` filter prunes them), so the read cost stays bounded as the
+    stream runs.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+    snap_schema = StructType(list(schema.fields) + [StructField("upto", LongType())])
+    snaps = read_partitioned(spark, f"{work}/snapshots", snap_schema)
+    upto = snaps.select(F.max("upto")).collect()[0][0]
+    updates = read_batches(spark, f"{work}/updates", schema)
+    if upto is None:
+        return latest_update(updates, keys, values)
+    base = snaps.filter(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+    return latest_update(base.unionByName(updates.filter(F.col("batch_id") > upto)), keys, values)
+
+
+def read_partitioned(spark: SparkSession, root: str, schema) -> DataFrame:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_update_batch(df: DataFrame, work: str, batch_id: int, schema, keys: list[str], values: list[str],
+                       compact_every: int = 100) -> None:
+    """Write a micro-batch's updated keys, and every ``compact_every`` batches a snapshot.
+
+    The snapshot holds the latest value of every key up to this batch; it is
+    derived only from earlier snapshots and updates, so a replayed batch
+    rewrites the same snapshot.
+    """
+    write_batch(df, f"{work}/updates", batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        snap = current_values(df.sparkSession, work, schema, keys, values)
+        snap.write.mode("overwrite").parquet(f"{work}/snapshots/upto={batch_id}")

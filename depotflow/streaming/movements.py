@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType, DateType, Strin
 
 from depotflow.functions.codes import signed_quantity
 from depotflow.plans.movements import movement_day
-from depotflow.streaming.common import latest_update, read_batches, read_stream, run_available, write_batch
+from depotflow.streaming.common import current_values, read_stream, run_available, write_update_batch
 
 NET_SCHEMA = StructType([StructField("vgngei", LongType()), StructField("net", LongType()),
                          StructField("moves", LongType())])
@@ -23,7 +23,7 @@ def running_net(moves: DataFrame) -> DataFrame:
 
 
 def stream_stock_net(spark: SparkSession, folder: str, work: str, files: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, compact_every: int = 100) -> DataFrame:
     """Keep the net quantity per stock id current while movements arrive.
 
     The running totals live in the stream's state store; each micro-batch
@@ -31,16 +31,16 @@ def stream_stock_net(spark: SparkSession, folder: str, work: str, files: str | N
     update.  The result equals the batch net over the whole table whatever
     the batch boundaries or arrival order.
     """
-    updates = f"{work}/updates"
     agg = running_net(read_stream(spark, folder, "stock_moves", files, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, updates, batch_id))
+        lambda df, batch_id: write_update_batch(df, work, batch_id, NET_SCHEMA, ["vgngei"], ["net", "moves"],
+                                                compact_every))
     run_available(writer, f"{work}/checkpoint")
     return current_stock_net(spark, work)
 
 
 def current_stock_net(spark: SparkSession, work: str) -> DataFrame:
-    return latest_update(read_batches(spark, f"{work}/updates", NET_SCHEMA), ["vgngei"], ["net", "moves"])
+    return current_values(spark, work, NET_SCHEMA, ["vgngei"], ["net", "moves"])
 
 
 def late_moves(moves: DataFrame, late_after_days: int = 2) -> DataFrame:
@@ -56,14 +56,14 @@ def late_moves(moves: DataFrame, late_after_days: int = 2) -> DataFrame:
 
 
 def stream_late_moves(spark: SparkSession, folder: str, work: str, files: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, compact_every: int = 100) -> DataFrame:
     """Count late replicated movements per movement day and type as movements arrive."""
-    updates = f"{work}/updates"
+    keys, values = ["day", "vgctvg"], ["late", "rows"]
     agg = late_moves(read_stream(spark, folder, "stock_moves", files, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, updates, batch_id))
+        lambda df, batch_id: write_update_batch(df, work, batch_id, LATE_SCHEMA, keys, values, compact_every))
     run_available(writer, f"{work}/checkpoint")
-    return latest_update(read_batches(spark, updates, LATE_SCHEMA), ["day", "vgctvg"], ["late", "rows"])
+    return current_values(spark, work, LATE_SCHEMA, keys, values)
 
 
 STREAM_LATE_MOVES_SQL = """

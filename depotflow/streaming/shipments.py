@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depotflow.plans.preparations import SHIP_KEY
 from depotflow.sources.schemas import schema_of
-from depotflow.streaming.common import latest_update, read_batches, read_stream, run_available, write_batch
+from depotflow.streaming.common import current_values, read_stream, run_available, write_update_batch
 
 STATE_COLUMNS = ["shttkp", "shttks", "shcinv", "shdtks", "hvr_change_time"]
 
@@ -24,25 +24,28 @@ def latest_shipment_row(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SHIP_KEY).agg(F.max(order).alias("row"))
 
 
+def _state_schema():
+    from pyspark.sql.types import StructField, StructType
+    ship = schema_of("shipments")
+    rest = [f for f in ship.fields if f.name not in SHIP_KEY + ["hvr_change_time", "shdtks", "shcinv"]]
+    by = {f.name: f for f in ship.fields}
+    row = StructType([by["hvr_change_time"], by["shdtks"], by["shcinv"], *rest])
+    return StructType([by[k] for k in SHIP_KEY] + [StructField("row", row)])
+
+
 def stream_shipment_state(spark: SparkSession, folder: str, work: str, files: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, compact_every: int = 100) -> DataFrame:
     """Current state of every shipment key; keys whose newest row is soft-deleted are left out."""
-    updates = f"{work}/updates"
+    schema = _state_schema()
     agg = latest_shipment_row(read_stream(spark, folder, "shipments", files, max_files_per_trigger))
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, updates, batch_id))
+        lambda df, batch_id: write_update_batch(df, work, batch_id, schema, SHIP_KEY, ["row"], compact_every))
     run_available(writer, f"{work}/checkpoint")
     return current_shipment_state(spark, work)
 
 
 def current_shipment_state(spark: SparkSession, work: str) -> DataFrame:
-    from pyspark.sql.types import StructField, StructType
-    ship = schema_of("shipments")
-    rest = [f for f in ship.fields if f.name not in SHIP_KEY + ["hvr_change_time", "shdtks", "shcinv"]]
-    by = {f.name: f for f in ship.fields}
-    row = StructType([by["hvr_change_time"], by["shdtks"], by["shcinv"], *rest])
-    schema = StructType([by[k] for k in SHIP_KEY] + [StructField("row", row)])
-    current = latest_update(read_batches(spark, f"{work}/updates", schema), SHIP_KEY, ["row"])
+    current = current_values(spark, work, _state_schema(), SHIP_KEY, ["row"])
     return (current.filter(F.col("row.ggs_deleted").isNull())
             .select(*SHIP_KEY, *[F.col(f"row.{c}").alias(c) for c in STATE_COLUMNS]))
 

@@ -139,3 +139,13 @@ def test_stream_item_master_restart_without_double_rows(spark, small_dir, small,
     want = item_master(small.articles, small.barcodes)
     assert got.count() == want.count() == got.select("activity", "sku").distinct().count()
     assert spark_rows(got.drop("ean", "updated_date")) == spark_rows(want.drop("ean", "updated_date"))
+
+
+def test_stream_stock_net_with_snapshots(spark, small_dir, small, scratch):
+    land = os.path.join(scratch, "land")
+    os.makedirs(land)
+    _split(small_dir, "stock_moves", land, 5)
+    work = os.path.join(scratch, "work")
+    got = movements.stream_stock_net(spark, land, work, "stock_moves-*.parquet", 1, compact_every=2)
+    assert sorted(os.listdir(os.path.join(work, "snapshots"))) == ["upto=1", "upto=3"]
+    assert spark_rows(got) == spark_rows(net_movements(small.stock_moves))
