@@ -55,3 +55,11 @@ def test_stock_load_bound_reaches_the_stock_scan(spark, sf_dir):
     from depotflow.plans import loads
     df = changed_since(loads.stock_load_batch(Sources(spark, sf_dir)), "updated_date", "2025-08-01 00:00:00")
     assert "GreaterThanOrEqual(hvr_chang" in _plan(df)
+
+
+def test_billing_increment_bounds_reach_the_change_scans(spark, sf_dir):
+    import datetime as dt
+    from depotflow.plans import loads
+    plan = _plan(loads.billing_increment(Sources(spark, sf_dir), dt.datetime(2025, 8, 20)))
+    # the changed lines, shipments and requests are found by filtered scans
+    assert plan.count("GreaterThanOrEqual(hvr_chang") >= 3
