@@ -164,3 +164,36 @@ def inbound_reconciliation(stock_moves: DataFrame, articles: DataFrame, barcodes
     else:
         cols += [F.lit(None).cast("timestamp_ntz").alias(m) for m in MILESTONES]
     return j.select(*cols, "depot", "activity", "updated_date", F.lit("0").alias("isdeleted"))
+
+
+INBOUND_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT lpad(CAST(vgnann AS VARCHAR), 2, '0') || '/' || lpad(CAST(vgnrec AS VARCHAR), 9, '0') AS inbound_reference,
+         vgcdpo AS depot, vgcact AS activity, vgnsup AS support, vgcart AS item, vgcqal AS grade,
+         CASE WHEN vgsmvg = '+' THEN vgqmvg ELSE -vgqmvg END AS q, hvr_change_time
+  FROM stock_moves WHERE vgctvg = '100'
+), r AS (
+  SELECT inbound_reference, CAST(NULL AS VARCHAR) AS asn, depot, activity, support, item, max(grade) AS grade,
+         CAST(0 AS BIGINT) AS forecast_quantity, coalesce(sum(q), 0) AS actual_quantity,
+         max(hvr_change_time) AS updated_date
+  FROM c GROUP BY inbound_reference, depot, activity, support, item
+), s AS (
+  SELECT *, CAST(viacre AS VARCHAR) || lpad(CAST(vimcre AS VARCHAR), 2, '0') || lpad(CAST(vijcre AS VARCHAR), 2, '0')
+            || lpad(CAST(vihcre AS VARCHAR), 6, '0') AS stamp
+  FROM barcodes WHERE victyi = 'EAN13'
+), e AS (
+  SELECT s.vicact, s.vicart, min(s.vicivl) AS ean FROM s
+  JOIN (SELECT vicart, max(stamp COLLATE "C") AS best FROM s GROUP BY vicart) b ON b.vicart = s.vicart AND s.stamp = b.best
+  GROUP BY s.vicact, s.vicart
+)
+SELECT md5('B-' || coalesce(r.depot, 'NA') || '-' || coalesce(r.activity, 'NA') || '/' || coalesce(r.item, 'NA') || '-'
+           || coalesce(r.grade, 'NA') || '-' || coalesce(r.support, 'NA') || '-' || coalesce(r.inbound_reference, 'NA'))
+         AS pk_fact_inbound,
+  r.grade AS quality, r.support AS udm, r.item AS sku, r.inbound_reference, r.asn, r.forecast_quantity,
+  r.actual_quantity, e.ean, a.calmod AS model, a.capart AS part, a.cacolc AS colour, a.casizc AS size,
+  a.caprca AS product_category, CAST(NULL AS TIMESTAMP) AS gate_in, CAST(NULL AS TIMESTAMP) AS bay_in,
+  CAST(NULL AS TIMESTAMP) AS bay_out, CAST(NULL AS TIMESTAMP) AS gate_out, r.depot, r.activity, r.updated_date,
+  '0' AS isdeleted
+FROM r LEFT JOIN articles a ON a.cacact = r.activity AND a.caskuc = r.item
+LEFT JOIN e ON e.vicact = r.activity AND e.vicart = r.item
+"""

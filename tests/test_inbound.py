@@ -60,3 +60,10 @@ def test_receipt_appointments_one_row_per_receipt(spark):
                                   "u6cdpo string, u6narv int, u6nrdv long, u6lrdv string, u6ctmr string")
     r = inbound.receipt_appointments(links, appts).collect()
     assert len(r) == 1 and (r[0].appointment, r[0].appointment_type, r[0].rdv) == ("RDV-B", "IN", "25/000000002")
+
+
+def test_inbound_reconciliation_check_sql(spark, sf_dir):
+    from tests.compare import assert_same, duck
+    s = Sources(spark, sf_dir)
+    assert_same(inbound.inbound_reconciliation(s.stock_moves, s.articles, s.barcodes), duck(sf_dir),
+                inbound.INBOUND_RECONCILIATION_SQL)
