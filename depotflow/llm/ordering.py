@@ -41,15 +41,14 @@ def token_sequences(docs: DataFrame, tokenizer: str, end_id: int, id_col: str =
     """Run the documents of each task together, an ``end_id`` after each, and cut them every ``length`` ids.
 
     Columns ``task`` and ``place`` number the sequences, ``doc_ids`` lists the
-    documents in each, ``ids`` holds the compressed 16-bit ids.  The last
+    documents in each, ``ids`` holds the 16-bit ids.  The last
     sequence of a task is filled up with ``end_id``.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task, place, rest, owners = TaskContext.get().partitionId(), 0, np.zeros(0, "<u2"), []
-        squeeze = zstandard.ZstdCompressor(level=1).compress
 
         def row(ids: np.ndarray, doc_ids: list) -> tuple:
-            return task, place, list(dict.fromkeys(doc_ids)), squeeze(ids.tobytes())
+            return task, place, list(dict.fromkeys(doc_ids)), ids.tobytes()
 
         for frame in frames:
             for low in range(0, len(frame), 256):
@@ -91,7 +90,7 @@ def write_in_order(docs: DataFrame, tokenizer: str, folder: str, key: int, end_i
     """
     spark = docs.sparkSession
     staged = f"{folder}/sequences"
-    token_sequences(docs, tokenizer, end_id, id_col, text_col, length).write.parquet(staged)
+    token_sequences(docs, tokenizer, end_id, id_col, text_col, length).write.option("compression", "zstd").parquet(staged)
     rows = spark.read.parquet(staged)
     tasks = sorted(rows.groupBy("task").count().collect())  # one small row for each task of the scan
     total = sum(t["count"] for t in tasks)
@@ -103,6 +102,10 @@ def write_in_order(docs: DataFrame, tokenizer: str, folder: str, key: int, end_i
     def slot_of(task: pd.Series, place: pd.Series) -> pd.Series:
         return pd.Series(slots((task.map(before) + place).to_numpy(), total, key))
 
+    @F.pandas_udf("binary")
+    def squeezed(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdCompressor(level=3).compress)
+
     def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         expand = zstandard.ZstdDecompressor().decompress
         for frame in frames:
@@ -114,7 +117,7 @@ def write_in_order(docs: DataFrame, tokenizer: str, folder: str, key: int, end_i
     n_shards = -(-total // shard_sequences)
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
     # The text writer ends each record with the separator, here the second byte of the closing zero.
-    (placed.select(shard.alias("shard"), "slot", "ids").repartitionById(n_shards, F.col("shard"))
+    (placed.select(shard.alias("shard"), "slot", squeezed("ids").alias("ids")).repartitionById(n_shards, F.col("shard"))
      .sortWithinPartitions("shard", "slot").mapInPandas(unpack, "shard int, record binary")
      .select("shard", F.col("record").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", "\0").text(f"{folder}/shards"))
