@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder of a data set's source tables.
 
-These are the entry points a scheduler calls.  Loads, ingests and streams
-keep their state in a fresh folder below the shared root named by
-``spark.checkpoint.dir``.
+These are the entry points a scheduler calls.  Loads and streams keep their
+facts, watermarks and checkpoints in a folder of their own for each data set,
+``state`` or else one below the shared root named by ``spark.checkpoint.dir``,
+and go on from there at the next run.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depotflow.plans import audits, billing, items, loads, movements, preparations, stock
-from depotflow.session import run_folder
+from depotflow.session import run_folder, state_folder
 from depotflow.sources import Sources
 
 
@@ -167,25 +168,25 @@ def unbilled_packed_preparations(spark, root):
 
 # Loads
 
-def billing_vas_load(spark, root):
-    store = loads.store_for(spark, run_folder(spark, "billing_vas_load"))
+def billing_vas_load(spark, root, state=None):
+    store = loads.store_for(spark, state or state_folder(spark, "billing_vas_load", root))
     return loads.load_billing_vas(store, _src(spark, root)).fact
 
 
-def full_rebuild_billing(spark, root):
-    store = loads.store_for(spark, run_folder(spark, "full_rebuild_billing"))
+def full_rebuild_billing(spark, root, state=None):
+    store = loads.store_for(spark, state or state_folder(spark, "full_rebuild_billing", root))
     fact = loads.rebuild_billing_vas(store, _src(spark, root)).fact
     return fact.select("p1cdpo", "p1cact", "p1nanp", "p1npre", "vas_code", "quantity_pre", "quantity_fix",
                        "updated_ts")
 
 
-def item_master_load(spark, root):
-    store = loads.store_for(spark, run_folder(spark, "item_master_load"))
+def item_master_load(spark, root, state=None):
+    store = loads.store_for(spark, state or state_folder(spark, "item_master_load", root))
     return loads.load_item_master(store, _src(spark, root)).fact
 
 
-def stock_load(spark, root):
-    store = loads.store_for(spark, run_folder(spark, "stock_load"))
+def stock_load(spark, root, state=None):
+    store = loads.store_for(spark, state or state_folder(spark, "stock_load", root))
     return loads.load_stock(store, _src(spark, root)).fact
 
 
@@ -277,32 +278,31 @@ def source_ingest(spark, root):
     return audits.source_ingest(spark, root, run_folder(spark, "source_ingest"))
 
 
-# Streams: the landing folder is the data set's folder, each table's files matched by name.
+# Streams: each table of the data set is read as it grows; a second run goes on where the first stopped.
 
-def stream_stock_net(spark, root):
+def stream_stock_net(spark, root, state=None):
     from depotflow.streaming.movements import stream_stock_net as run
-    return run(spark, root, run_folder(spark, "stream_stock_net"), "stock_moves.parquet")
+    return run(spark, root, state or state_folder(spark, "stream_stock_net", root))
 
 
-def stream_late_moves(spark, root):
+def stream_late_moves(spark, root, state=None):
     from depotflow.streaming.movements import stream_late_moves as run
-    return run(spark, root, run_folder(spark, "stream_late_moves"), "stock_moves.parquet")
+    return run(spark, root, state or state_folder(spark, "stream_late_moves", root))
 
 
-def stream_shipment_state(spark, root):
+def stream_shipment_state(spark, root, state=None):
     from depotflow.streaming.shipments import stream_shipment_state as run
-    return run(spark, root, run_folder(spark, "stream_shipment_state"), "shipments.parquet")
+    return run(spark, root, state or state_folder(spark, "stream_shipment_state", root))
 
 
-def stream_item_master(spark, root):
+def stream_item_master(spark, root, state=None):
     from depotflow.streaming.facts import stream_item_master as run
-    return run(spark, root, run_folder(spark, "stream_item_master"), "articles.parquet", "barcodes.parquet")
+    return run(spark, root, state or state_folder(spark, "stream_item_master", root))
 
 
-def stream_billing_vas(spark, root):
+def stream_billing_vas(spark, root, state=None):
     from depotflow.streaming.facts import stream_billing_vas as run
-    fact = run(spark, root, run_folder(spark, "stream_billing_vas"), "prep_lines.parquet",
-               "service_requests.parquet")
+    fact = run(spark, root, state or state_folder(spark, "stream_billing_vas", root))
     return fact.select("p1cdpo", "p1cact", "p1nanp", "p1npre", "vas_code", "quantity_pre", "quantity_fix")
 
 
@@ -326,8 +326,8 @@ def packing_progress(spark, root):
     return outbound.packing_progress(s.prep_lines, s.stock_rows, s.supports, s.locations)
 
 
-def outbound_load(spark, root):
-    store = loads.store_for(spark, run_folder(spark, "outbound_load"))
+def outbound_load(spark, root, state=None):
+    store = loads.store_for(spark, state or state_folder(spark, "outbound_load", root))
     return loads.load_outbound(store, _src(spark, root)).fact
 
 
@@ -341,7 +341,8 @@ def daily_putaway(spark, root):
 
 def daily_pick_pack(spark, root):
     from depotflow.plans import daily
-    return daily.daily_pick_pack(_src(spark, root).stock_moves)
+    s = _src(spark, root)
+    return daily.daily_pick_pack(s.stock_moves, s.articles)
 
 
 def daily_shipped_parcels(spark, root):
@@ -359,7 +360,13 @@ def daily_mezzanine(spark, root):
 def daily_activity_report(spark, root):
     from depotflow.plans import daily
     s = _src(spark, root)
-    return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations)
+    return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations, s.articles)
+
+
+def day_report(spark, root, day="2025-08-25"):
+    from depotflow.plans import daily
+    s = _src(spark, root)
+    return daily.day_report(day, s.stock_moves, s.articles, s.prep_lines, s.prep_parcels, s.shipments)
 
 
 # Inbound
@@ -367,7 +374,7 @@ def daily_activity_report(spark, root):
 def inbound_reconciliation(spark, root):
     from depotflow.plans import inbound
     s = _src(spark, root)
-    return inbound.inbound_reconciliation(s.stock_moves, s.articles, s.barcodes)
+    return inbound.inbound_reconciliation(s.announced_receipts, s.receipts, s.stock_moves, s.articles, s.barcodes)
 
 
 def invoiced_parcels(spark, root):

@@ -476,7 +476,8 @@ def billing_vas_legacy(prep_lines: DataFrame, shipments: DataFrame, prep_splits:
         F.sum("requested").alias("requested"))
     headers = alive(preparations).filter(~is_cancelled()).select(
         *[F.col(h).alias(p) for h, p in zip(HEADER_KEY, PREP_KEY)])
-    items = (alive(articles).select(F.col("caskuc").alias("p1cart"), "cabrdc"))
+    # an item under two activities still bills once
+    items = alive(articles).groupBy(F.col("caskuc").alias("p1cart")).agg(F.min("cabrdc").alias("cabrdc"))
     packed = ships.filter((F.col("shttkp") == 1) & (F.col("shthmk") != 1)).select(*PREP_KEY, "shdtkp")
     j = (lines.join(vs, PREP_KEY + ["p1cart"]).join(packed, PREP_KEY).join(headers, PREP_KEY, "left_semi")
          .join(items, "p1cart", "left"))

@@ -23,7 +23,8 @@ PUTAWAY_ZONES = {"RECVGOH": "GOH", "LANE001": "A", "RECVA": "A", "LANE003": "A",
 PUTAWAY_TYPE = "010"
 PACKING_TYPES = ["330", "340"]
 HANGING_STOCK = "GOH"
-MEZZANINE_AISLE_MARK = "C"
+MEZZANINE_AISLES = "MC"
+NOT_PUTAWAY = "CONSIN"
 
 
 def _support_places(supports: DataFrame, locations: DataFrame) -> DataFrame:
@@ -35,14 +36,16 @@ def _support_places(supports: DataFrame, locations: DataFrame) -> DataFrame:
 def daily_putaway(stock_moves: DataFrame, supports: DataFrame, locations: DataFrame) -> DataFrame:
     """Put-away units and supports per day and receiving-zone bucket.
 
-    A put-away move's zone is the aisle of its support's location, compared
-    with trailing blanks removed; zones outside the receiving lists fall in
-    'OTHER'.  Units count non-standard stock only, as hanging goods are
+    A put-away move's zone is the aisle of its support's location, padded to
+    four characters, and its level; zones outside the receiving lists fall in
+    'OTHER' and moves into consignment do not count.  Units count non-standard stock only, as hanging goods are
     counted by the piece and flat goods by the carton.
     """
     moves = with_day(stock_moves).filter(F.col("vgctvg") == PUTAWAY_TYPE)
-    placed = moves.join(_support_places(supports, locations), "vgnsup", "left")
-    zone = F.rtrim(F.col("emc1em"))
+    zone = F.concat(F.rpad("emc1em", F.greatest(F.length("emc1em"), F.lit(4)), F.lit(" ")), F.coalesce("emc3em", F.lit("")))
+    placed = (moves.join(_support_places(supports, locations).withColumn("zone", zone), "vgnsup", "left")
+              .filter(~F.col("zone").eqNullSafe(NOT_PUTAWAY)))
+    zone = F.col("zone")
     bucket = F.coalesce(F.create_map(*[x for k, v in PUTAWAY_ZONES.items() for x in (F.lit(k), F.lit(v))])[zone],
                         F.lit("OTHER"))
     return placed.groupBy("day", bucket.alias("zone_bucket")).agg(
@@ -50,15 +53,25 @@ def daily_putaway(stock_moves: DataFrame, supports: DataFrame, locations: DataFr
         F.count_distinct("vgnsup").alias("supports"))
 
 
-def daily_pick_pack(stock_moves: DataFrame) -> DataFrame:
-    """Packing counters per day and stock family (hanging or flat).
+def hanging_items(articles: DataFrame) -> DataFrame:
+    """Items that hang in an activity, one row each, marked ``hanging``."""
+    return articles.filter(F.col("cahffg") == "H").select("cacact", "caskuc").distinct().withColumn("hanging", F.lit(True))
+
+
+def _with_family(rows: DataFrame, articles: DataFrame, activity: str, item: str) -> DataFrame:
+    known = hanging_items(articles).withColumnsRenamed({"cacact": activity, "caskuc": item})
+    return rows.join(known, [activity, item], "left").withColumn("hanging", F.coalesce("hanging", F.lit(False)))
+
+
+def daily_pick_pack(stock_moves: DataFrame, articles: DataFrame) -> DataFrame:
+    """Packing counters per day and item family (hanging or flat).
 
     Per item and day the packing moves are netted; items whose net is zero are
     dropped, as in the packing report, and the rest summed per family.
     """
     packing = with_day(stock_moves).filter(F.col("vgctvg").isin(PACKING_TYPES))
-    family = F.when(F.col("vgctst") == HANGING_STOCK, "HANGING").otherwise("FLAT")
-    per_item = packing.groupBy("day", family.alias("family"), "vgcart").agg(
+    family = F.when(F.col("hanging"), "HANGING").otherwise("FLAT")
+    per_item = _with_family(packing, articles, "vgcact", "vgcart").groupBy("day", family.alias("family"), "vgcart").agg(
         F.sum(signed_quantity()).alias("net"), F.count_distinct("vgncol").alias("parcels"))
     kept = per_item.filter(F.col("net") != 0)
     return kept.groupBy("day", "family").agg(F.sum("net").alias("packed_units"),
@@ -79,15 +92,14 @@ def daily_shipped_parcels(stock_moves: DataFrame, stock_rows: DataFrame, prep_li
     ordered = (stock_rows.filter(F.col("genprl") != 0).select("gecdpo", "gecact", "genprl", "gencol")
                .join(lines, ["gecdpo", "gecact", "genprl"], "left_semi")
                .select(F.col("gencol").alias("vgncol")).distinct())
-    parcels = stock_rows.select(F.col("gencol").alias("vgncol")).distinct()
-    kept = moves.join(parcels, "vgncol", "left_semi").join(ordered, "vgncol", "left_semi")
+    kept = moves.join(ordered, "vgncol", "left_semi")
     return kept.groupBy("day").agg(F.count_distinct("vgncol").alias("shipped_parcels"))
 
 
 def daily_mezzanine(stock_moves: DataFrame, supports: DataFrame, locations: DataFrame) -> DataFrame:
-    """Distinct supports moved per day whose location aisle has 'C' as second character."""
+    """Distinct supports moved per day that lie in a mezzanine aisle (starting with 'MC')."""
     placed = with_day(stock_moves).join(_support_places(supports, locations), "vgnsup", "inner")
-    mezz = placed.filter(F.substring("emc1em", 2, 1) == MEZZANINE_AISLE_MARK)
+    mezz = placed.filter(F.col("emc1em").startswith(MEZZANINE_AISLES))
     return mezz.groupBy("day").agg(F.count_distinct("vgnsup").alias("mezzanine_supports"))
 
 
@@ -123,7 +135,7 @@ REPORT_MEASURES = ["unloading_goh", "flat_supports", "samples_units", "putaway_g
 
 
 def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_rows: DataFrame,
-                          supports: DataFrame, locations: DataFrame) -> DataFrame:
+                          supports: DataFrame, locations: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per day from the first to the last movement day, each counter zero-filled.
 
     Counters are stacked into (day, measure, value) and pivoted with one
@@ -138,7 +150,7 @@ def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_r
     put = daily_putaway(stock_moves, supports, locations)
     put_goh = put.filter(F.col("zone_bucket") == "GOH").groupBy("day").agg(F.sum("units").alias("u"))
     put_all = put.groupBy("day").agg(F.sum("supports").alias("s"))
-    pack = daily_pick_pack(stock_moves)
+    pack = daily_pick_pack(stock_moves, articles)
     hang = pack.filter(F.col("family") == "HANGING").select("day", F.col("packed_units").alias("h"))
     flat = pack.filter(F.col("family") == "FLAT").select("day", F.col("packed_units").alias("f"))
     parts = (long(rec, [("unloading_goh", "unloading_goh"), ("flat_supports", "flat_supports"),
@@ -158,19 +170,84 @@ def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_r
                       F.lit("").alias("samples_outbound"))
 
 
+def day_report(day: str, stock_moves: DataFrame, articles: DataFrame, prep_lines: DataFrame,
+               prep_parcels: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The receiving, put-away, picking, packing and shipping work of one day (``YYYY-MM-DD``), in one row.
+
+    The day is compared by its numeric parts, which reach the scans.  Hanging
+    and flat work is told apart by the item in the record's activity.
+    """
+    year, month, date = map(int, day.split("-"))
+
+    def on_day(rows: DataFrame, century: str, short_year: str, months: str, days: str) -> DataFrame:
+        return rows.filter((F.col(months) == month) & (F.col(days) == date) & (F.col(century) * 100 + F.col(short_year) == year))
+
+    moves = _with_family(on_day(stock_moves, "vgscre", "vgacre", "vgmcre", "vgjcre"), articles, "vgcact", "vgcart")
+    lines = _with_family(on_day(prep_lines, "p1ssca", "p1anca", "p1moca", "p1joca"), articles, "p1cact", "p1cart")
+    receipt, packing = F.col("vgctvg") == "100", F.col("vgctvg").isin(PACKING_TYPES)
+    sample, units = F.col("vgcqal").isin(SAMPLE_GRADES), signed_quantity()
+    received = (moves.filter(receipt | ((F.col("vgctvg") == "220") & (F.col("vgctms") == "250"))).groupBy("vgngei", "vgctst")
+                .agg(F.max(receipt).alias("kept"), F.sum(F.when(F.col("hanging") & ~sample, units)).alias("unloading_hanging"),
+                     F.sum(F.when(sample, units)).alias("samples_inbound")).filter("kept")
+                .agg(F.sum("unloading_hanging").alias("unloading_hanging"), F.sum("samples_inbound").alias("samples_inbound")))
+    moved = moves.agg(
+        F.count_distinct(F.when(receipt & ~F.col("hanging") & ~sample & F.col("vgnsup").isNotNull(), F.struct("vgnsup", "vgcqal"))).alias("cartons_flat"),
+        F.count_distinct(F.when(F.col("vgctvg") == PUTAWAY_TYPE, F.col("vgnsup"))).alias("put_away_supports"),
+        F.sum(F.when(packing & F.col("hanging"), units)).alias("pack_hanging"),
+        F.sum(F.when(packing & ~F.col("hanging"), units)).alias("pack_flat"))
+    picked = lines.agg(F.sum(F.when(F.col("hanging"), F.col("p1qpre"))).alias("pick_hanging"),
+                       F.sum(F.when(~F.col("hanging"), F.col("p1qpre"))).alias("pick_flat"))
+    start = F.lit(day).cast("timestamp_ntz")
+    sent = (shipments.filter((F.col("shttks") == 1) & (F.col("shdtks") >= start) & (F.col("shdtks") < start + F.expr("interval 1 day")))
+            .select(F.col("shcdep").alias("prccdpo"), F.col("shcact").alias("prccact"), F.col("shnann").alias("prcnann"), F.col("shnprp").alias("prcnpre")))
+    shipped = (prep_parcels.join(sent, ["prccdpo", "prccact", "prcnann", "prcnpre"], "left_semi")
+               .agg(F.count_distinct("prcncol").alias("shipped_parcels")))
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [received, moved, picked, shipped])
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in DAY_COUNTERS]).select(
+        F.lit(day).cast("date").alias("day"), *DAY_COUNTERS)
+
+
+DAY_COUNTERS = ["unloading_hanging", "cartons_flat", "samples_inbound", "put_away_supports", "pick_hanging", "pick_flat",
+                "pack_hanging", "pack_flat", "shipped_parcels"]
+
+DAY_REPORT_SQL = """
+WITH h AS (SELECT DISTINCT cacact, caskuc FROM articles WHERE cahffg = 'H'),
+m AS (SELECT v.*, h.caskuc IS NOT NULL AS hang, vgcqal IN ('T49', 'ZAL') AS sample,
+        CASE WHEN vgsmvg = '+' THEN vgqmvg ELSE -vgqmvg END AS q
+      FROM stock_moves v LEFT JOIN h ON cacact = vgcact AND caskuc = vgcart
+      WHERE vgscre * 100 + vgacre = 2025 AND vgmcre = 8 AND vgjcre = 25),
+k AS (SELECT *, count(*) FILTER (vgctvg = '100') OVER (PARTITION BY vgngei, vgctst) AS n FROM m
+      WHERE vgctvg = '100' OR (vgctvg = '220' AND vgctms = '250')),
+p AS (SELECT l.p1qpre, h.caskuc IS NOT NULL AS hang FROM prep_lines l LEFT JOIN h ON cacact = p1cact AND caskuc = p1cart
+      WHERE p1ssca * 100 + p1anca = 2025 AND p1moca = 8 AND p1joca = 25)
+SELECT DATE '2025-08-25' AS day,
+  (SELECT CAST(coalesce(sum(q), 0) AS BIGINT) FROM k WHERE n > 0 AND hang AND NOT sample) AS unloading_hanging,
+  (SELECT count(DISTINCT (vgnsup, vgcqal)) FROM m WHERE vgctvg = '100' AND NOT hang AND NOT sample AND vgnsup IS NOT NULL) AS cartons_flat,
+  (SELECT CAST(coalesce(sum(q), 0) AS BIGINT) FROM k WHERE n > 0 AND sample) AS samples_inbound,
+  (SELECT count(DISTINCT vgnsup) FROM m WHERE vgctvg = '010') AS put_away_supports,
+  (SELECT CAST(coalesce(sum(p1qpre), 0) AS BIGINT) FROM p WHERE hang) AS pick_hanging,
+  (SELECT CAST(coalesce(sum(p1qpre), 0) AS BIGINT) FROM p WHERE NOT hang) AS pick_flat,
+  (SELECT CAST(coalesce(sum(q), 0) AS BIGINT) FROM m WHERE vgctvg IN ('330', '340') AND hang) AS pack_hanging,
+  (SELECT CAST(coalesce(sum(q), 0) AS BIGINT) FROM m WHERE vgctvg IN ('330', '340') AND NOT hang) AS pack_flat,
+  (SELECT count(DISTINCT prcncol) FROM prep_parcels WHERE EXISTS (SELECT 1 FROM shipments WHERE shcdep = prccdpo
+     AND shcact = prccact AND shnann = prcnann AND shnprp = prcnpre AND shttks = 1 AND CAST(shdtks AS DATE) = DATE '2025-08-25')) AS shipped_parcels
+"""
+
+
 def _check_sql():
     from depotflow.plans.movements import _DAY_SQL, _SIGNED_SQL
     places = ("(SELECT DISTINCT s.sunsup AS vgnsup, l.emc1em, l.emc3em FROM (SELECT DISTINCT sunsup, sunemp FROM supports) s "
               "JOIN locations l ON l.emnemp = s.sunemp)")
-    zones = " ".join(f"WHEN rtrim(p.emc1em) = '{k}' THEN '{v}'" for k, v in PUTAWAY_ZONES.items())
+    zone = "(p.emc1em || repeat(' ', greatest(0, 4 - length(p.emc1em))) || coalesce(p.emc3em, ''))"
+    zones = " ".join(f"WHEN {zone} = '{k}' THEN '{v}'" for k, v in PUTAWAY_ZONES.items())
     putaway = f"""
 SELECT day, CASE {zones} ELSE 'OTHER' END AS zone_bucket,
   sum(CASE WHEN vgctst <> 'STD' THEN {_SIGNED_SQL} ELSE 0 END) AS units, count(DISTINCT m.vgnsup) AS supports
 FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m LEFT JOIN {places} p ON p.vgnsup = m.vgnsup
-WHERE day IS NOT NULL AND vgctvg = '010' GROUP BY ALL"""
+WHERE day IS NOT NULL AND vgctvg = '010' AND {zone} IS DISTINCT FROM 'CONSIN' GROUP BY ALL"""
     pick_pack = f"""
 WITH i AS (
-  SELECT day, CASE WHEN vgctst = 'GOH' THEN 'HANGING' ELSE 'FLAT' END AS family, vgcart,
+  SELECT day, CASE WHEN EXISTS (SELECT 1 FROM articles WHERE cacact = vgcact AND caskuc = vgcart AND cahffg = 'H') THEN 'HANGING' ELSE 'FLAT' END AS family, vgcart,
          sum({_SIGNED_SQL}) AS net, count(DISTINCT vgncol) AS parcels
   FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) WHERE day IS NOT NULL AND vgctvg IN ('330', '340')
   GROUP BY ALL)
@@ -187,7 +264,7 @@ GROUP BY day"""
     mezzanine = f"""
 SELECT day, count(DISTINCT m.vgnsup) AS mezzanine_supports
 FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m JOIN {places} p ON p.vgnsup = m.vgnsup
-WHERE day IS NOT NULL AND substr(p.emc1em, 2, 1) = 'C' GROUP BY day"""
+WHERE day IS NOT NULL AND p.emc1em LIKE 'MC%' GROUP BY day"""
     return putaway, pick_pack, shipped, mezzanine
 
 

@@ -1,10 +1,9 @@
 """Inbound: announced against received quantity per reference, notice, support and item,
 with item attributes, the item's latest barcode and truck yard milestones.
 
-Received quantities come from receipt movements (type 100).  Announced
-quantities come from the shipping notices of the suppliers and milestones
-from the truck yard history; both are optional inputs, so the job runs on the
-replicated tables alone and reconciles whatever announcements it is given.
+Received quantities come from the receipt movements (type 100) of confirmed
+receipts, announced ones from the suppliers' shipping notices.  Milestones come
+from the truck yard history, an optional input.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from depotflow.functions.codes import padded_id, signed_quantity
-from depotflow.operators.relational import top_ties_per_key
+from depotflow.functions.codes import padded_id
+from depotflow.functions.dates import timestamp_from_parts
 
 RECONCILE_KEY = ["inbound_reference", "asn", "depot", "activity", "support", "item"]
 
@@ -33,14 +32,27 @@ GATE_IN_STATE, BAY_STATE, GATE_OUT_STATE = 20, 60, 99
 BAY_IN_STATUS, BAY_OUT_STATUS = 3, 11
 
 
-def confirmed_receipts(stock_moves: DataFrame) -> DataFrame:
-    """Received quantity per receipt, depot, activity, support, item and grade (type-100 moves)."""
-    receipts = stock_moves.filter(F.col("vgctvg") == "100")
-    return receipts.groupBy(
-        padded_id("vgnann", "vgnrec").alias("inbound_reference"), F.lit(None).cast("string").alias("asn"),
-        F.col("vgcdpo").alias("depot"), F.col("vgcact").alias("activity"), F.col("vgnsup").alias("support"),
-        F.col("vgcart").alias("item"), F.col("vgcqal").alias("grade"),
-    ).agg(F.sum(signed_quantity()).alias("confirmed"), F.max("hvr_change_time").alias("last_update"))
+def confirmed_receipts(stock_moves: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Received quantity per confirmed receipt's reference and notice, support, item and grade.
+
+    Every receipt movement adds its quantity, whatever its sign.
+    """
+    headers = (receipts.filter(F.col("resval") != 0).groupBy("recdpo", "recact", "renann", "renrec")
+               .agg(F.max("renblf").alias("inbound_reference"), F.max("rerrec").alias("asn"),
+                    F.max(timestamp_from_parts("resval", "reaval", "remval", "rejval", "rehvar")).alias("received_at")))
+    of_receipt = ((F.col("vgcdpo") == F.col("recdpo")) & (F.col("vgcact") == F.col("recact"))
+                  & (F.col("vgnann") == F.col("renann")) & (F.col("vgnrec") == F.col("renrec")))
+    return stock_moves.filter(F.col("vgctvg") == "100").join(headers, of_receipt).groupBy(
+        "inbound_reference", "asn", F.col("vgcdpo").alias("depot"), F.col("vgcact").alias("activity"),
+        F.col("vgnsup").alias("support"), F.col("vgcart").alias("item"), F.col("vgcqal").alias("grade"),
+    ).agg(F.sum("vgqmvg").alias("confirmed"), F.max("hvr_change_time").alias("last_update"), F.max("received_at").alias("received_at"))
+
+
+def announced_quantities(announced_receipts: DataFrame) -> DataFrame:
+    """Announced receipt lines under the names of the reconciliation."""
+    names = {"i22nrc": "inbound_reference", "i22rfrc": "asn", "i22whou": "depot", "i22cpny": "activity",
+             "i22idpa": "support", "i22cite": "item", "i22qtex": "quantity"}
+    return announced_receipts.select(*[F.col(k).alias(v) for k, v in names.items()], "hvr_change_time")
 
 
 def expected_receipts(announced: DataFrame) -> DataFrame:
@@ -56,12 +68,14 @@ def reconcile_receipts(expected: DataFrame, confirmed: DataFrame) -> DataFrame:
     """
     e = expected.select(*RECONCILE_KEY, F.lit(None).cast("string").alias("grade"),
                         F.col("expected").cast("bigint").alias("expected"),
-                        F.lit(0).cast("bigint").alias("confirmed"), "last_update")
+                        F.lit(0).cast("bigint").alias("confirmed"), "last_update",
+                        F.lit(None).cast("timestamp_ntz").alias("received_at"))
     c = confirmed.select(*RECONCILE_KEY, "grade", F.lit(0).cast("bigint").alias("expected"),
-                         F.col("confirmed").cast("bigint").alias("confirmed"), "last_update")
+                         F.col("confirmed").cast("bigint").alias("confirmed"), "last_update", "received_at")
     return e.unionByName(c).groupBy(*RECONCILE_KEY).agg(
         F.max("grade").alias("grade"), F.sum(F.coalesce("expected", F.lit(0))).alias("forecast_quantity"),
-        F.sum(F.coalesce("confirmed", F.lit(0))).alias("actual_quantity"), F.max("last_update").alias("updated_date"))
+        F.sum(F.coalesce("confirmed", F.lit(0))).alias("actual_quantity"), F.max("last_update").alias("updated_date"),
+        F.max("received_at").alias("udm_receiving"))
 
 
 def yard_milestones(history: DataFrame, docks: DataFrame, site: str = "1", depot: str = "4") -> DataFrame:
@@ -118,82 +132,68 @@ def receipt_appointments(links: DataFrame, appointments: DataFrame) -> DataFrame
         F.max(padded_id("upnarv", "upnrdv")).alias("rdv"))
 
 
-def latest_ean_with_ties(barcodes: DataFrame) -> DataFrame:
-    """EAN13 barcodes per item whose creation stamp (year, then padded month, day, time) is the greatest.
+def newest_ean(barcodes: DataFrame, activity: str) -> DataFrame:
+    """Per item the smallest EAN13 recorded under ``activity`` among its newest ones of all activities."""
+    created = F.struct("viacre", "vimcre", "vijcre", "vihcre")
+    eans = barcodes.filter(F.col("victyi") == "EAN13").dropna(subset=["viacre", "vimcre", "vijcre", "vihcre"])
+    per_stamp = eans.groupBy("vicart", created.alias("created")).agg(
+        F.min(F.when(F.col("vicact") == activity, F.col("vicivl"))).alias("ean"))
+    return per_stamp.groupBy(F.col("vicart").alias("item")).agg(F.max_by("ean", "created").alias("ean"))
 
-    The year is not padded and the stamp compares as text, as the receipt
-    report has always done; ties keep every barcode.
-    """
-    eans = barcodes.filter(F.col("victyi") == "EAN13").withColumn(
-        "stamp", F.concat(F.col("viacre").cast("string"), F.lpad(F.col("vimcre").cast("string"), 2, "0"),
-                          F.lpad(F.col("vijcre").cast("string"), 2, "0"),
-                          F.lpad(F.col("vihcre").cast("string"), 6, "0")))
-    return top_ties_per_key(eans, ["vicart"], "stamp").select("vicact", "vicart", "vicivl")
-
-
-def inbound_reconciliation(stock_moves: DataFrame, articles: DataFrame, barcodes: DataFrame,
-                           announced: DataFrame | None = None, milestones: DataFrame | None = None) -> DataFrame:
-    """Announced against received quantity with item attributes and latest barcode.
-
-    Barcodes tied on the latest stamp collapse to the smallest value, so a
-    tie never repeats a receipt row and quantities stay conserved.
-    ``milestones`` (one row per inbound reference with the yard times) is
-    joined when given.  The key hashes depot, activity, item, grade, support
-    and reference, with 'NA' for a missing part.
+
+def inbound_reconciliation(announced_receipts: DataFrame, receipts: DataFrame, stock_moves: DataFrame, articles: DataFrame,
+                           barcodes: DataFrame, milestones: DataFrame | None = None,
+                           scope: tuple[str, str] = ("001", "100")) -> DataFrame:
+    """Announced against received quantity of one (depot, activity), with item attributes and barcode.
+
+    One row per inbound reference, shipping notice, support and item found on
+    either side.  ``milestones`` (one row per inbound reference with the yard
+    times) is joined when given; without it the truck times are NULL, as are
+    the columns that no replicated table carries.
     """
-    spark = stock_moves.sparkSession
-    if announced is None:
-        announced = spark.createDataFrame([], ANNOUNCED_SCHEMA)
-    rec = reconcile_receipts(expected_receipts(announced), confirmed_receipts(stock_moves))
-    arts = articles.select(F.col("cacact").alias("activity"), F.col("caskuc").alias("item"), "calmod", "capart",
-                           "cacolc", "casizc", "caprca")
-    eans = (latest_ean_with_ties(barcodes)
-            .groupBy(F.col("vicact").alias("activity"), F.col("vicart").alias("item"))
-            .agg(F.min("vicivl").alias("ean")))
-    j = rec.join(arts, ["activity", "item"], "left").join(eans, ["activity", "item"], "left")
+    depot, activity = scope
+    in_scope = (F.col("depot") == depot) & (F.col("activity") == activity)
+    expected = expected_receipts(announced_quantities(announced_receipts).filter(in_scope))
+    rec = reconcile_receipts(expected, confirmed_receipts(stock_moves, receipts).filter(in_scope))
+    items = (articles.filter(F.col("cacact") == activity).groupBy(F.col("caskuc").alias("item"))
+             .agg(F.max(F.struct("calmod", "capart", "cacolc", "casizc", "caprca")).alias("of")))
+    j = rec.join(items, "item", "left").join(newest_ean(barcodes, activity), "item", "left")
+    if milestones is not None:
+        j = j.join(milestones, "inbound_reference", "left")
     na = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("NA"))
     pk = F.md5(F.concat(F.lit("B-"), na("depot"), F.lit("-"), na("activity"), F.lit("/"), na("item"), F.lit("-"),
                         na("grade"), F.lit("-"), na("support"), F.lit("-"), na("inbound_reference")))
-    cols = [pk.alias("pk_fact_inbound"), F.col("grade").alias("quality"), F.col("support").alias("udm"),
-            F.col("item").alias("sku"), "inbound_reference", "asn", "forecast_quantity", "actual_quantity", "ean",
-            F.col("calmod").alias("model"), F.col("capart").alias("part"), F.col("cacolc").alias("colour"),
-            F.col("casizc").alias("size"), F.col("caprca").alias("product_category")]
-    if milestones is not None:
-        j = j.join(milestones, "inbound_reference", "left")
-        cols += [F.col(m) for m in MILESTONES]
-    else:
-        cols += [F.lit(None).cast("timestamp_ntz").alias(m) for m in MILESTONES]
-    return j.select(*cols, "depot", "activity", "updated_date", F.lit("0").alias("isdeleted"))
-
-
-INBOUND_RECONCILIATION_SQL = """
-WITH c AS (
-  SELECT lpad(CAST(vgnann AS VARCHAR), 2, '0') || '/' || lpad(CAST(vgnrec AS VARCHAR), 9, '0') AS inbound_reference,
-         vgcdpo AS depot, vgcact AS activity, vgnsup AS support, vgcart AS item, vgcqal AS grade,
-         CASE WHEN vgsmvg = '+' THEN vgqmvg ELSE -vgqmvg END AS q, hvr_change_time
-  FROM stock_moves WHERE vgctvg = '100'
-), r AS (
-  SELECT inbound_reference, CAST(NULL AS VARCHAR) AS asn, depot, activity, support, item, max(grade) AS grade,
-         CAST(0 AS BIGINT) AS forecast_quantity, coalesce(sum(q), 0) AS actual_quantity,
-         max(hvr_change_time) AS updated_date
-  FROM c GROUP BY inbound_reference, depot, activity, support, item
-), s AS (
-  SELECT *, CAST(viacre AS VARCHAR) || lpad(CAST(vimcre AS VARCHAR), 2, '0') || lpad(CAST(vijcre AS VARCHAR), 2, '0')
-            || lpad(CAST(vihcre AS VARCHAR), 6, '0') AS stamp
-  FROM barcodes WHERE victyi = 'EAN13'
-), e AS (
-  SELECT s.vicact, s.vicart, min(s.vicivl) AS ean FROM s
-  JOIN (SELECT vicart, max(stamp COLLATE "C") AS best FROM s GROUP BY vicart) b ON b.vicart = s.vicart AND s.stamp = b.best
-  GROUP BY s.vicact, s.vicart
-)
-SELECT md5('B-' || coalesce(r.depot, 'NA') || '-' || coalesce(r.activity, 'NA') || '/' || coalesce(r.item, 'NA') || '-'
-           || coalesce(r.grade, 'NA') || '-' || coalesce(r.support, 'NA') || '-' || coalesce(r.inbound_reference, 'NA'))
-         AS pk_fact_inbound,
-  r.grade AS quality, r.support AS udm, r.item AS sku, r.inbound_reference, r.asn, r.forecast_quantity,
-  r.actual_quantity, e.ean, a.calmod AS model, a.capart AS part, a.cacolc AS colour, a.casizc AS size,
-  a.caprca AS product_category, CAST(NULL AS TIMESTAMP) AS gate_in, CAST(NULL AS TIMESTAMP) AS bay_in,
-  CAST(NULL AS TIMESTAMP) AS bay_out, CAST(NULL AS TIMESTAMP) AS gate_out, r.depot, r.activity, r.updated_date,
-  '0' AS isdeleted
-FROM r LEFT JOIN articles a ON a.cacact = r.activity AND a.caskuc = r.item
-LEFT JOIN e ON e.vicact = r.activity AND e.vicart = r.item
+
+    def yard(name: str, kind: str = "timestamp_ntz"):
+        return F.col(name) if name in j.columns else F.lit(None).cast(kind)
+
+    return j.select(
+        pk.alias("pk_fact_inbound"), F.lit("Reflex WEB B").alias("environment"), F.col("grade").alias("quality"),
+        F.col("support").alias("udm"), F.col("item").alias("sku"), "inbound_reference", "asn", "forecast_quantity",
+        "actual_quantity", F.when(F.col("of").isNotNull(), F.col("ean")).alias("ean"), F.col("of.calmod").alias("model"),
+        F.col("of.capart").alias("part"), F.col("of.cacolc").alias("colour"), F.col("of.casizc").alias("size"),
+        F.lit(None).cast("string").alias("drop"), F.col("of.caprca").alias("product_category"),
+        F.lit(None).cast("string").alias("product_subcategory"), yard("plate", "string").alias("truck_plate"),
+        F.lit("B").alias("building"), yard("dock", "string").alias("dock"), yard("gate_in").alias("truck_gate_arrival"),
+        yard("bay_in").alias("truck_bay_arrival"), yard("bay_out").alias("truck_bay_departure"),
+        yard("gate_out").alias("truck_gate_departure"), "udm_receiving",
+        F.lit(None).cast("timestamp_ntz").alias("udm_positioning"), F.lit(None).cast("timestamp_ntz").alias("appointment_date"),
+        "updated_date", F.lit("0").alias("isdeleted"))
+
+
+# The quantities, grade and barcode of each reconciled key.
+INBOUND_QUANTITIES_SQL = """
+WITH a AS (SELECT i22nrc AS ref, i22rfrc AS asn, i22idpa AS udm, i22cite AS sku, i22qtex AS f, 0 AS q, NULL AS grade
+  FROM announced_receipts WHERE i22whou = '001' AND i22cpny = '100'),
+r AS (SELECT renblf AS ref, rerrec AS asn, vgnsup AS udm, vgcart AS sku, 0 AS f, vgqmvg AS q, vgcqal AS grade
+  FROM stock_moves JOIN (SELECT DISTINCT renann, renrec, renblf, rerrec FROM receipts
+    WHERE recdpo = '001' AND recact = '100' AND resval <> 0) h ON renann = vgnann AND renrec = vgnrec
+  WHERE vgctvg = '100' AND vgcdpo = '001' AND vgcact = '100'),
+e AS (SELECT vicart, min(vicivl) FILTER (vicact = '100') AS ean FROM (
+    SELECT *, rank() OVER (PARTITION BY vicart ORDER BY viacre DESC, vimcre DESC, vijcre DESC, vihcre DESC) AS place
+    FROM barcodes WHERE victyi = 'EAN13' AND viacre + vimcre + vijcre + vihcre IS NOT NULL) WHERE place = 1 GROUP BY vicart)
+SELECT ref AS inbound_reference, asn, udm, sku, max(grade) AS quality, CAST(coalesce(sum(f), 0) AS BIGINT) AS forecast_quantity,
+  CAST(coalesce(sum(q), 0) AS BIGINT) AS actual_quantity,
+  CASE WHEN EXISTS (SELECT 1 FROM articles WHERE cacact = '100' AND caskuc = sku) THEN any_value(ean) END AS ean
+FROM (SELECT * FROM a UNION ALL SELECT * FROM r) LEFT JOIN e ON vicart = sku GROUP BY ref, asn, udm, sku
 """

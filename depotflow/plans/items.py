@@ -52,9 +52,9 @@ FROM b
 """
 
 
-def _ean13(barcodes: DataFrame) -> DataFrame:
-    return barcodes.filter((F.col("victyi") == "EAN13") & F.col("vicivl").isNotNull()
-                           & (F.col("vicivl") != EXCLUDED_EAN))
+def _ean13(barcodes: DataFrame, excluded: str | None = EXCLUDED_EAN) -> DataFrame:
+    eans = barcodes.filter(F.col("victyi") == "EAN13")
+    return eans if excluded is None else eans.filter(F.col("vicivl") != excluded)
 
 
 def _newest_first():
@@ -63,13 +63,14 @@ def _newest_first():
             + [F.col("vicivl").asc(), F.col("vicact").asc_nulls_first()])
 
 
-def latest_barcode(barcodes: DataFrame) -> DataFrame:
+def latest_barcode(barcodes: DataFrame, excluded: str | None = EXCLUDED_EAN) -> DataFrame:
     """Newest EAN13 barcode per item, exactly one row per item.
 
     Creation parts sort descending with NULLs first; two-digit years compare as
-    numbers.  Among rows tied on all parts the smallest value is taken.
+    numbers.  Among rows tied on all parts the smallest value is taken.  The
+    ``excluded`` barcode and missing values never count; with None all do.
     """
-    latest = latest_per_key(_ean13(barcodes), ["vicart"],
+    latest = latest_per_key(_ean13(barcodes, excluded), ["vicart"],
                             _newest_first())
     return latest.select("vicart", "vicact", "vicivl", "viacre", "vimcre", "vijcre", "vihcre")
 

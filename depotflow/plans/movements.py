@@ -196,12 +196,19 @@ WHERE rank <= 20
 
 
 def orphan_line_items(prep_lines: DataFrame, articles: DataFrame) -> DataFrame:
-    """Items on preparation lines with no item-master row under the line's activity."""
+    """Items on preparation lines with no item-master row under the line's activity.
+
+    Lines are summed per item before they meet the item master, so the item
+    with the most lines reaches the join as one row.
+    """
     known = articles.select(F.col("cacact").alias("p1cact"), F.col("caskuc").alias("p1cart"))
-    orphans = prep_lines.join(known, ["p1cact", "p1cart"], "left_anti")
-    return orphans.groupBy("p1cact", "p1cart").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("p1qodp").alias("ordered"), F.sum("p1qpre").alias("prepared"),
-        F.count_distinct("p1cdpo", "p1cact", "p1nanp", "p1npre").alias("preparations"))
+    per_preparation = prep_lines.groupBy("p1cdpo", "p1cact", "p1nanp", "p1npre", "p1cart").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("p1qodp").alias("ordered"), F.sum("p1qpre").alias("prepared"))
+    complete = F.col("p1cdpo").isNotNull() & F.col("p1cact").isNotNull() & F.col("p1nanp").isNotNull() & F.col("p1npre").isNotNull()
+    per_item = per_preparation.groupBy("p1cact", "p1cart").agg(
+        F.sum("lines").alias("lines"), F.sum("ordered").alias("ordered"), F.sum("prepared").alias("prepared"),
+        F.count(F.when(complete, 1)).alias("preparations"))
+    return per_item.join(known, ["p1cact", "p1cart"], "left_anti")
 
 
 ORPHAN_LINE_ITEMS_SQL = """

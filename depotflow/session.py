@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,9 +33,12 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    # broadcast only sides whose size was measured at run time, never from file-size estimates
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # small catalogs are broadcast as planned, so that no shuffle is keyed by a few service codes
+    "spark.sql.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # running totals of streams live on disk, not in executor memory
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
 }
 
@@ -62,11 +66,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in conf.items():
-        if not key.startswith("spark.ui") and not key.startswith("spark.driver"):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+        if spark.conf.isModifiable(key):  # the others were fixed when the session began
+            spark.conf.set(key, value)
     return spark
 
 
@@ -86,6 +87,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def state_folder(spark: SparkSession, job: str, data: str) -> str:
+    """The folder below the shared root that ``job`` keeps between runs over the data set at ``data``."""
+    return f"{shared_root(spark)}/depotflow/{job}/{hashlib.md5(data.rstrip('/').encode()).hexdigest()}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/depotflow/{job}/{uuid.uuid4().hex}"

@@ -12,21 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.sources.schemas import schema_of
+from depotflow.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, files: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` landing in ``folder``.
+    """Stream the Parquet files of ``table`` as they land.
 
-    ``files`` is a file-name glob (default ``<table>.parquet`` and its parts),
-    for folders that hold several tables side by side.
+    By default the table is ``<table>.parquet`` in ``folder``, a file or a
+    folder of part files; ``files`` is a file-name glob for landing folders that
+    hold the parts of several tables side by side.
     """
     reader = spark.readStream.schema(schema_of(table))
     if files:
         reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder if files else table_path(folder, table))
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -19,10 +19,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    extra = {"spark.checkpoint.dir": tempfile.mkdtemp(prefix="depotflow-ckpt-")}
     session = build_session("local[4]", 4, "depotflow-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="depotflow-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

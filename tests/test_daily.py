@@ -22,9 +22,9 @@ def test_idle_day_is_zero_filled(spark):
              vgnsup="S1", vgscre=20, vgacre=25, vgmcre=8, vgjcre=1),
         dict(vgcdpo="001", vgngei=2, vgctvg="100", vgsmvg="+", vgqmvg=3, vgctst="STD", vgcqal="T49",
              vgnsup="S2", vgscre=20, vgacre=25, vgmcre=8, vgjcre=3)])
-    empty = {t: _rows(spark, t, []) for t in ("prep_lines", "stock_rows", "supports", "locations")}
+    empty = {t: _rows(spark, t, []) for t in ("prep_lines", "stock_rows", "supports", "locations", "articles")}
     rows = {str(r.day): r for r in daily.daily_activity_report(mv, empty["prep_lines"], empty["stock_rows"],
-                                                               empty["supports"], empty["locations"]).collect()}
+                                                               empty["supports"], empty["locations"], empty["articles"]).collect()}
     assert sorted(rows) == ["2025-08-01", "2025-08-02", "2025-08-03"]
     idle = rows["2025-08-02"]
     assert all(getattr(idle, m) == 0 for m in daily.REPORT_MEASURES) and idle.samples_outbound == ""
@@ -34,18 +34,18 @@ def test_idle_day_is_zero_filled(spark):
 
 def test_report_covers_every_day(spark, sf_dir):
     s = Sources(spark, sf_dir)
-    rep = daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations)
+    rep = daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations, s.articles)
     b = rep.agg(F.min("day"), F.max("day"), F.count(F.lit(1))).collect()[0]
     assert (b[1] - b[0]).days + 1 == b[2]
     assert rep.select("day").distinct().count() == b[2]
 
 
 def test_putaway_buckets(spark):
-    # made-up put-away of one support located in receiving aisle 'RECVA'
+    # made-up put-away of one support located in receiving zone 'RECV' 'A'
     mv = _rows(spark, "stock_moves", [dict(vgcdpo="001", vgngei=1, vgctvg="010", vgsmvg="+", vgqmvg=4,
                                            vgctst="GOH", vgnsup="S1", vgscre=20, vgacre=25, vgmcre=8, vgjcre=1)])
     sup = _rows(spark, "supports", [dict(sucdpo="001", sunsup="S1", sunemp=7)])
-    loc = _rows(spark, "locations", [dict(emcdpo="001", emnemp=7, emc1em="RECVA")])
+    loc = _rows(spark, "locations", [dict(emcdpo="001", emnemp=7, emc1em="RECV", emc3em="A")])
     r = daily.daily_putaway(mv, sup, loc).collect()
     assert [(x.zone_bucket, x.units, x.supports) for x in r] == [("A", 4, 1)]
 
@@ -55,7 +55,23 @@ def test_daily_counters_match_check_sql(spark, sf_dir):
     s = Sources(spark, sf_dir)
     con = duck(sf_dir)
     assert_same(daily.daily_putaway(s.stock_moves, s.supports, s.locations), con, daily.DAILY_PUTAWAY_SQL)
-    assert_same(daily.daily_pick_pack(s.stock_moves), con, daily.DAILY_PICK_PACK_SQL)
+    assert_same(daily.daily_pick_pack(s.stock_moves, s.articles), con, daily.DAILY_PICK_PACK_SQL)
     assert_same(daily.daily_shipped_parcels(s.stock_moves, s.stock_rows, s.prep_lines), con,
                 daily.DAILY_SHIPPED_PARCELS_SQL)
     assert_same(daily.daily_mezzanine(s.stock_moves, s.supports, s.locations), con, daily.DAILY_MEZZANINE_SQL)
+
+
+def test_day_report_matches_sql(spark, sf_dir):
+    from tests.compare import assert_same, duck
+    s = Sources(spark, sf_dir)
+    report = daily.day_report("2025-08-25", s.stock_moves, s.articles, s.prep_lines, s.prep_parcels, s.shipments)
+    assert_same(report, duck(sf_dir), daily.DAY_REPORT_SQL)
+
+
+def test_mezzanine_needs_a_mezzanine_aisle(spark):
+    # made-up moves of a support in mezzanine aisle 'MC01' and one in quality control
+    day = dict(vgcdpo="001", vgctvg="500", vgsmvg="+", vgqmvg=1, vgscre=20, vgacre=25, vgmcre=8, vgjcre=1)
+    mv = _rows(spark, "stock_moves", [dict(vgngei=1, vgnsup="S1", **day), dict(vgngei=2, vgnsup="S2", **day)])
+    sup = _rows(spark, "supports", [dict(sucdpo="001", sunsup="S1", sunemp=1), dict(sucdpo="001", sunsup="S2", sunemp=2)])
+    loc = _rows(spark, "locations", [dict(emcdpo="001", emnemp=1, emc1em="MC01"), dict(emcdpo="001", emnemp=2, emc1em="QC")])
+    assert [r.mezzanine_supports for r in daily.daily_mezzanine(mv, sup, loc).collect()] == [1]

@@ -77,7 +77,7 @@ def test_status_fulfilment(spark, case):
     assert packed_by_order.flow_description == "Vanilla"
     cancelled = rows[12]
     assert cancelled.tk05_cancel_flag == "CANCEL" and cancelled.flag_is_cancelled == "1"
-    assert cancelled.quantity_packed == 0 and cancelled.flow_description is None
+    assert cancelled.quantity_packed is None and cancelled.flow_description is None  # nothing packed is known
 
 
 def test_outbound_key_unique_at_sf(spark, sf_dir):
