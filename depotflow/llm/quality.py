@@ -74,12 +74,15 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
             add(np.concatenate(waiting))
         table = table.reshape(BUCKETS, DIMS)
         used = np.flatnonzero(table.any(axis=1))
-        yield pd.DataFrame({"bucket": used, "vector": list(table[used])})
+        if len(used):
+            yield pd.DataFrame({"bucket": used, "vector": list(table[used])})
 
     sums = [F.sum(F.col("vector")[k]).alias(f"v{k}") for k in range(DIMS)]
     rows = (docs.select("text").mapInPandas(gather, "bucket int, vector array<double>")
             .groupBy("bucket").agg(*sums).toPandas())
     vectors = np.zeros((BUCKETS, DIMS), np.float32)
+    if not len(rows):
+        return vectors
     found = rows.drop(columns="bucket").to_numpy(np.float64)
     vectors[rows["bucket"].to_numpy()] = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
     return vectors
@@ -170,6 +173,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         known = WordIds()
         for frame in frames:
             found = [pooled(known.of(text), vectors.value).astype(np.float32) for text in frame["text"]]
+            if not found:
+                continue
             yield pd.DataFrame({"doc_id": frame["doc_id"], "text_hash": frame["text_hash"], "x": found})
 
     doc_type = rows.schema["doc_id"].dataType.simpleString()

@@ -123,8 +123,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
                 yield pd.DataFrame({"record": [r for page in part.to_dict("records")
                                                for r in page_records(page, date, new_id, segment_bytes)]})
 
-    # The text writer ends each row with the separator, here the last byte of the record.
-    (rows.join(revisits, ["page_id", "digest"], "left").mapInPandas(write, "record binary")
+    # The text writer ends each row with the separator, here the last byte of the record.  Ids pass
+    # through Python as text, since pandas turns columns with nulls into inexact numbers.
+    (rows.join(revisits, ["page_id", "digest"], "left")
+     .withColumns({name: F.col(name).cast("string") for name in ("page_id", "refers_to")}).mapInPandas(write, "record binary")
      .select(F.expr("substring(record, 1, length(record) - 1)").cast("string").alias("value"))
      .write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", file_records).text(folder))
 
