@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,24 +26,29 @@ def segments(length: int, n: int) -> list[tuple[int, int]]:
     return [(length * k // n, length * (k + 1) // n) for k in range(n)]
 
 
-def segment_keys(line: str, edits: int = MAX_EDITS) -> list[int]:
-    """Hashes of which two lines within ``edits`` share at least one.
+@lru_cache(maxsize=8192)
+def key_places(size: int, edits: int) -> tuple[tuple[int, int, int], ...]:
+    """Start, end and hash seed of the substrings by which a line of ``size`` characters is found.
 
     A line is cut into ``edits + 1`` segments, one of which survives that many
-    edits.  Besides its own segments, the line gives the substrings where those
-    of a line of the same length or up to ``edits`` shorter could lie: segment k
+    edits.  Besides its own segments, a line has the substrings where those of a
+    line of the same length or up to ``edits`` shorter could lie: segment k
     moves by at most k places if the edits before it, and by the difference in
     length and those still left if the edits behind it, are accounted for.
     """
-    keys, size = [], len(line)
+    places = []
     for shorter in range(edits + 1):
         for k, (start, end) in enumerate(segments(size - shorter, edits + 1)):
             low = max(-k, shorter - (edits - k), -start)
             high = min(k, shorter + (edits - k), size - end)
-            seed = (size - shorter) * (edits + 1) + k
-            keys += [xxhash.xxh64_intdigest(line[start + m:end + m].encode("utf-8", "surrogatepass"), seed)
-                     for m in range(low, high + 1)]
-    return keys
+            places += [(start + m, end + m, (size - shorter) * (edits + 1) + k) for m in range(low, high + 1)]
+    return tuple(places)
+
+
+def segment_keys(line: str, edits: int = MAX_EDITS) -> bytes:
+    """Hashes of eight bytes each, of which two lines within ``edits`` share at least one."""
+    digest = xxhash.xxh64_digest
+    return b"".join([digest(line[start:end], seed) for start, end, seed in key_places(len(line), edits)])
 
 
 def pair_signature(line: str) -> int:
@@ -103,7 +109,8 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
             frame = frame[new]
             seen = (seen if len(seen) < 1_000_000 else set()) | set(frame["h"])
             keys = [segment_keys(line, edits) for line in frame["line"]]
-            yield frame, np.repeat(np.arange(len(frame)), [*map(len, keys)]), np.array([k for x in keys for k in x], np.uint64)
+            owner = np.repeat(np.arange(len(frame)), np.array([*map(len, keys)], np.int64) // 8)
+            yield frame, owner, np.frombuffer(b"".join(keys), "<u8")
 
     def only_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, owner, keys in keyed(frames):

@@ -159,7 +159,7 @@ def test_line_edits_equal_brute_force():
         want = [_distance(a, b) <= edits for a, b in zip(left, right)]
         assert lines.within_edits(left, right, edits).tolist() == want
         for a, b in ((a, b) for a, b, near in zip(left, right, want) if near):
-            assert set(lines.segment_keys(a, edits)) & set(lines.segment_keys(b, edits))
+            assert {*np.frombuffer(lines.segment_keys(a, edits), "<u8")} & {*np.frombuffer(lines.segment_keys(b, edits), "<u8")}
             assert (lines.pair_signature(a) ^ lines.pair_signature(b)).bit_count() <= 4 * edits
 
 
