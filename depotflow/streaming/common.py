@@ -28,7 +28,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files: str | None
         reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder if files else table_path(folder, table))
+    # streams take a plain path for a folder; a pattern may name a single file as well
+    return reader.parquet(folder if files else table_path(folder, table).replace(".parquet", ".parque[t]"))
 
 
 def batch_folder(root: str, batch_id: int) -> str:

@@ -32,3 +32,7 @@ def test_second_load_keeps_the_fact(spark, small_dir, scratch):
     state = os.path.join(scratch, "state")
     first = _rows(jobs.item_master_load(spark, small_dir, state))
     assert first and _rows(jobs.item_master_load(spark, small_dir, state)) == first
+
+
+def test_streams_read_tables_in_one_file(spark, small_dir):
+    assert _rows(jobs.stream_stock_net(spark, small_dir)) == _rows(jobs.net_movements(spark, small_dir))
