@@ -66,7 +66,7 @@ def _emails(text: str) -> Iterator[Span]:
 def plain_spans(text: str) -> list[Span]:
     """Identifiers written plainly, leftmost and without overlap for each kind: (kind, start, end)."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if 12 <= len(m[0]) <= 37:
             digits = m[0].replace(" ", "").replace("-", "")
