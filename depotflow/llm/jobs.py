@@ -101,7 +101,10 @@ def personal_data(spark: SparkSession, data: str) -> DataFrame:
         ranked = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s["end"], s["kind"].alias("kind"))))
         return F.array_join(F.transform(ranked, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = pii.find_personal_data(table(spark, data, "documents"))
-    counts = [F.size(F.filter("plain", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    counts = map(count, pii.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(F.col("plain")), 256).alias("base_sha256"),
                         listed(F.concat("plain", "disguised")).alias("spans"), F.size("disguised").cast("long").alias("n_disguised"))
