@@ -270,7 +270,8 @@ def infer_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
             if len(known) > 20_000:
                 yield packed(known)
                 known = {}
-        yield packed(known)
+        if known:
+            yield packed(known)
 
     def packed(known: dict[str, Node]) -> pd.DataFrame:
         part = TaskContext.get().partitionId() % spread

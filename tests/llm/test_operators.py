@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from depotflow.llm import decontaminate, embeddings, extraction, lines, ordering, packing, pii, quality, simhash, warc
+from depotflow.llm import decontaminate, embeddings, extraction, jobs, lines, ordering, packing, pii, quality, simhash, warc
 from depotflow.llm.tokens import encoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -217,6 +217,20 @@ def test_personal_data_maps_back_to_the_source(docs, nothing):
     assert pii.find_personal_data(docs).count() == docs.count() and pii.find_personal_data(nothing).count() == 0
 
 
+def test_personal_data_counts_and_digest(spark, scratch):
+    text = "a@b.example 10.0.0.1 and 10.0.0.2, +1 (578) 555-6437; jo (at) host [dot] com; 1.2.3." + "0" * 5000  # made-up addresses
+    rows = [(1, text), (2, None), (3, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/pii/documents.parquet")
+    got = {r.doc_id: r for r in jobs.personal_data(spark, f"{scratch}/pii").collect()}
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    base = [("email", "a@b.example"), ("ip", "10.0.0.1"), ("ip", "10.0.0.2"), ("phone", "+1 (578) 555-6437"), ("ip", "1.2.3." + "0" * 5000)]
+    listed = [f"{kind}:{text.index(found)}:{text.index(found) + len(found)}" for kind, found in base]
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone, got[1].n_disguised) == (1, 3, 0, 1, 1)
+    assert got[1].base_sha256 == digest(",".join(listed))
+    assert {*got[1].spans.split(",")} > {*listed} and len(got[1].spans.split(",")) == 6
+    assert all((got[i].n_email, got[i].base_sha256, got[i].spans) == (0, digest(""), "") for i in (2, 3))
+
+
 def test_wrapper_has_slots_options_and_repeats(spark):
     def page(i, items, advert):
         menu = "".join(f"<li><a href=/{k}>Menu {k}</a>" for k in range(items))
@@ -224,7 +238,7 @@ def test_wrapper_has_slots_options_and_repeats(spark):
                 f"<p>Fish &amp; chips {i}<br>number  {i}.<p>More {i}</div><div class='comment list'><p>Nice {i}</p></div></body>")
     pages = spark.createDataFrame([(i, "http://h.example/a", page(i, 2 + i % 3, i % 2)) for i in range(12)] + [(50, None, None), (51, "http://e", "")],
                                   "page_id long, url string, html string")
-    text = {r.page_id: r.text for r in extraction.extract_articles(pages).collect()}
+    text = {r.page_id: r.text for r in extraction.extract_articles(pages.repartition(40)).collect()}  # more partitions than pages
     assert text[3] == "Title 3\n\nFish & chips 3 number 3.\n\nMore 3" and text[50] == text[51] == "" and len(text) == 14
     rules = extraction.infer_wrappers(pages.filter("page_id < 12").select(F.lit("h").alias("host"), "html")).first()
     assert re.search(r"\(<li><a>#</a></li>\)\+", rules.expression) and re.search(r"\(<div\.ad>text</div>\)\?", rules.expression)
