@@ -30,7 +30,7 @@ CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related reply "
+    "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply "
     "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAX_PERIOD = 3  # elements of a repeated group
 SURE_PAGES = 8  # a text is part of the template if so many pages share it while others differ as often
@@ -65,9 +65,11 @@ def element_key(tag: str, rest: str) -> str:
     return ".".join([tag.lower(), *names])
 
 
-def is_aside(key: str) -> bool:
+def is_aside(key: str, path: str = "") -> bool:
+    """Whether an element below ``path`` surrounds the article; a header inside an ``article`` holds its title."""
     tag, *names = key.split(".")
-    return tag in ASIDE_TAGS or any(n in ASIDE_NAMES for n in names)
+    header = "header" in (tag, *names) and "/article" not in f"{path}/{key}"
+    return header or tag in ASIDE_TAGS or any(n in ASIDE_NAMES for n in names)
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
@@ -190,7 +192,7 @@ def decisions(wrapper: Node) -> dict:
 
     def visit(node: Node, path: str, repeated: bool) -> None:
         nonlocal best, varied
-        if is_aside(node.key):
+        if is_aside(node.key, path):
             return
         tag, *names = node.key.split(".")
         if node.key[0] != "(" and node.key != "#text":
@@ -203,7 +205,7 @@ def decisions(wrapper: Node) -> dict:
             if len(node.values) == 1 and node.pages >= SURE_PAGES and not repeated:
                 fixed.append([path, *node.values])
             return
-        own = [k for g in node.kids for k in (g.kids if g.key[0] == "(" else [g]) if not is_aside(k.key)]
+        own = [k for g in node.kids for k in (g.kids if g.key[0] == "(" else [g]) if not is_aside(k.key, path)]
         weight = sum((k.chars - 2 * k.linked) * (1.0 if k.key.split(".")[0] in ("#text", "p", "blockquote", "pre", "ul", "ol", *INLINE) else 0.4)
                      for k in own)
         if tag not in INLINE and tag != "p":
@@ -241,7 +243,7 @@ def main_text(page: str, rules: dict) -> str:
         if kind == "open":
             paths.append(f"{paths[-1]}/{value}")
             inside.append(inside[-1] or paths[-1] in within)
-            outside.append(outside[-1] or is_aside(value))
+            outside.append(outside[-1] or is_aside(value, paths[-2]))
         else:
             for state in (paths, inside, outside):
                 state.pop()

@@ -231,6 +231,13 @@ def test_personal_data_counts_and_digest(spark, scratch):
     assert all((got[i].n_email, got[i].base_sha256, got[i].spans) == (0, digest(""), "") for i in (2, 3))
 
 
+def test_page_headers_go_and_article_titles_stay():
+    def text(page):
+        return extraction.main_text(page, extraction.decisions(extraction.page_wrapper(page)))
+    assert text("<body><header>Site</header><p>One two three</p><div class=site-header>Site</div><p>Four</p></body>") == "One two three\n\nFour"
+    assert text("<header>Site</header><article><header><h1>Title</h1></header><p>One</p></article>") == "Title\n\nOne"
+
+
 def test_wrapper_has_slots_options_and_repeats(spark):
     def page(i, items, advert):
         menu = "".join(f"<li><a href=/{k}>Menu {k}</a>" for k in range(items))
