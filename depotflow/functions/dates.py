@@ -31,8 +31,8 @@ def date_from_ymd(year, month, day) -> Column:
     """
     y, m, d = _col(year), _col(month), _col(day)
     in_range = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when(in_range, F.try_to_date(text, "yyyy-MM-dd"))
+    midnight = F.try_make_timestamp_ntz(*[part.cast("int") for part in (y, m, d)], F.lit(0), F.lit(0), F.lit(0))
+    return F.when(in_range, midnight.cast("date"))
 
 
 def date_from_parts(century, year2, month, day) -> Column:
