@@ -175,10 +175,12 @@ OUTBOUND_KEY = ["pk_fact_outbound"]
 
 def outbound_batch(src: Sources) -> DataFrame:
     """Outbound status of every order and preparation, with its requested service."""
-    from depotflow.plans.outbound import outbound_status, preparation_services
+    from depotflow.plans.outbound import family_quantity, outbound_status, preparation_services
+    from depotflow.plans.preparations import HEADER_KEY, PREP_KEY
+    stored = family_quantity(src.prep_lines, src.item_variants).withColumnsRenamed(dict(zip(PREP_KEY, HEADER_KEY)))
     services = preparation_services(src.prep_lines, src.prep_splits, src.service_requests, src.service_catalog)
     return outbound_status(src.preparations, src.prep_lines, src.shipments, src.articles, src.stock_rows,
-                           src.supports, src.locations, services)
+                           src.supports, src.locations, services, extras=[stored])
 
 
 def outbound_increment(src: Sources, since) -> DataFrame:

@@ -111,5 +111,18 @@ def test_extra_shipment_columns_and_stages(spark, case):
                                      "pecdpo string, pecact string, penann int, penpre long, comments string")
     rows = {r.p1npre: r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"],
                                                           e["locations"], extras=[comments]).collect()}
-    assert rows[11].flag_hazmat == "1" and rows[11].comments == "fragile | top"
-    assert rows[12].flag_hazmat is None and rows[12].comments is None
+    assert rows[11].flag_hazmat == "1" and rows[11].commenti == "fragile | top"
+    assert rows[12].flag_hazmat is None and rows[12].commenti is None
+
+
+def test_status_has_every_report_column(spark, case):
+    headers, ships, lines, arts, e = case
+    dms = spark.createDataFrame([("001", "100", 25, 11, 3), ("001", "100", 25, 12, 2)],
+                                "pecdpo string, pecact string, penann int, penpre long, family_quantity long")
+    status = outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"], e["locations"],
+                                      extras=[dms])
+    kinds = {name: "string" if isinstance(kind, int) else kind for name, kind in outbound.OUTBOUND_COLUMNS.items()}
+    assert len(kinds) == 99 and dict(status.dtypes[:99]) == kinds
+    rows = {r.p1npre: r for r in status.collect()}
+    assert rows[11].quantity_dms == 3 and rows[12].quantity_dms == 0   # the second preparation is cancelled
+    assert rows[11].building == "B" and rows[11].truck_departure is None
