@@ -24,6 +24,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong "
                    "strike sub sup time tt u var wbr".split())
+OWN_BLOCKS = INLINE | {"#text", "p", "blockquote", "pre", "ul", "ol"}  # text in these counts in full for the element around them
 CLOSED_BY_BLOCK = frozenset(["p"])  # a paragraph ends where the next block begins
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 # Elements and names that mark what surrounds an article.
@@ -181,58 +182,108 @@ def page_wrapper(page: str) -> Node:
     return root
 
 
+def is_main(key: str) -> bool:
+    return "main" in key.split(".")
+
+
 def decisions(wrapper: Node) -> dict:
-    """Which elements hold the article (``within``, as paths) and which texts in them belong to the template (``fixed``).
+    """What tells where the article of a page lies (``weights``) and which texts belong to the template (``fixed``).
 
-    An ``article`` holds it, else ``main``; on hosts that use neither it is the
-    element with most unlinked text in its own blocks, over all pages.
+    ``weights`` has, for each path outside ``article`` and ``main``, the unlinked
+    text that a page with this path holds there; ``heaviest`` finds the article by it.
     """
-    marked: dict[str, list[str]] = {"article": [], "main": []}
-    best, varied, fixed = (0.0, ""), 0, []
+    texts: list[tuple[str, Node, bool]] = []
 
     def visit(node: Node, path: str, repeated: bool) -> None:
-        nonlocal best, varied
+        if node.key == "#text":
+            texts.append((path, node, repeated))
+            return
         if is_aside(node.key, path):
             return
-        tag, *names = node.key.split(".")
-        if node.key[0] != "(" and node.key != "#text":
+        if node.key[0] != "(":
             path = f"{path}/{node.key}"
-        for name in ("article", "main"):
-            if tag == name or name == "main" and "main" in names:
-                marked[name].append(path)
-        if node.key == "#text":
-            varied = max(varied, len(node.values))
-            if len(node.values) == 1 and node.pages >= SURE_PAGES and not repeated:
-                fixed.append([path, *node.values])
-            return
-        own = [k for g in node.kids for k in (g.kids if g.key[0] == "(" else [g]) if not is_aside(k.key, path)]
-        weight = sum((k.chars - 2 * k.linked) * (1.0 if k.key.split(".")[0] in ("#text", "p", "blockquote", "pre", "ul", "ol", *INLINE) else 0.4)
-                     for k in own)
-        if tag not in INLINE and tag != "p":
-            best = max(best, (weight, path))
         for kid in node.kids:
             visit(kid, path, repeated or node.repeated or kid.repeated)
 
     visit(wrapper, "", False)
-    within = marked["article"] or marked["main"] or [best[1]]
-    return {"within": sorted(set(within)), "fixed": sorted(fixed) if varied >= SURE_PAGES else []}
+    varied = max((len(node.values) for _, node, _ in texts), default=0)
+    fixed, sums, pages = [], {}, {}
+    for path, node, repeated in texts:
+        if varied >= SURE_PAGES and len(node.values) == 1 and node.pages >= SURE_PAGES and not repeated:
+            fixed.append([path, *node.values])
+        elif not any(is_main(key) or key.split(".")[0] == "article" for key in path.split("/")):
+            sums[path] = sums.get(path, 0) + node.chars - 2 * node.linked
+            pages[path] = max(pages.get(path, 0), node.pages)
+    return {"weights": {path: round(n / pages[path], 1) for path, n in sorted(sums.items())}, "fixed": sorted(fixed)}
+
+
+def heaviest(weights: dict[str, float]) -> str:
+    """The element with most text in its own blocks, given the text directly in each path."""
+    total: dict[str, float] = {}
+    for path, weight in weights.items():
+        kid = "#text"
+        while path:
+            above, _, key = path.rpartition("/")
+            tag = key.split(".")[0]
+            if tag not in INLINE and tag != "p":
+                total[path] = total.get(path, 0) + weight * (1.0 if kid in OWN_BLOCKS else 0.4)
+            path, kid = above, tag
+    return max(total, key=lambda p: (total[p], -len(p), p), default="")
+
+
+def article_elements(keys: list[str], parents: list[int], paths: list[str], chars: list[int], weights: dict[str, float]) -> set[int]:
+    """The elements of a page that hold its article, given the text directly in each element (none in asides).
+
+    These are its own ``article`` elements, else ``main``, else the heaviest
+    path that the host's pages share with it.
+    """
+    held = [*chars]
+    for i in range(len(keys) - 1, 0, -1):
+        held[parents[i]] += held[i]
+    if found := {i for i, key in enumerate(keys) if held[i] and key.split(".")[0] == "article"}:
+        return found
+    if found := {i for i, key in enumerate(keys) if held[i] and is_main(key)}:
+        return found
+    own: dict[str, float] = {}
+    for path, n in zip(paths, chars):
+        if n:
+            own[path] = own.get(path, 0) + n
+    best = heaviest({path: weights[path] for path in own if weights.get(path, 0) > 0} or own)
+    return {i for i, path in enumerate(paths) if path == best}
 
 
 def main_text(page: str, rules: dict) -> str:
     """The article's blocks, two line breaks between them, white space in each made single."""
-    within, fixed = set(rules["within"]), {tuple(f) for f in rules["fixed"]}
-    paths, inside, outside = ["/page"], [0 + ("/page" in within)], [0]
-    blocks, block = [], []
+    fixed = {tuple(f) for f in rules["fixed"]}
+    seen = list(events(page))
+    keys, parents, paths, chars, outside, now = ["page"], [0], ["/page"], [0], [False], 0
+    for kind, value in seen:
+        if kind == "open":
+            keys.append(value)
+            parents.append(now)
+            paths.append(f"{paths[now]}/{value}")
+            chars.append(0)
+            outside.append(outside[now] or is_aside(value, paths[now]))
+            now = len(keys) - 1
+        elif kind == "close":
+            now = parents[now]
+        elif not outside[now]:
+            chars[now] += len(value.strip())
+    chosen = article_elements(keys, parents, paths, chars, rules["weights"])
+    inside = [0 in chosen]
+    for i in range(1, len(keys)):
+        inside.append(i in chosen or inside[parents[i]])
+    blocks, block, now, last = [], [], 0, 0
 
     def end_block() -> None:
         if text := " ".join("".join(block).split()):
             blocks.append(text)
         block.clear()
 
-    for kind, value in events(page):
+    for kind, value in seen:
         if kind == "text":
-            if inside[-1] and not outside[-1]:
-                known = fixed and (paths[-1], xxhash.xxh64_intdigest(" ".join(value.split()))) in fixed
+            if inside[now] and not outside[now]:
+                known = fixed and (paths[now], xxhash.xxh64_intdigest(" ".join(value.split()))) in fixed
                 block.append("" if known else html.unescape(value))
             continue
         tag = value.split(".")[0]
@@ -241,12 +292,9 @@ def main_text(page: str, rules: dict) -> str:
         elif tag not in INLINE:
             end_block()
         if kind == "open":
-            paths.append(f"{paths[-1]}/{value}")
-            inside.append(inside[-1] or paths[-1] in within)
-            outside.append(outside[-1] or is_aside(value, paths[-2]))
+            now = last = last + 1
         else:
-            for state in (paths, inside, outside):
-                state.pop()
+            now = parents[now]
     end_block()
     return "\n\n".join(blocks)
 
@@ -309,9 +357,10 @@ def infer_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
-    A wrapper inferred from all pages of the page's host tells where the article
-    lies and which texts are part of the template.  Null and empty pages, and
-    pages without an article, have an empty text.  Pages without a URL share one
+    The article is the page's own ``article``, else its ``main``; for other pages
+    a wrapper inferred from all pages of the host tells where it lies, and which
+    texts are part of the template.  Null and empty pages, and pages without an
+    article, have an empty text.  Pages without a URL share one
     wrapper; repeated rows are kept; null ids are carried; other columns are ignored.
     """
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url_col)), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))

@@ -1,5 +1,6 @@
 """The corpus operators against brute force, exact round trips and hand-made rows (all texts are made up)."""
 
+import functools
 import hashlib
 import os
 import random
@@ -238,6 +239,20 @@ def test_page_headers_go_and_article_titles_stay():
     assert text("<header>Site</header><article><header><h1>Title</h1></header><p>One</p></article>") == "Title\n\nOne"
 
 
+def host_texts(pages):
+    """The texts of pages that share a host."""
+    rules = extraction.decisions(functools.reduce(extraction.merge, map(extraction.page_wrapper, pages)))
+    return [extraction.main_text(page, rules) for page in pages]
+
+
+def test_each_page_keeps_its_own_layout():
+    layouts = ["<article><p>{}</article>", "<main><p>{}</main>", "<div class=text><p>{}</div>", "<div class=story><div class=body><p>{}</div></div>"]
+    for used in (layouts, layouts[1:], layouts[2:]):
+        texts = [prose(20 + i, i) for i in range(30)]
+        pages = [f"<body><div class=top>Site</div>{used[i % 7 % len(used)].format(t)}<div class=end>Made up</div></body>" for i, t in enumerate(texts)]
+        assert host_texts(pages) == texts
+
+
 def test_wrapper_has_slots_options_and_repeats(spark):
     def page(i, items, advert):
         menu = "".join(f"<li><a href=/{k}>Menu {k}</a>" for k in range(items))
