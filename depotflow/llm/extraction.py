@@ -29,10 +29,15 @@ CLOSED_BY_BLOCK = frozenset(["p"])  # a paragraph ends where the next block begi
 CLOSED_BY_SAME = frozenset("li dt dd tr td th option".split())
 # Elements and names that mark what surrounds an article.
 ASIDE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related reply "
-    "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+ASIDE_WORDS = ("ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|complementary|consent|contentinfo|cookie|cookies|"
+               "disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|notices|popup|promo|promotion|related|reply|search|share|"
+               "sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget")
+# Whole names: "main-nav" and "share-buttons" mark an aside, "no-sidebar" and "share-price" do not.
+_NAME = ("(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile)-)*(?:{0})"
+         "(?:-(?:{0}|area|articles|bar|block|box|buttons|container|content|form|inner|item|items|left|links|list|posts|right|section|top|wrapper))*")
+ASIDE_NAME = re.compile(_NAME.format(ASIDE_WORDS))
+HEADER_NAME = re.compile(_NAME.format("header"))
+MAIN_NAMES = frozenset(["main", "main-content", "content-main"])
 MAX_PERIOD = 3  # elements of a repeated group
 SURE_PAGES = 8  # a text is part of the template if so many pages share it while others differ as often
 
@@ -62,15 +67,31 @@ class Node:
 
 
 def element_key(tag: str, rest: str) -> str:
-    names = sorted({n.lower() for m in NAMES.finditer(rest) for n in re.findall(r"[A-Za-z]+", m[1] or m[2] or m[3] or "")}) if "=" in rest else []
-    return ".".join([tag.lower(), *names])
+    """The tag and its whole class names, id and role, without numbers and the modifiers after ``--``."""
+    names = {"-".join(re.findall(r"[a-z]+", name.partition("--")[0])) for m in NAMES.finditer(rest)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()} if "=" in rest else ()
+    return ".".join([tag.lower(), *sorted(filter(None, names))])
 
 
-def is_aside(key: str, path: str = "") -> bool:
-    """Whether an element below ``path`` surrounds the article; a header inside an ``article`` holds its title."""
+@lru_cache(maxsize=65536)
+def is_aside(key: str, scope: str = "") -> bool:
+    """Whether an element surrounds the article; ``scope`` is the ``article`` or ``main`` that it lies in.
+
+    A header in one of these holds the title.  An ``article`` is an aside only
+    inside another, as a comment is.
+    """
     tag, *names = key.split(".")
-    header = "header" in (tag, *names) and "/article" not in f"{path}/{key}"
-    return header or tag in ASIDE_TAGS or any(n in ASIDE_NAMES for n in names)
+    if tag in ("page", "html", "body", "main") or tag == "article" != scope:
+        return False
+    if tag in ASIDE_TAGS or any(map(ASIDE_NAME.fullmatch, names)):
+        return True
+    return not scope and (tag == "header" or any(map(HEADER_NAME.fullmatch, names)))
+
+
+def scope_of(key: str, scope: str) -> str:
+    """The ``article``, else ``main``, that holds what lies in this element."""
+    tag = key.split(".")[0]
+    return tag if tag == "article" or tag == "main" and not scope else scope
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
@@ -183,7 +204,7 @@ def page_wrapper(page: str) -> Node:
 
 
 def is_main(key: str) -> bool:
-    return "main" in key.split(".")
+    return not MAIN_NAMES.isdisjoint(key.split("."))
 
 
 def decisions(wrapper: Node) -> dict:
@@ -194,18 +215,18 @@ def decisions(wrapper: Node) -> dict:
     """
     texts: list[tuple[str, Node, bool]] = []
 
-    def visit(node: Node, path: str, repeated: bool) -> None:
+    def visit(node: Node, path: str, scope: str, repeated: bool) -> None:
         if node.key == "#text":
             texts.append((path, node, repeated))
             return
-        if is_aside(node.key, path):
-            return
         if node.key[0] != "(":
-            path = f"{path}/{node.key}"
+            if is_aside(node.key, scope):
+                return
+            path, scope = f"{path}/{node.key}", scope_of(node.key, scope)
         for kid in node.kids:
-            visit(kid, path, repeated or node.repeated or kid.repeated)
+            visit(kid, path, scope, repeated or node.repeated or kid.repeated)
 
-    visit(wrapper, "", False)
+    visit(wrapper, "", "", False)
     varied = max((len(node.values) for _, node, _ in texts), default=0)
     fixed, sums, pages = [], {}, {}
     for path, node, repeated in texts:
@@ -231,22 +252,51 @@ def heaviest(weights: dict[str, float]) -> str:
     return max(total, key=lambda p: (total[p], -len(p), p), default="")
 
 
-def article_elements(keys: list[str], parents: list[int], paths: list[str], chars: list[int], weights: dict[str, float]) -> set[int]:
-    """The elements of a page that hold its article, given the text directly in each element (none in asides).
+def article_elements(keys: list[str], parents: list[int], paths: list[str], chars: list[int], aside: list[bool], weights: dict[str, float]) -> set[int]:
+    """The elements of a page that hold its article, given the text directly in each element.
 
     These are its own ``article`` elements, else ``main``, else the heaviest
-    path that the host's pages share with it.
+    path that the host's pages share with it.  What encloses them is no longer
+    marked in ``aside``, whatever its name.
     """
-    held = [*chars]
-    for i in range(len(keys) - 1, 0, -1):
-        held[parents[i]] += held[i]
-    if found := {i for i, key in enumerate(keys) if held[i] and key.split(".")[0] == "article"}:
+    tags = [key.split(".")[0] for key in keys]
+
+    def free(i: int) -> None:
+        while i:
+            aside[i] = False
+            i = parents[i]
+
+    def texts() -> tuple[list[int], list[bool]]:
+        """The text in each element without the asides below it, and whether the element lies in an aside."""
+        held, outside = [*chars], [False]
+        for i in range(len(keys) - 1, 0, -1):
+            held[parents[i]] += held[i] * (not aside[i])
+        for i in range(1, len(keys)):
+            outside.append(outside[parents[i]] or aside[i])
+        return held, outside
+
+    for i, tag in enumerate(tags):
+        if tag == "main":
+            free(i)
+    held, outside = texts()
+    if frames := [i for i, tag in enumerate(tags) if tag == "form" and tags[parents[i]] == "body" and held[i] > held[0]]:
+        free(frames[0])  # some sites put the whole page in a form
+        held, outside = texts()
+    articles = [i for i, tag in enumerate(tags) if tag == "article" and held[i]]
+    if found := {i for i in articles if not outside[i]}:
         return found
-    if found := {i for i, key in enumerate(keys) if held[i] and is_main(key)}:
+    if found := {i for i, key in enumerate(keys) if held[i] and not outside[i] and is_main(key)}:
         return found
+    if len(articles) == 1 and held[articles[0]] > held[0]:
+        above = articles[0]
+        while above and tags[above] not in ASIDE_TAGS and tags[above] != "header":
+            above = parents[above]
+        if not above:
+            free(articles[0])
+            return {*articles}
     own: dict[str, float] = {}
-    for path, n in zip(paths, chars):
-        if n:
+    for path, n, out in zip(paths, chars, outside):
+        if n and not out:
             own[path] = own.get(path, 0) + n
     best = heaviest({path: weights[path] for path in own if weights.get(path, 0) > 0} or own)
     return {i for i, path in enumerate(paths) if path == best}
@@ -256,23 +306,25 @@ def main_text(page: str, rules: dict) -> str:
     """The article's blocks, two line breaks between them, white space in each made single."""
     fixed = {tuple(f) for f in rules["fixed"]}
     seen = list(events(page))
-    keys, parents, paths, chars, outside, now = ["page"], [0], ["/page"], [0], [False], 0
+    keys, parents, paths, chars, aside, scopes, now = ["page"], [0], ["/page"], [0], [False], [""], 0
     for kind, value in seen:
         if kind == "open":
             keys.append(value)
             parents.append(now)
             paths.append(f"{paths[now]}/{value}")
             chars.append(0)
-            outside.append(outside[now] or is_aside(value, paths[now]))
+            aside.append(is_aside(value, scopes[now]))
+            scopes.append(scope_of(value, scopes[now]))
             now = len(keys) - 1
         elif kind == "close":
             now = parents[now]
-        elif not outside[now]:
+        else:
             chars[now] += len(value.strip())
-    chosen = article_elements(keys, parents, paths, chars, rules["weights"])
-    inside = [0 in chosen]
+    chosen = article_elements(keys, parents, paths, chars, aside, rules["weights"])
+    inside, outside = [0 in chosen], [False]
     for i in range(1, len(keys)):
         inside.append(i in chosen or inside[parents[i]])
+        outside.append(aside[i] or outside[parents[i]])
     blocks, block, now, last = [], [], 0, 0
 
     def end_block() -> None:

@@ -253,6 +253,17 @@ def test_each_page_keeps_its_own_layout():
         assert host_texts(pages) == texts
 
 
+def test_names_of_asides_count_whole_and_never_around_the_article():
+    for page in ("<body class='page no-sidebar'><article><p>One</p></article>", "<body class=sidebar><p>One</p></body>",
+                 "<div class='layout with-sidebar'><div class=sidebar>Menu</div><main><p>One</p></main></div>",
+                 "<div class='layout sidebar'><nav>Menu</nav><article class=share><p class=share-price>One</p></article></div>",
+                 "<body><form id=page><div class=main-nav>Menu</div><div class=text><p>One</p></div></form></body>",
+                 "<article><p>One</p><div class=share-buttons>Send</div><section id=comments-7><article>Nice</article></section></article>",
+                 "<div class=text><p>One</p></div><div class=comments><article>Nice and long</article><article>Nice</article></div>",
+                 "<main><p>One</p></main><aside><article>Another one</article></aside>"):
+        assert host_texts([page]) == ["One"], page
+
+
 def test_wrapper_has_slots_options_and_repeats(spark):
     def page(i, items, advert):
         menu = "".join(f"<li><a href=/{k}>Menu {k}</a>" for k in range(items))
