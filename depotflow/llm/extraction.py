@@ -39,7 +39,7 @@ ASIDE_NAME = re.compile(_NAME.format(ASIDE_WORDS))
 HEADER_NAME = re.compile(_NAME.format("header"))
 MAIN_NAMES = frozenset(["main", "main-content", "content-main"])
 MAX_PERIOD = 3  # elements of a repeated group
-SURE_PAGES = 8  # a text is part of the template if so many pages share it while others differ as often
+SURE_PAGES = 8  # a text is part of the template if so many pages, and most of the host, share it while others differ as often
 
 
 @dataclass(slots=True)
@@ -207,11 +207,11 @@ def is_main(key: str) -> bool:
     return not MAIN_NAMES.isdisjoint(key.split("."))
 
 
-def decisions(wrapper: Node) -> dict:
-    """What tells where the article of a page lies (``weights``) and which texts belong to the template (``fixed``).
+def decisions(wrapper: Node) -> dict[str, float]:
+    """What tells where the article lies on pages without ``article`` and ``main``.
 
-    ``weights`` has, for each path outside ``article`` and ``main``, the unlinked
-    text that a page with this path holds there; ``heaviest`` finds the article by it.
+    For each path outside these, the unlinked text that a page with this path
+    holds there, without texts of the template; ``heaviest`` finds the article by it.
     """
     texts: list[tuple[str, Node, bool]] = []
 
@@ -228,14 +228,14 @@ def decisions(wrapper: Node) -> dict:
 
     visit(wrapper, "", "", False)
     varied = max((len(node.values) for _, node, _ in texts), default=0)
-    fixed, sums, pages = [], {}, {}
+    sums: dict[str, int] = {}
+    pages: dict[str, int] = {}
     for path, node, repeated in texts:
-        if varied >= SURE_PAGES and len(node.values) == 1 and node.pages >= SURE_PAGES and not repeated:
-            fixed.append([path, *node.values])
-        elif not any(is_main(key) or key.split(".")[0] == "article" for key in path.split("/")):
+        shared = len(node.values) == 1 and node.pages >= max(SURE_PAGES, wrapper.pages / 2) and not repeated
+        if not (shared and varied >= SURE_PAGES) and not any(is_main(key) or key.split(".")[0] == "article" for key in path.split("/")):
             sums[path] = sums.get(path, 0) + node.chars - 2 * node.linked
             pages[path] = max(pages.get(path, 0), node.pages)
-    return {"weights": {path: round(n / pages[path], 1) for path, n in sorted(sums.items())}, "fixed": sorted(fixed)}
+    return {path: round(n / pages[path], 1) for path, n in sorted(sums.items())}
 
 
 def heaviest(weights: dict[str, float]) -> str:
@@ -302,9 +302,8 @@ def article_elements(keys: list[str], parents: list[int], paths: list[str], char
     return {i for i, path in enumerate(paths) if path == best}
 
 
-def main_text(page: str, rules: dict) -> str:
+def main_text(page: str, weights: dict[str, float]) -> str:
     """The article's blocks, two line breaks between them, white space in each made single."""
-    fixed = {tuple(f) for f in rules["fixed"]}
     seen = list(events(page))
     keys, parents, paths, chars, aside, scopes, now = ["page"], [0], ["/page"], [0], [False], [""], 0
     for kind, value in seen:
@@ -320,7 +319,7 @@ def main_text(page: str, rules: dict) -> str:
             now = parents[now]
         else:
             chars[now] += len(value.strip())
-    chosen = article_elements(keys, parents, paths, chars, aside, rules["weights"])
+    chosen = article_elements(keys, parents, paths, chars, aside, weights)
     inside, outside = [0 in chosen], [False]
     for i in range(1, len(keys)):
         inside.append(i in chosen or inside[parents[i]])
@@ -335,8 +334,7 @@ def main_text(page: str, rules: dict) -> str:
     for kind, value in seen:
         if kind == "text":
             if inside[now] and not outside[now]:
-                known = fixed and (paths[now], xxhash.xxh64_intdigest(" ".join(value.split()))) in fixed
-                block.append("" if known else html.unescape(value))
+                block.append(html.unescape(value))
             continue
         tag = value.split(".")[0]
         if tag == "br":
@@ -410,8 +408,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
     The article is the page's own ``article``, else its ``main``; for other pages
-    a wrapper inferred from all pages of the host tells where it lies, and which
-    texts are part of the template.  Null and empty pages, and pages without an
+    a wrapper inferred from all pages of the host tells where it lies.  All its
+    text stays but for asides.  Null and empty pages, and pages without an
     article, have an empty text.  Pages without a URL share one
     wrapper; repeated rows are kept; null ids are carried; other columns are ignored.
     """

@@ -264,6 +264,13 @@ def test_names_of_asides_count_whole_and_never_around_the_article():
         assert host_texts([page]) == ["One"], page
 
 
+def test_texts_that_articles_share_stay():
+    for tag in ("article", "main", "div class=text"):
+        pages = [f"<body><div class=top>Site</div><{tag}><h2>Summary</h2><p>{prose(20, i)}</p></{tag.split()[0]}>" for i in range(20)]
+        copy = f"<body><div class=top>Site</div><{tag}><h2>Summary</h2><blockquote>{prose(30, 99)}</blockquote></{tag.split()[0]}>"
+        assert host_texts([*pages, *[copy] * 9]) == [*(f"Summary\n\n{prose(20, i)}" for i in range(20)), *[f"Summary\n\n{prose(30, 99)}"] * 9]
+
+
 def test_wrapper_has_slots_options_and_repeats(spark):
     def page(i, items, advert):
         menu = "".join(f"<li><a href=/{k}>Menu {k}</a>" for k in range(items))
