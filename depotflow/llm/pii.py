@@ -103,7 +103,7 @@ def normalise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised_spans(text: str, known: list[Span]) -> list[Span]:
-    """Identifiers that show only in the normalised text, as spans of the source; none touches a known one."""
+    """Identifiers that show only in the normalised text, as spans of the source; none equals or lies within a known one of its kind."""
     clean, here, there = normalise(text)
     if clean == text:
         return []
@@ -112,7 +112,7 @@ def disguised_spans(text: str, known: list[Span]) -> list[Span]:
         i, j = bisect_right(here, start) - 1, bisect_right(here, end - 1) - 1
         first = there[i] + (start - here[i] if i % 2 == 0 else 0)  # odd stretches are rewritten ones
         last = there[j] + end - here[j] if j % 2 == 0 else there[j + 1]
-        if not any(s < last and first < e for _, s, e in known):
+        if not any(k == kind and s <= first and last <= e for k, s, e in known):
             found.append((kind, first, last))
     return in_order(found)
 

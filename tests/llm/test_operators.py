@@ -218,6 +218,17 @@ def test_personal_data_maps_back_to_the_source(docs, nothing):
     assert pii.find_personal_data(docs).count() == docs.count() and pii.find_personal_data(nothing).count() == 0
 
 
+def test_disguised_ends_are_added_to_plain_beginnings():
+    for kind, plain, whole in (("email", "jane@mail.example", "jane@mail.example dot com"), ("email", "jo@mail.c", "jo@mail.cоm"),
+                               ("phone", "+1 578 555 64", "+1 578 555 64 three seven")):  # made-up addresses and numbers
+        text = f"write {whole}, now"
+        known = pii.plain_spans(text)
+        assert [(k, text[a:b]) for k, a, b in known] == [(kind, plain)]
+        assert [(k, text[a:b]) for k, a, b in pii.disguised_spans(text, known)] == [(kind, whole)]
+    text = "jane@mail.example and zero\u200bwidth"
+    assert pii.disguised_spans(text, pii.plain_spans(text)) == []
+
+
 def test_personal_data_counts_and_digest(spark, scratch):
     text = "a@b.example 10.0.0.1 and 10.0.0.2, +1 (578) 555-6437; jo (at) host [dot] com; 1.2.3." + "0" * 5000  # made-up addresses
     rows = [(1, text), (2, None), (3, "nothing")]
