@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             for low in range(0, len(frame), 256):
                 part, out = frame.iloc[low:low + 256], []
                 texts = [t or "" for t in part["text"]]
-                for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(texts)):
+                for doc_id, ids in zip(part["doc_id"], encoder(tokenizer).encode(texts, special=True)):
                     ids += END_ID.to_bytes(4, "little")
                     n = len(ids) // 4
                     starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
@@ -115,7 +115,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids of the
     document before it), ``length``, ``ids_crc32`` (of its ids as little-endian
-    unsigned 32-bit integers), ``sequence_id`` and ``offset``.  Null and empty
+    unsigned 32-bit integers), ``sequence_id`` and ``offset``.  Special tokens
+    written in a text get their own id, as the tokenizer gives it.  Null and empty
     texts are one piece that holds only the closing id; null ids and repeated
     rows are packed like any other row; other columns are ignored.
     """

@@ -21,7 +21,7 @@ def _byte_of() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file; special tokens written out in a text are ordinary text.
+    """Encodes texts with a tokenizer file; special tokens written out in a text are ordinary text, unless asked for.
 
     A plain byte-level BPE file whose merges are numbered in order, as most are,
     gives the same ids through ``tiktoken``, four times as fast; any other file
@@ -30,24 +30,28 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.fast = None
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        model, split = spec["model"], spec.get("pre_tokenizer") or {}
+        model, split, added = spec["model"], spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         if model.get("type", "BPE") != "BPE" or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or spec.get("normalizer"):
             return
+        if any(not t["special"] or t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+            return
         vocab, byte_of = model["vocab"], _byte_of()
         merged = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
         if merged == sorted(set(merged)) and len(merged) and max(vocab[c] for c in byte_of) < merged[0]:
-            special = {token["content"] for token in spec.get("added_tokens", [])}
+            special = {token["content"]: token["id"] for token in added}
             ranks = {bytes(byte_of[c] for c in word): i for word, i in vocab.items() if word not in special}
-            self.fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.fast = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str], special: bool = False) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; with ``special``, written special tokens get their own id."""
+        if self.fast and special:
+            return [np.array(self.fast.encode(text, allowed_special="all"), "<u4").tobytes() for text in texts]
         if self.fast:
             return [np.array(self.fast.encode_ordinary(text), "<u4").tobytes() for text in texts]
+        self.tokenizer.encode_special_tokens = not special
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 

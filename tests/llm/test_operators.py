@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from depotflow.llm import decontaminate, embeddings, extraction, jobs, lines, ordering, packing, pii, quality, simhash, warc
-from depotflow.llm.tokens import encoder
+from depotflow.llm.tokens import TextEncoder, encoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = [a + b for a in "ba ce di fo gu ha je ki lo mu".split() for b in "rn st lk mp nd xt".split()]
@@ -98,6 +98,18 @@ def test_tokens_equal_the_library():
         library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_packing_gives_written_special_tokens_their_id(spark):
+    texts = ["<|endoftext|>", "a  <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext|", prose(300, 5)]
+    library = Tokenizer.from_file(TOKENIZER)
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    slow = TextEncoder(TOKENIZER)
+    slow.fast = None
+    for encodes in (encoder(TOKENIZER), slow):
+        assert [np.frombuffer(i, "<u4").tolist() for i in encodes.encode(texts, special=True)] == want
+    rows = packing.pack_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), TOKENIZER).collect()
+    assert {r.doc_id: r.ids_crc32 for r in rows} == {i: zlib.crc32(np.array([*ids, 0], "<u4").tobytes()) for i, ids in enumerate(want)}
+
+
 def test_packing_keeps_every_token_and_fills_sequences(docs, nothing):
     rows = packing.pack_documents(docs, TOKENIZER).toPandas()
     for _, part in rows.sort_values("offset").groupby("sequence_id"):
