@@ -79,22 +79,28 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     One row per input row: ``vec_id``, ``n_links`` (other rows linked directly)
     and ``component_id`` (smallest id reachable by links, itself included).
     Null, empty and zero vectors, and those with null or non-finite numbers,
-    link with nothing, nor do vectors of another length than most.  Repeated
-    rows link with each other; rows with a null id count as partners but name no
+    link with nothing; vectors of different lengths do not link.  Repeated rows
+    link with each other; rows with a null id count as partners but name no
     group; other columns are ignored.
-
-    Equal vectors are compared once.  All others are sorted by their grid cells
-    and cut into stretches; only pairs of stretches that may hold a link meet.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("embedding"))
     usable = F.expr("size(embedding) > 0 and forall(embedding, v -> v is not null and not isnan(v) and abs(v) < double('inf')) "
                     "and exists(embedding, v -> v != 0)")
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    lengths = rows.filter("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    rows = rows.withColumn("usable", F.col("usable") & (F.size("embedding") == lengths["n"]))
-    distinct = (rows.filter("usable").groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    lengths = sorted(r["n"] for r in rows.filter("usable").select(F.size("embedding").alias("n")).distinct().collect())
+    found = rows.filter("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for n in lengths:
+        found = linked_vectors(rows.filter(F.col("usable") & (F.size("embedding") == n)), cosine).union(found)
+    return found
+
+
+def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
+    """``near_duplicates`` of usable vectors of one length.
+
+    Equal vectors are compared once.  All others are sorted by their grid cells
+    and cut into stretches; only pairs of stretches that may hold a link meet.
+    """
+    distinct = (rows.groupBy("embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
                 .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     axes = principal_directions(distinct, BOX_DIMS)
     radius = float(np.sqrt(2 - 2 * cosine)) + 1e-9
@@ -123,7 +129,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                              "low": [at.min(axis=0)], "high": [at.max(axis=0)]})
 
     n_stretches = -(-distinct.count() // INTERVAL)
-    order = [*[F.col("cells")[k] for k in range(CELL_DIMS)], F.col("at")[0], F.col("at")[1]]
+    order = [*[F.get("cells", F.lit(k)) for k in range(CELL_DIMS)], F.get("at", F.lit(0)), F.get("at", F.lit(1))]  # short vectors have fewer
     stretches = (distinct.select("node", "copies", "embedding")
                  .mapInPandas(place, "node long, copies long, embedding array<double>, cells array<long>, at array<double>")
                  .repartitionByRange(n_stretches, *order).sortWithinPartitions(*order)
@@ -165,5 +171,4 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
     known = classes.join(names, "root").select("embedding", "component_id",
                                                (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    linked = rows.filter("usable").join(known, "embedding").select("vec_id", "n_links", "component_id")
-    return linked.union(rows.filter("not usable").select("vec_id", F.lit(0).cast("long"), "vec_id"))
+    return rows.join(known, "embedding").select("vec_id", "n_links", "component_id")

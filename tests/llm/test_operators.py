@@ -218,6 +218,12 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(i, [1.0, i / 100, 0.0][:n]) for i, n in enumerate([3, 3, 3, 2, 2, 1, 1, 1])] + [(8, [-1.0]), (9, [0.0, 1.0]), (10, None)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (1, 3), 4: (1, 3), 5: (2, 5), 6: (2, 5), 7: (2, 5), 8: (0, 8), 9: (0, 9), 10: (0, 10)}
+
+
 def test_personal_data_maps_back_to_the_source(docs, nothing):
     text = "é write x.y@mail.example.org, jo (at) host [dot] com or ｊｏｅ＠ａ．ｄｅ; ip 10.0.0.255 not 10.0.0.256; +1 (578) 555-6437; 4111 1111 1111 1111."
     plain = pii.plain_spans(text)
