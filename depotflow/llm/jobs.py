@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import decontaminate, embeddings, extraction, lines, ordering, packing, pii, quality, simhash, warc
-from depotflow.session import run_folder
+from depotflow.llm import (alignment, clustering, decontaminate, embeddings, extraction, lines, ordering, packing, pii, quality,
+                           secret_scan, simhash, warc)
+from depotflow.session import run_folder, state_folder
 
 MIN_QUALITY = 0.3
 ORDER_KEY = 20240131  # a new key gives a new training order
@@ -24,6 +26,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model() -> str:
+    """The subword-piece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def benchmark_passages(spark: SparkSession, data: str) -> DataFrame:
     """Benchmark passages found in training documents, so that those can be left out of training."""
     return decontaminate.contaminated_passages(table(spark, data, "documents"), table(spark, data, "benchmark"))
@@ -108,3 +115,26 @@ def personal_data(spark: SparkSession, data: str) -> DataFrame:
     counts = map(count, pii.KINDS)
     return found.select("doc_id", *counts, F.sha2(listed(F.col("plain")), 256).alias("base_sha256"),
                         listed(F.concat("plain", "disguised")).alias("spans"), F.size("disguised").cast("long").alias("n_disguised"))
+
+
+def clustered_vectors(spark: SparkSession, data: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centroid, and how tight the clusters are."""
+    found, centroids = clustering.cluster_vectors(table(spark, data, "embeddings"))
+    sums = {r["cluster"]: int(r["inertia"]) for r in found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("inertia")).collect()}
+    names = [hashlib.sha256(",".join(map(str, point)).encode()).hexdigest() for point in centroids.tolist()]
+    clusters = spark.createDataFrame([(k, sums.get(k, 0), sum(sums.values()), name) for k, name in enumerate(names)],
+                                     "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def leaked_secrets(spark: SparkSession, data: str, ledger: str | None = None) -> DataFrame:
+    """Credentials in every document; texts that an earlier run over the same data has scanned are not scanned again."""
+    found = secret_scan.scan_versions(table(spark, data, "documents"), ledger or state_folder(spark, "secret_scan", data), ["doc_id"])
+    spans = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s: s["kind"] == rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in secret_scan.RULES]
+    return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"), "blob")
+
+
+def aligned_tokens(spark: SparkSession, data: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokens(table(spark, data, "documents"), tokenizer_file(), piece_model())

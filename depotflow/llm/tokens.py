@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_of() -> dict[str, int]:
+def byte_values() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the rest from U+0100 on."""
     plain = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
     rest = [b for b in range(256) if b not in plain]
@@ -38,7 +38,7 @@ class TextEncoder:
             return
         if any(not t["special"] or t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             return
-        vocab, byte_of = model["vocab"], _byte_of()
+        vocab, byte_of = model["vocab"], byte_values()
         merged = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
         if merged == sorted(set(merged)) and len(merged) and max(vocab[c] for c in byte_of) < merged[0]:
             special = {token["content"]: token["id"] for token in added}
