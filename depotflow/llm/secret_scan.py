@@ -114,5 +114,7 @@ def scan_versions(versions: DataFrame, ledger: str, path_cols: list[str], text_c
     texts = rows.select("blob", "row", "text").join(unseen, ["blob", "row"]).dropDuplicates(["blob", "row"])
     scan_texts(texts, rules).write.mode("append").parquet(f"{ledger}/scans")
 
-    found = paths.join(findings(read_ledger(spark, ledger), rules), "blob", "left")
+    # Written first, so that Spark can split the paths of a text with many copies over several tasks.
+    findings(read_ledger(spark, ledger), rules).write.parquet(f"{run}/found")
+    found = paths.join(spark.read.parquet(f"{run}/found"), "blob", "left")
     return found.select("path.*", "blob", F.coalesce("found", F.array().cast("array<struct<kind:string,start:long,end:long>>")).alias("found"))
