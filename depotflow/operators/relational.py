@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition matching keys null-safely (NULL equals NULL)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per key under ``order`` (``ROW_NUMBER() = 1``).
 
@@ -35,15 +30,6 @@ def top_ties_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFram
     return joined.filter(F.col(order_col) == F.col("_best")).select(*df.columns)
 
 
-def existence_flag(df: DataFrame, other: DataFrame, on: list[tuple[str, str]], name: str) -> DataFrame:
-    """Add boolean ``name``: whether a row of ``other`` matches on ``(left, right)`` pairs."""
-    keys = other.select(*[F.col(r).alias(f"_k{i}") for i, (_, r) in enumerate(on)]).distinct()
-    keys = keys.withColumn(name, F.lit(True))
-    cond = reduce(lambda a, b: a & b, [df[l] == keys[f"_k{i}"] for i, (l, _) in enumerate(on)])
-    out = df.join(keys, cond, "left")
-    return out.select(*[df[c] for c in df.columns], F.coalesce(keys[name], F.lit(False)).alias(name))
-
-
 def key_groups(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows per key value, with a flag for a NULL key part (NULLs group together)."""
     null_part = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -73,3 +59,24 @@ def width_violations(df: DataFrame, widths: dict[str, int]) -> DataFrame:
                      F.col(f"{name}__x").cast("string").alias("example"))
             for name, width in widths.items()]
     return wide.select(F.explode(F.array(*rows)).alias("v")).select("v.*")
+
+
+def contract_violations(df: DataFrame, widths: dict[str, int], numbers: dict[str, tuple[int, int]]) -> DataFrame:
+    """Per checked column: how many values its declared type cannot hold, and the smallest one as text.
+
+    ``widths`` gives the most characters of a text, ``numbers`` the precision and
+    scale of a number: at most ``precision - scale`` digits before the point and
+    ``scale`` after it.  Texts in a number column count unless they are such a number.
+    One pass over ``df``; NULL never violates.
+    """
+    declared = {name: f"text({width})" for name, width in widths.items()}
+    fails = {name: F.length(F.col(name)) > width for name, width in widths.items()}
+    for name, (precision, scale) in numbers.items():
+        same = F.col(name).try_cast(f"decimal({precision},{scale})").cast("double") == F.col(name).try_cast("double")
+        declared[name] = f"number({precision},{scale})"
+        fails[name] = F.col(name).isNotNull() & ~F.coalesce(same, F.lit(False))
+    counts = [F.count_if(failed).alias(f"{name}__n") for name, failed in fails.items()]
+    examples = [F.min(F.when(failed, F.col(name).cast("string"))).alias(f"{name}__x") for name, failed in fails.items()]
+    rows = [F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("declared"), F.col(f"{name}__n").alias("violations"),
+                     F.col(f"{name}__x").alias("example")) for name, kind in declared.items()]
+    return df.agg(*counts, *examples).select(F.inline(F.array(*rows)))

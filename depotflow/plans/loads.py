@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.operators.loading import FactStore, LoadResult
+from depotflow.operators.loading import FactStore, Layout, LoadResult
 from depotflow.plans.billing import BILLING_KEY, BILLING_MERGE_KEY, billing_vas
 from depotflow.plans.items import item_master
 from depotflow.plans.stock import stock_position
@@ -22,7 +22,9 @@ from depotflow.sources import Sources
 BILLING_OBJECT = "BILLING_VAS"
 ITEM_OBJECT = "05_ITEMMASTERDATA"
 STOCK_OBJECT = "04_STOCK"
+OUTBOUND_OBJECT = "02_OUTBOUND"
 STOCK_KEY = ["gengei", "sku"]
+OUTBOUND_KEY = ["pk_fact_outbound"]
 ITEM_KEY = ["pk", "activity"]
 
 
@@ -138,18 +140,21 @@ def load_stock(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadRe
                                   ["gengei"], overlap_hours)
 
 
-# Columns each fact is clustered by when written: the ones reports filter on.
-FACT_CLUSTERING = {
-    BILLING_OBJECT: ["activity_date", "p1cdpo", "p1cact"],
-    ITEM_OBJECT: ["activity", "sku"],
-    STOCK_OBJECT: ["gengei"],
-    "02_OUTBOUND": ["updated_date"],
+# Changes gather among recent preparations, items and stock rows, whose numbers rise with time.  So facts are kept in
+# blocks of numbers: a load rewrites a few recent blocks, whatever the age of the fact.
+PREPARATION_BLOCK = "concat_ws('-', p1nanp, floor(p1npre / 100000))"
+ITEM_BLOCK = "left(sku, 6)"
+LAYOUTS = {
+    BILLING_OBJECT: Layout(PREPARATION_BLOCK, ("activity_date", "p1cdpo", "p1cact")),
+    ITEM_OBJECT: Layout(ITEM_BLOCK, ("activity", "sku")),
+    STOCK_OBJECT: Layout("floor(gengei / 1000000)", ("gengei",)),
+    OUTBOUND_OBJECT: Layout("left(preparation_number, 7)", ("updated_date",)),
 }
 
 
 def store_for(spark: SparkSession, root: str) -> FactStore:
-    """A fact store below ``root`` with the facts' clustering."""
-    return FactStore(spark, root, FACT_CLUSTERING)
+    """A fact store below ``root`` with the facts' layouts."""
+    return FactStore(spark, root, LAYOUTS)
 
 
 def _check_sql():
@@ -169,10 +174,6 @@ FULL_REBUILD_BILLING_SQL = (f"SELECT p1cdpo, p1cact, p1nanp, p1npre, vas_code, q
                             f"updated_ts FROM ({_B})")
 
 
-OUTBOUND_OBJECT = "02_OUTBOUND"
-OUTBOUND_KEY = ["pk_fact_outbound"]
-
-
 def outbound_batch(src: Sources) -> DataFrame:
     """Outbound status of every order and preparation, with its requested service."""
     from depotflow.plans.outbound import family_quantity, outbound_status, preparation_services
@@ -217,11 +218,11 @@ def outbound_increment(src: Sources, since) -> DataFrame:
 def load_outbound(store: FactStore, src: Sources, overlap_hours: int = 4) -> LoadResult:
     """Upsert outbound status rows changed since the watermark by their hashed key.
 
-    Column widths declared by the fact are checked before anything is written;
-    an overflowing value rejects the whole batch.
+    The text widths and number sizes that the fact declares are checked before
+    anything is written; an overflowing value rejects the whole batch.
     """
     from depotflow.operators.windows import cutoff
-    from depotflow.plans.outbound import OUTBOUND_FACT_WIDTHS
+    from depotflow.plans.outbound import OUTBOUND_FACT_NUMBERS, OUTBOUND_FACT_WIDTHS
     since = cutoff(store.control.state(OUTBOUND_OBJECT).watermark, overlap_hours)
     return store.incremental_load(OUTBOUND_OBJECT, outbound_increment(src, since), "updated_date", OUTBOUND_KEY,
-                                  OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS)
+                                  OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS, numbers=OUTBOUND_FACT_NUMBERS)

@@ -169,9 +169,6 @@ LEFT JOIN shipments m ON m.shcdep = p.pecdpo AND m.shcact = p.pecact AND m.shnan
 LEFT JOIN shipments c ON c.shcdep = p.pecdpo AND c.shcact = p.pecact AND c.shnann = p.penann AND c.shnprp = p.penpre
 """
 
-# Declared widths of the outbound fact columns that overflow in practice.
-OUTBOUND_WIDTHS = {"carrier": 4, "flag_cee": 3, "cancel_flag": 1}
-
 
 def carrier_width_violations(preparations: DataFrame, shipments: DataFrame) -> DataFrame:
     """Values that would overflow the outbound fact's declared widths, per column.

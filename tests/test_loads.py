@@ -1,7 +1,11 @@
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.operators.loading import FactStore, LoadRejected, upsert
+from depotflow.operators.loading import FactStore, Layout, LoadRejected, replace_keys, upsert
+from depotflow.operators.relational import contract_violations
 from depotflow.plans import loads
 from depotflow.plans.billing import billing_vas
 from depotflow.plans.items import item_master
@@ -145,3 +149,66 @@ def test_status_line(spark, scratch):
     assert r.status.startswith("loaded 1 rows into ")
     again = store.incremental_load("T", _df(spark, [("a", 1, "2025-07-01 12:00:00")]), "ts", ["k"], ["k"])
     assert again.status == "no changed rows; watermark kept at 2025-08-01 12:00:00"
+
+
+def _files(root):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/facts/**/*.parquet", recursive=True)}
+
+
+def test_load_writes_only_the_touched_parts(spark, scratch):
+    store = FactStore(spark, scratch, {"T": Layout("left(k, 1)", ("v",))})
+    day = "2025-08-0{} 12:00:00"
+    first = [("a1", 1, day.format(1)), ("a2", 2, day.format(1)), ("b1", 3, day.format(1)), ("c/1", 4, day.format(1)), (None, 5, day.format(1))]
+    store.incremental_load("T", _df(spark, first), "ts", ["k"], [])
+    before, parts = _files(scratch), store.control.state("T").parts
+    assert sorted(parts) == ["a", "b", "c", "none"]
+    result = store.incremental_load("T", _df(spark, [("b1", 30, day.format(2)), ("b2", 31, day.format(2)), ("d1", 40, day.format(2))]), "ts", ["k"], [])
+    assert sorted((r.k or "", r.v) for r in result.fact.collect()) == [("", 5), ("a1", 1), ("a2", 2), ("b1", 30), ("b2", 31), ("c/1", 4), ("d1", 40)]
+    assert result.fact_rows == 7
+    after, now = _files(scratch), store.control.state("T").parts
+    assert before.items() <= after.items() and {p.split("_part=")[1][0] for p in after.keys() - before.keys()} == {"b", "d"}
+    assert {p for p in now if now[p] != parts.get(p)} == {"b", "d"}
+
+
+def test_stopped_load_replays_harmlessly(spark, scratch, monkeypatch):
+    store = FactStore(spark, scratch, {"T": Layout("left(k, 1)")})
+    store.incremental_load("T", _df(spark, [("a", 1, "2025-08-01 12:00:00"), ("b", 2, "2025-08-01 12:00:00")]), "ts", ["k"], ["k"])
+    batch = _df(spark, [("a", 9, "2025-08-02 12:00:00")])
+    state = store.control.state("T")
+
+    def stop(*_, **__):
+        raise InterruptedError
+    with monkeypatch.context() as stopped:  # the fact's new part is written, its control row is not
+        stopped.setattr(store.control, "commit", stop)
+        with pytest.raises(InterruptedError):
+            store.incremental_load("T", batch, "ts", ["k"], ["k"])
+    assert store.control.state("T") == state
+    assert sorted((r.k, r.v) for r in store.current("T", batch).collect()) == [("a", 1), ("b", 2)]
+    again = store.incremental_load("T", batch, "ts", ["k"], ["k"])
+    assert sorted((r.k, r.v) for r in again.fact.collect()) == [("a", 9), ("b", 2)]
+
+
+def test_emptied_parts_and_rebuilds(spark, scratch):
+    store = FactStore(spark, scratch, {"T": Layout("left(k, 1)")})
+    rows = _df(spark, [("a", 1, "2025-08-01 12:00:00"), ("b", 2, "2025-08-01 12:00:00")])
+    store.incremental_load("T", rows, "ts", ["k"], ["k"])
+    gone = replace_keys(store, "T", rows.limit(0), rows.filter("k = 'a'"), ["k"], "ts")
+    assert [r.k for r in gone.fact.collect()] == ["b"] and list(store.control.state("T").parts) == ["b"]
+    assert sorted(r.k for r in store.full_rebuild("T", rows.filter("k = 'a'"), "ts").fact.collect()) == ["a"]
+    assert [r.k for r in store.current("T", rows).collect()] == ["a"]
+
+
+def test_contract_violations(spark):
+    df = spark.createDataFrame([("abc", "12", 9, "1.25"), ("abcd", "x", 10, "1.2"), (None, None, None, None), ("", "99999", -11, "123.4")],
+                               "t string, n string, i int, d string").withColumn("d", F.col("d").cast("decimal(9,3)"))
+    rows = {r.column_name: (r.declared, r.violations, r.example)
+            for r in contract_violations(df, {"t": 3}, {"n": (4, 0), "i": (1, 0), "d": (4, 1)}).collect()}
+    assert rows == {"t": ("text(3)", 1, "abcd"), "n": ("number(4,0)", 2, "99999"), "i": ("number(1,0)", 2, "-11"), "d": ("number(4,1)", 1, "1.250")}
+
+
+def test_outbound_numbers_are_checked(spark, scratch):
+    from depotflow.plans.outbound import OUTBOUND_COLUMNS, OUTBOUND_FACT_NUMBERS, OUTBOUND_FACT_WIDTHS
+    fixed = {name for name, kind in OUTBOUND_COLUMNS.items() if kind in ("date", "timestamp_ntz")}
+    assert fixed | {*OUTBOUND_FACT_NUMBERS} | {*OUTBOUND_FACT_WIDTHS} == {*OUTBOUND_COLUMNS}
+    with pytest.raises(LoadRejected, match=r"v number\(1,0\)"):
+        FactStore(spark, scratch).incremental_load("T", _df(spark, [("a", 10, "2025-08-01 12:00:00")]), "ts", ["k"], ["k"], numbers={"v": (1, 0)})
