@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.plans import audits, billing, items, loads, movements, preparations, stock
+from depotflow.plans import audits, billing, departures, items, loads, movements, preparations, stock
 from depotflow.session import run_folder, state_folder
 from depotflow.sources import Sources
 
@@ -190,6 +190,17 @@ def stock_load(spark, root, state=None):
     return loads.load_stock(store, _src(spark, root)).fact
 
 
+def fact_refresh(spark, root, runs=2):
+    """Load all facts from nothing, several times in a row, and report what every run did; outbound is loaded but not reported."""
+    store = loads.store_for(spark, run_folder(spark, "fact_refresh"))
+    rows = [row for run in range(1, runs + 1) for row in loads.refresh_facts(store, _src(spark, root), run) if row[1] != "outbound"]
+    return spark.createDataFrame(rows, "run int, fact string, batch_rows long, fact_rows long, watermark timestamp_ntz")
+
+
+def billing_drift(spark, root, cut="2025-08-26 00:00:00"):
+    return loads.billing_drift(loads.store_for(spark, run_folder(spark, "billing_drift")), _src(spark, root), cut)
+
+
 # Stock
 
 def stock_position(spark, root):
@@ -260,6 +271,28 @@ def orphan_line_items(spark, root):
     return movements.orphan_line_items(s.prep_lines, s.articles)
 
 
+def stock_history(spark, root):
+    s = _src(spark, root)
+    return movements.stock_history(s.stock_rows, s.stock_moves)
+
+
+# Departures
+
+def preparation_events(spark, root):
+    s = _src(spark, root)
+    return departures.preparation_events(s.preparations, s.shipments)
+
+
+def truck_readiness(spark, root):
+    s = _src(spark, root)
+    return departures.truck_readiness(s.preparations, s.prep_lines, s.shipments, s.prep_parcels)
+
+
+def stock_shortages(spark, root):
+    s = _src(spark, root)
+    return departures.stock_shortages(s.prep_lines, s.preparations, s.shipments, s.stock_rows)
+
+
 # Audits and lake
 
 def soft_deleted_rows(spark, root):
@@ -320,6 +353,12 @@ def fulfilment_status(spark, root):
                                       s.supports, s.locations, services)
 
 
+def family_quantity(spark, root):
+    from depotflow.plans import outbound
+    s = _src(spark, root)
+    return outbound.family_quantity(s.prep_lines, s.item_variants)
+
+
 def packing_progress(spark, root):
     from depotflow.plans import outbound
     s = _src(spark, root)

@@ -194,7 +194,7 @@ class FactStore:
     def _read(self, name: str, schema: StructType, parts: dict[str, tuple[str, int]]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/facts/{name}/{run}/_part={part}" for part, (run, _) in parts.items()])
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*[f"{self.root}/facts/{name}/{run}/_part={part}" for part, (run, _) in parts.items()])
 
     def current(self, name: str, like: DataFrame) -> DataFrame:
         return self._read(name, like.schema, self.control.state(name).parts)

@@ -8,12 +8,13 @@ from the truck yard history, an optional input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from depotflow.functions.codes import padded_id
 from depotflow.functions.dates import timestamp_from_parts
+from depotflow.plans.movements import movement_day, with_day
 
 RECONCILE_KEY = ["inbound_reference", "asn", "depot", "activity", "support", "item"]
 
@@ -24,6 +25,8 @@ ANNOUNCED_SCHEMA = StructType([
     StructField("quantity", LongType()), StructField("hvr_change_time", TimestampNTZType()),
 ])
 
+PUT_AWAY_TYPE = "010"
+
 MILESTONES = ["gate_in", "bay_in", "bay_out", "gate_out"]
 
 # Truck states of the yard history: gate arrival, at a bay, and gate departure;
@@ -32,20 +35,39 @@ GATE_IN_STATE, BAY_STATE, GATE_OUT_STATE = 20, 60, 99
 BAY_IN_STATUS, BAY_OUT_STATUS = 3, 11
 
 
+def put_away_days(stock_moves: DataFrame) -> DataFrame:
+    """For each depot, support and day of a receipt, the day of the support's next put-away move.
+
+    Both kinds of move are stacked and put in order once per support, which
+    takes no range join.  Each day counts once, so a support has few rows.
+    """
+    moves = with_day(stock_moves).filter(F.col("vgctvg").isin("100", PUT_AWAY_TYPE) & F.col("vgnsup").isNotNull())
+    days = moves.groupBy("vgcdpo", "vgnsup", "day").agg(F.max(F.col("vgctvg") == "100").alias("received"),
+                                                       F.max(F.when(F.col("vgctvg") == PUT_AWAY_TYPE, F.col("day"))).alias("put_away"))
+    onward = Window.partitionBy("vgcdpo", "vgnsup").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    return (days.withColumn("put_away", F.first("put_away", ignorenulls=True).over(onward)).filter("received and put_away is not null")
+            .drop("received"))
+
+
 def confirmed_receipts(stock_moves: DataFrame, receipts: DataFrame) -> DataFrame:
     """Received quantity per confirmed receipt's reference and notice, support, item and grade.
 
-    Every receipt movement adds its quantity, whatever its sign.
+    Every receipt movement adds its quantity, whatever its sign.  ``put_away_at`` is
+    the latest day on which a support was put away after a receipt, as movements
+    carry no time of day.
     """
     headers = (receipts.filter(F.col("resval") != 0).groupBy("recdpo", "recact", "renann", "renrec")
                .agg(F.max("renblf").alias("inbound_reference"), F.max("rerrec").alias("asn"),
                     F.max(timestamp_from_parts("resval", "reaval", "remval", "rejval", "rehvar")).alias("received_at")))
     of_receipt = ((F.col("vgcdpo") == F.col("recdpo")) & (F.col("vgcact") == F.col("recact"))
                   & (F.col("vgnann") == F.col("renann")) & (F.col("vgnrec") == F.col("renrec")))
-    return stock_moves.filter(F.col("vgctvg") == "100").join(headers, of_receipt).groupBy(
+    arrivals = (stock_moves.filter(F.col("vgctvg") == "100").withColumn("day", movement_day())
+                .join(put_away_days(stock_moves), ["vgcdpo", "vgnsup", "day"], "left"))
+    return arrivals.join(headers, of_receipt).groupBy(
         "inbound_reference", "asn", F.col("vgcdpo").alias("depot"), F.col("vgcact").alias("activity"),
         F.col("vgnsup").alias("support"), F.col("vgcart").alias("item"), F.col("vgcqal").alias("grade"),
-    ).agg(F.sum("vgqmvg").alias("confirmed"), F.max("hvr_change_time").alias("last_update"), F.max("received_at").alias("received_at"))
+    ).agg(F.sum("vgqmvg").alias("confirmed"), F.max("hvr_change_time").alias("last_update"), F.max("received_at").alias("received_at"),
+          F.max("put_away").cast("timestamp_ntz").alias("put_away_at"))
 
 
 def announced_quantities(announced_receipts: DataFrame) -> DataFrame:
@@ -64,18 +86,19 @@ def expected_receipts(announced: DataFrame) -> DataFrame:
 def reconcile_receipts(expected: DataFrame, confirmed: DataFrame) -> DataFrame:
     """Stack both sides and sum them per key: a side with no row counts 0.
 
-    Grades collapse to the greatest; NULL key parts group together.
+    Grades collapse to the greatest; NULL key parts group together.  Of the receiving
+    and put-away times those that ``confirmed`` has are kept.
     """
+    times = {time: name for time, name in (("received_at", "udm_receiving"), ("put_away_at", "udm_positioning")) if time in confirmed.columns}
     e = expected.select(*RECONCILE_KEY, F.lit(None).cast("string").alias("grade"),
                         F.col("expected").cast("bigint").alias("expected"),
-                        F.lit(0).cast("bigint").alias("confirmed"), "last_update",
-                        F.lit(None).cast("timestamp_ntz").alias("received_at"))
+                        F.lit(0).cast("bigint").alias("confirmed"), "last_update")
     c = confirmed.select(*RECONCILE_KEY, "grade", F.lit(0).cast("bigint").alias("expected"),
-                         F.col("confirmed").cast("bigint").alias("confirmed"), "last_update", "received_at")
-    return e.unionByName(c).groupBy(*RECONCILE_KEY).agg(
+                         F.col("confirmed").cast("bigint").alias("confirmed"), "last_update", *times)
+    return e.unionByName(c, allowMissingColumns=True).groupBy(*RECONCILE_KEY).agg(
         F.max("grade").alias("grade"), F.sum(F.coalesce("expected", F.lit(0))).alias("forecast_quantity"),
         F.sum(F.coalesce("confirmed", F.lit(0))).alias("actual_quantity"), F.max("last_update").alias("updated_date"),
-        F.max("received_at").alias("udm_receiving"))
+        *[F.max(time).alias(name) for time, name in times.items()])
 
 
 def yard_milestones(history: DataFrame, docks: DataFrame, site: str = "1", depot: str = "4") -> DataFrame:
@@ -177,7 +200,7 @@ def inbound_reconciliation(announced_receipts: DataFrame, receipts: DataFrame, s
         F.lit("B").alias("building"), yard("dock", "string").alias("dock"), yard("gate_in").alias("truck_gate_arrival"),
         yard("bay_in").alias("truck_bay_arrival"), yard("bay_out").alias("truck_bay_departure"),
         yard("gate_out").alias("truck_gate_departure"), "udm_receiving",
-        F.lit(None).cast("timestamp_ntz").alias("udm_positioning"), F.lit(None).cast("timestamp_ntz").alias("appointment_date"),
+        "udm_positioning", F.lit(None).cast("timestamp_ntz").alias("appointment_date"),
         "updated_date", F.lit("0").alias("isdeleted"))
 
 

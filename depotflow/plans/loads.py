@@ -226,3 +226,40 @@ def load_outbound(store: FactStore, src: Sources, overlap_hours: int = 4) -> Loa
     since = cutoff(store.control.state(OUTBOUND_OBJECT).watermark, overlap_hours)
     return store.incremental_load(OUTBOUND_OBJECT, outbound_increment(src, since), "updated_date", OUTBOUND_KEY,
                                   OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS, numbers=OUTBOUND_FACT_NUMBERS)
+
+
+# The loads of a refresh in their order, with the name each fact is reported under.
+REFRESH = {"billing_vas": load_billing_vas, "item_master": load_item_master, "stock": load_stock, "outbound": load_outbound}
+
+
+def refresh_facts(store: FactStore, src: Sources, run: int = 1) -> list[tuple]:
+    """Run all loads, each from its stored watermark; one (run, fact, batch rows, fact rows, watermark) for each.
+
+    A rejected batch stops the refresh; the facts loaded before it stay.
+    """
+    results = [(name, load(store, src)) for name, load in REFRESH.items()]
+    return [(run, name, r.batch_rows, r.fact_rows, r.watermark) for name, r in results]
+
+
+def billing_drift(store: FactStore, src: Sources, cut: datetime | str) -> DataFrame:
+    """Billing rows in which a fact loaded before and after ``cut`` differs from a rebuild over all rows.
+
+    The first load sees only the rows changed before ``cut``, the second all of them.
+    ``drift`` tells whether the fact lacks a row, still has one that the rebuild has
+    not, or holds other quantities or another change time.
+    """
+    from pyspark.sql import functions as F
+
+    from depotflow.operators.windows import ts_lit
+    stamps = {"prep_lines": "hvr_change_time", "shipments": "hvr_change_time", "service_requests": "hvr_change_time",
+              "preparations": "hvr_change_time", "articles": "cadmaj"}
+    early = {name: src.table(name).filter(F.col(stamp).isNull() | (F.col(stamp) < ts_lit(cut))) for name, stamp in stamps.items()}
+    load_billing_vas(store, src.replace(**early))
+    loaded = load_billing_vas(store, src).fact
+    values = F.struct("quantity_pre", "quantity_fix", "updated_ts")
+    sides = (loaded.select(*BILLING_KEY, values.alias("loaded"))
+             .unionByName(_billing(src).select(*BILLING_KEY, values.alias("rebuilt")), allowMissingColumns=True))
+    both = sides.groupBy(*BILLING_KEY).agg(F.max("loaded").alias("loaded"), F.max("rebuilt").alias("rebuilt"))
+    drift = F.when(F.col("loaded").isNull(), "missing").when(F.col("rebuilt").isNull(), "leftover").otherwise("changed")
+    return both.filter(~F.col("loaded").eqNullSafe(F.col("rebuilt"))).select(
+        *BILLING_KEY, drift.alias("drift"), F.col("loaded.quantity_fix").alias("loaded_fix"), F.col("rebuilt.quantity_fix").alias("rebuilt_fix"))

@@ -94,6 +94,36 @@ FROM g WHERE has_receipt GROUP BY day, vgctst
 """
 
 
+def stock_history(stock_rows: DataFrame, stock_moves: DataFrame) -> DataFrame:
+    """Opening and closing stock, receipts and issues of every item on each day with a movement of it.
+
+    Today's stock is traced back: a day closes with it less all later movements.
+    Movements are summed per item and day before they are put in order, so even
+    the busiest item has no more rows there than days.
+    """
+    from pyspark.sql import Window
+    q = F.coalesce(signed_quantity(), F.lit(0))
+    days = (with_day(stock_moves).filter(F.col("vgcart").isNotNull()).groupBy(F.col("vgcart").alias("item"), "day")
+            .agg(F.sum(F.greatest(q, F.lit(0))).alias("received"), F.sum(F.greatest(-q, F.lit(0))).alias("issued")))
+    stock = stock_rows.groupBy(F.col("gecart").alias("item")).agg(F.sum("geqgei").alias("now"))
+    later = Window.partitionBy("item").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.coalesce("now", F.lit(0)) - F.coalesce(F.sum(F.col("received") - F.col("issued")).over(later), F.lit(0))
+    closed = days.join(stock, "item", "left").withColumn("closing_stock", closing)
+    return closed.select("item", "day", (F.col("closing_stock") - F.col("received") + F.col("issued")).alias("opening_stock"),
+                         "received", "issued", "closing_stock")
+
+
+STOCK_HISTORY_SQL = f"""
+WITH m AS (SELECT vgcart AS item, {_DAY_SQL} AS day, coalesce({_SIGNED_SQL}, 0) AS q FROM stock_moves),
+d AS (SELECT item, day, sum(q) AS net, sum(q) FILTER (q > 0) AS received, -sum(q) FILTER (q < 0) AS issued
+  FROM m WHERE item IS NOT NULL AND day IS NOT NULL GROUP BY item, day),
+c AS (SELECT d.*, coalesce((SELECT sum(geqgei) FROM stock_rows WHERE gecart = d.item), 0)
+    - coalesce((SELECT sum(l.net) FROM d l WHERE l.item = d.item AND l.day > d.day), 0) AS closing FROM d)
+SELECT item, day, CAST(closing - net AS BIGINT) AS opening_stock, CAST(coalesce(received, 0) AS BIGINT) AS received,
+  CAST(coalesce(issued, 0) AS BIGINT) AS issued, CAST(closing AS BIGINT) AS closing_stock FROM c
+"""
+
+
 def daily_packing_moves(stock_moves: DataFrame) -> DataFrame:
     """Net packing movements (types 330 and 340) per day and item, non-zero nets only."""
     packing = with_day(stock_moves).filter(F.col("vgctvg").isin("330", "340"))

@@ -67,7 +67,7 @@ def test_width_violation_example(spark, case):
 
 def test_status_fulfilment(spark, case):
     headers, ships, lines, arts, e = case
-    rows = {r.p1npre: r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"],
+    rows = {int(r.preparation_number[3:]): r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"],
                                                           e["supports"], e["locations"]).collect()}
     packed_by_order = rows[11]
     assert packed_by_order.quantity_packed == 4          # from the header when packed by order
@@ -77,7 +77,9 @@ def test_status_fulfilment(spark, case):
     assert packed_by_order.flow_description == "Vanilla"
     cancelled = rows[12]
     assert cancelled.tk05_cancel_flag == "CANCEL" and cancelled.flag_is_cancelled == "1"
-    assert cancelled.quantity_packed is None and cancelled.flow_description is None  # nothing packed is known
+    assert cancelled.quantity_packed == cancelled.pieces_loaded == cancelled.parcels_loaded == 0 and cancelled.cartons == "0"
+    assert cancelled.flow_description is None
+    assert packed_by_order.pieces_loaded is None  # only the shipped-stock totals would tell
 
 
 def test_outbound_key_unique_at_sf(spark, sf_dir):
@@ -109,7 +111,7 @@ def test_extra_shipment_columns_and_stages(spark, case):
     ships = ships.withColumn("shthzm", F.when(F.col("shnann") == 25, "1"))
     comments = spark.createDataFrame([("001", "100", 25, 11, "fragile | top")],
                                      "pecdpo string, pecact string, penann int, penpre long, comments string")
-    rows = {r.p1npre: r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"],
+    rows = {int(r.preparation_number[3:]): r for r in outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"],
                                                           e["locations"], extras=[comments]).collect()}
     assert rows[11].flag_hazmat == "1" and rows[11].commenti == "fragile | top"
     assert rows[12].flag_hazmat is None and rows[12].commenti is None
@@ -122,7 +124,33 @@ def test_status_has_every_report_column(spark, case):
     status = outbound.outbound_status(headers, lines, ships, arts, e["stock_rows"], e["supports"], e["locations"],
                                       extras=[dms])
     kinds = {name: "string" if isinstance(kind, int) else kind for name, kind in outbound.OUTBOUND_COLUMNS.items()}
-    assert len(kinds) == 99 and dict(status.dtypes[:99]) == kinds
-    rows = {r.p1npre: r for r in status.collect()}
+    assert len(kinds) == 99 and dict(status.dtypes) == kinds and len(status.columns) == 99
+    rows = {int(r.preparation_number[3:]): r for r in status.collect()}
     assert rows[11].quantity_dms == 3 and rows[12].quantity_dms == 0   # the second preparation is cancelled
     assert rows[11].building == "B" and rows[11].truck_departure is None
+
+
+def test_packed_time_stays_unless_cancelled_before_packing(spark, case):
+    headers, ships, lines, arts, e = case
+    packed = dt.datetime(2025, 8, 6, 10)  # made-up mother rows; none of these orders has a child row
+    for pieces, flag, want in ((5, 0, packed), (None, 0, packed), (0, 0, None), (0, None, None), (0, 1, packed)):
+        heads = headers.filter("penpre = 12").withColumn("pet1pp", F.lit(pieces).cast("long"))
+        mother = _rows(spark, "shipments", [dict(shcdep="001", shcact="100", shnann=0, shnprp=9, shrdor="R2", shttkp=flag, shdtkp=packed)])
+        row = outbound.outbound_status(heads, lines, mother, arts, e["stock_rows"], e["supports"], e["locations"]).first()
+        assert row.tk05_cancel_date == want, (pieces, flag)
+
+
+def test_fulfilment_against_sql(spark, sf_dir):
+    from depotflow import jobs
+    sql = """
+    SELECT p.p1cdpo, p.p1cact, p.p1nanp, p.p1npre, any_value(CASE WHEN petsop = '1' THEN petbpv ELSE coalesce(packed, 0) END) AS quantity_packed
+    FROM (SELECT DISTINCT l.* EXCLUDE (p1cart) FROM (SELECT p1cdpo, p1cact, p1nanp, p1npre, p1cart FROM prep_lines) l
+      JOIN articles ON cacact = p1cact AND caskuc = p1cart) p
+    JOIN preparations ON pecdpo = p1cdpo AND pecact = p1cact AND penann = p1nanp AND penpre = p1npre
+    LEFT JOIN (SELECT n.p1cdpo, n.p1cact, n.p1nanp, n.p1npre, CAST(sum(geqgei) AS BIGINT) AS packed
+      FROM (SELECT DISTINCT p1cdpo, p1cact, p1nanp, p1npre, p1nlpr FROM prep_lines WHERE p1nlpr <> 0) n
+      JOIN stock_rows ON gecdpo = p1cdpo AND gecact = p1cact AND genprl = p1nlpr AND gencol <> ' '
+      JOIN supports ON sucdpo = gecdpo AND sunsup = gensup JOIN locations ON emcdpo = sucdpo AND emnemp = sunemp GROUP BY ALL) k
+      USING (p1cdpo, p1cact, p1nanp, p1npre) GROUP BY ALL"""
+    columns = ["p1cdpo", "p1cact", "p1nanp", "p1npre", "quantity_packed"]
+    assert_same(jobs.fulfilment_status(spark, sf_dir).select(*columns).distinct(), duck(sf_dir), sql, columns)
