@@ -381,13 +381,13 @@ def daily_putaway(spark, root):
 def daily_pick_pack(spark, root):
     from depotflow.plans import daily
     s = _src(spark, root)
-    return daily.daily_pick_pack(s.stock_moves, s.articles)
+    return daily.daily_pick_pack(s.stock_moves, s.articles, s.prep_lines)
 
 
 def daily_shipped_parcels(spark, root):
     from depotflow.plans import daily
     s = _src(spark, root)
-    return daily.daily_shipped_parcels(s.stock_moves, s.stock_rows, s.prep_lines)
+    return daily.daily_shipped_parcels(s.prep_parcels, s.prep_lines, s.shipments)
 
 
 def daily_mezzanine(spark, root):
@@ -399,7 +399,7 @@ def daily_mezzanine(spark, root):
 def daily_activity_report(spark, root):
     from depotflow.plans import daily
     s = _src(spark, root)
-    return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.stock_rows, s.supports, s.locations, s.articles)
+    return daily.daily_activity_report(s.stock_moves, s.prep_lines, s.supports, s.locations, s.articles, s.prep_parcels, s.shipments)
 
 
 def day_report(spark, root, day="2025-08-25"):
@@ -418,13 +418,13 @@ def inbound_reconciliation(spark, root):
 
 def invoiced_parcels(spark, root):
     s = _src(spark, root)
-    return stock.invoiced_parcels(s.stock_rows, s.prep_lines, s.shipments)
+    return stock.invoiced_parcels(s.stock_rows, s.prep_parcels, s.shipments)
 
 
-def stock_fact(spark, root):
+def stock_fact(spark, root, scope=None):
     s = _src(spark, root)
-    return stock.stock_fact(s.stock_rows, s.supports, s.locations, s.articles, s.barcodes, s.prep_lines,
-                            s.shipments)
+    return stock.stock_fact(s.stock_rows, s.supports, s.locations, s.articles, s.barcodes, s.item_variants, s.receipts,
+                            s.prep_parcels, s.shipments, scope)
 
 
 def item_master_detail(spark, root):

@@ -22,7 +22,7 @@ from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -177,6 +177,11 @@ class Layout:
     sort: tuple[str, ...] = ()
 
 
+def part_name(rule: str) -> Column:
+    """The name that an SQL expression gives the part of a row, as letters, digits and dashes; 'none' for NULL."""
+    return F.coalesce(F.regexp_replace(F.expr(rule).cast("string"), "[^A-Za-z0-9-]", "-"), F.lit("none"))
+
+
 class FactStore:
     """Parquet facts in parts, and their control table, below one shared root."""
 
@@ -186,10 +191,8 @@ class FactStore:
         self.control = ControlTable(spark, f"{self.root}/loads")
         self.layouts = dict(layouts or {})
 
-    def _part(self, name: str):
-        """The part of a row as a folder name: letters, digits and dashes."""
-        named = F.expr(self.layouts.get(name, Layout()).part).cast("string")
-        return F.coalesce(F.regexp_replace(named, "[^A-Za-z0-9-]", "-"), F.lit("none"))
+    def _part(self, name: str) -> Column:
+        return part_name(self.layouts.get(name, Layout()).part)
 
     def _read(self, name: str, schema: StructType, parts: dict[str, tuple[str, int]]) -> DataFrame:
         if not parts:

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.codes import SAMPLE_GRADES, signed_quantity
+from depotflow.functions.dates import date_from_parts
 from depotflow.plans.movements import with_day
+from depotflow.plans.preparations import PREP_KEY, SHIP_KEY
 
 # Receiving zones of put-away moves and the bucket each belongs to.
 PUTAWAY_ZONES = {"RECVGOH": "GOH", "LANE001": "A", "RECVA": "A", "LANE003": "A", "QC  IN": "A",
@@ -33,6 +35,13 @@ def _support_places(supports: DataFrame, locations: DataFrame) -> DataFrame:
             .select(F.col("sunsup").alias("vgnsup"), "emc1em", "emc3em"))
 
 
+def _zone_bucket() -> Column:
+    """Bucket of the zone (aisle, padded to four characters, and level) that a support lies in; NULL for consignment."""
+    zone = F.concat(F.rpad("emc1em", F.greatest(F.length("emc1em"), F.lit(4)), F.lit(" ")), F.coalesce("emc3em", F.lit("")))
+    buckets = F.create_map(*[F.lit(x) for pair in PUTAWAY_ZONES.items() for x in pair])
+    return F.when(~zone.eqNullSafe(NOT_PUTAWAY), F.coalesce(buckets[zone], F.lit("OTHER")))
+
+
 def daily_putaway(stock_moves: DataFrame, supports: DataFrame, locations: DataFrame) -> DataFrame:
     """Put-away units and supports per day and receiving-zone bucket.
 
@@ -42,13 +51,8 @@ def daily_putaway(stock_moves: DataFrame, supports: DataFrame, locations: DataFr
     counted by the piece and flat goods by the carton.
     """
     moves = with_day(stock_moves).filter(F.col("vgctvg") == PUTAWAY_TYPE)
-    zone = F.concat(F.rpad("emc1em", F.greatest(F.length("emc1em"), F.lit(4)), F.lit(" ")), F.coalesce("emc3em", F.lit("")))
-    placed = (moves.join(_support_places(supports, locations).withColumn("zone", zone), "vgnsup", "left")
-              .filter(~F.col("zone").eqNullSafe(NOT_PUTAWAY)))
-    zone = F.col("zone")
-    bucket = F.coalesce(F.create_map(*[x for k, v in PUTAWAY_ZONES.items() for x in (F.lit(k), F.lit(v))])[zone],
-                        F.lit("OTHER"))
-    return placed.groupBy("day", bucket.alias("zone_bucket")).agg(
+    placed = moves.join(_support_places(supports, locations), "vgnsup", "left").withColumn("zone_bucket", _zone_bucket())
+    return placed.filter(F.col("zone_bucket").isNotNull()).groupBy("day", "zone_bucket").agg(
         F.sum(F.when(F.col("vgctst") != "STD", signed_quantity()).otherwise(0)).alias("units"),
         F.count_distinct("vgnsup").alias("supports"))
 
@@ -63,37 +67,38 @@ def _with_family(rows: DataFrame, articles: DataFrame, activity: str, item: str)
     return rows.join(known, [activity, item], "left").withColumn("hanging", F.coalesce("hanging", F.lit(False)))
 
 
-def daily_pick_pack(stock_moves: DataFrame, articles: DataFrame) -> DataFrame:
-    """Packing counters per day and item family (hanging or flat).
+def daily_pick_pack(stock_moves: DataFrame, articles: DataFrame, prep_lines: DataFrame) -> DataFrame:
+    """Picking and packing counters per day and item family (hanging or flat).
 
-    Per item and day the packing moves are netted; items whose net is zero are
-    dropped, as in the packing report, and the rest summed per family.
+    Picked are the positive prepared quantities of the wave's day.  Packing moves
+    are netted per item and day; items whose net is zero are dropped, as in the
+    packing report, and the rest summed per family.
     """
-    packing = with_day(stock_moves).filter(F.col("vgctvg").isin(PACKING_TYPES))
     family = F.when(F.col("hanging"), "HANGING").otherwise("FLAT")
+    packing = with_day(stock_moves).filter(F.col("vgctvg").isin(PACKING_TYPES))
     per_item = _with_family(packing, articles, "vgcact", "vgcart").groupBy("day", family.alias("family"), "vgcart").agg(
         F.sum(signed_quantity()).alias("net"), F.count_distinct("vgncol").alias("parcels"))
-    kept = per_item.filter(F.col("net") != 0)
-    return kept.groupBy("day", "family").agg(F.sum("net").alias("packed_units"),
-                                            F.count(F.lit(1)).alias("packed_items"),
-                                            F.sum("parcels").alias("parcels"))
+    packed = per_item.filter(F.col("net") != 0).groupBy("day", "family").agg(
+        F.sum("net").alias("packed_units"), F.count(F.lit(1)).alias("packed_items"), F.sum("parcels").alias("parcels"))
+    picked = (_with_family(picked_items(prep_lines), articles, "p1cact", "p1cart").groupBy("day", family.alias("family"))
+              .agg(F.sum("units").alias("picked_units"), F.sum("lines").alias("picked_lines")))
+    return picked.unionByName(packed, allowMissingColumns=True).groupBy("day", "family").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("picked_units", "picked_lines", "packed_units", "packed_items", "parcels")])
 
 
-def daily_shipped_parcels(stock_moves: DataFrame, stock_rows: DataFrame, prep_lines: DataFrame) -> DataFrame:
-    """Distinct parcels packed out per day that have both a parcel and an order record.
+def daily_shipped_parcels(prep_parcels: DataFrame, prep_lines: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Distinct parcels per shipping day that have both a parcel record and an order record.
 
-    A parcel record is a stock row carrying the parcel; an order record is a
-    preparation line that stock row is allocated to.  Both tests are semi-joins,
-    so no parcel is counted twice.
+    The parcel record names the preparation, whose own shipment row has the
+    shipping time; the order record is a line of the preparation.
     """
-    moves = with_day(stock_moves).filter(F.col("vgctvg").isin(PACKING_TYPES) & (F.col("vgncol") != " "))
-    lines = prep_lines.select(F.col("p1cdpo").alias("gecdpo"), F.col("p1cact").alias("gecact"),
-                              F.col("p1nlpr").alias("genprl")).distinct()
-    ordered = (stock_rows.filter(F.col("genprl") != 0).select("gecdpo", "gecact", "genprl", "gencol")
-               .join(lines, ["gecdpo", "gecact", "genprl"], "left_semi")
-               .select(F.col("gencol").alias("vgncol")).distinct())
-    kept = moves.join(ordered, "vgncol", "left_semi")
-    return kept.groupBy("day").agg(F.count_distinct("vgncol").alias("shipped_parcels"))
+    def keyed(rows: DataFrame, keys: list[str], *more) -> DataFrame:
+        return rows.select(*[F.col(k).alias(p) for k, p in zip(keys, PREP_KEY)], *more)
+
+    sent = keyed(shipments.filter((F.col("shttks") == 1) & F.col("shdtks").isNotNull()), SHIP_KEY, F.col("shdtks").cast("date").alias("day"))
+    parcels = keyed(prep_parcels, ["prccdpo", "prccact", "prcnann", "prcnpre"], "prcncol")
+    return (parcels.join(prep_lines.select(*PREP_KEY), PREP_KEY, "left_semi").join(sent, PREP_KEY)
+            .groupBy("day").agg(F.count_distinct("prcncol").alias("shipped_parcels")))
 
 
 def daily_mezzanine(stock_moves: DataFrame, supports: DataFrame, locations: DataFrame) -> DataFrame:
@@ -103,71 +108,86 @@ def daily_mezzanine(stock_moves: DataFrame, supports: DataFrame, locations: Data
     return mezz.groupBy("day").agg(F.count_distinct("vgnsup").alias("mezzanine_supports"))
 
 
-def daily_receiving_counters(stock_moves: DataFrame) -> DataFrame:
-    """Receiving counters per day: hanging units, flat supports and sample units.
-
-    Receipts and receipt corrections are netted per stock id and day; only
-    stock ids with a receipt that day count.
-    """
-    receipts = with_day(stock_moves).filter(
-        (F.col("vgctvg") == "100") | ((F.col("vgctvg") == "220") & (F.col("vgctms") == "250")))
-    g = receipts.groupBy("vgngei", "day", "vgctst", "vgcqal", "vgnsup").agg(
-        F.sum(signed_quantity()).alias("units"), F.max(F.col("vgctvg") == "100").alias("has_receipt"))
-    g = g.filter("has_receipt")
-    sample = F.col("vgcqal").isin(SAMPLE_GRADES)
-    hanging = F.col("vgctst") == HANGING_STOCK
-    return g.groupBy("day").agg(
-        F.sum(F.when(hanging & ~F.coalesce(sample, F.lit(False)), F.col("units")).otherwise(0)).alias("unloading_goh"),
-        F.count_distinct(F.when(~hanging & ~F.coalesce(sample, F.lit(False)), F.col("vgnsup"))).alias("flat_supports"),
-        F.sum(F.when(sample, F.col("units")).otherwise(0)).alias("samples_units"))
-
-
-def daily_picking(prep_lines: DataFrame) -> DataFrame:
-    """Prepared units per wave day from the preparation lines."""
-    from depotflow.functions.dates import date_from_parts
+def picked_items(prep_lines: DataFrame) -> DataFrame:
+    """Prepared units and lines per wave day, activity and item."""
     day = date_from_parts("p1ssca", "p1anca", "p1moca", "p1joca")
-    return (prep_lines.filter(F.col("p1qpre") > 0).withColumn("day", day).filter(F.col("day").isNotNull())
-            .groupBy("day").agg(F.sum("p1qpre").alias("picked_units")))
+    return (prep_lines.filter(F.col("p1qpre") > 0).groupBy(day.alias("day"), "p1cact", "p1cart")
+            .agg(F.sum("p1qpre").alias("units"), F.count(F.lit(1)).alias("lines")).filter(F.col("day").isNotNull()))
 
 
-REPORT_MEASURES = ["unloading_goh", "flat_supports", "samples_units", "putaway_goh_units", "putaway_supports",
-                   "picked_units", "packed_hanging", "packed_flat", "shipped_parcels", "mezzanine_supports"]
+def movement_totals(stock_moves: DataFrame) -> DataFrame:
+    """All that the daily counters need of the movements, from one scan: sums per day, kind, key and detail.
 
-
-def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, stock_rows: DataFrame,
-                          supports: DataFrame, locations: DataFrame, articles: DataFrame) -> DataFrame:
+    A movement adds to its stock id if it is a receipt or its correction (detail:
+    the stock type), to its support, and to its item if it packs one (detail: the
+    activity).  Sums are partial before the shuffle, so a busy item travels as one
+    row for each task.
+    """
+    units, zero = F.coalesce(signed_quantity(), F.lit(0)), F.lit(0).cast("long")
+    receipt, sample = F.col("vgctvg") == "100", F.coalesce(F.col("vgcqal").isin(SAMPLE_GRADES), F.lit(False))
+    put_away, hangs = F.col("vgctvg") == PUTAWAY_TYPE, F.coalesce(F.col("vgctst") == HANGING_STOCK, F.lit(False))
+
+    def part(kind: str, key: str, detail: str | None, first, second, marked, also=F.lit(False)):
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("key"), (F.col(detail) if detail else F.lit("")).alias("detail"),
+                        first.alias("units"), second.alias("samples"), F.coalesce(marked, F.lit(False)).alias("marked"), F.coalesce(also, F.lit(False)).alias("placed"))
+
+    parts = [
+        F.when(receipt | ((F.col("vgctvg") == "220") & (F.col("vgctms") == "250")),
+               part("stock", "vgngei", "vgctst", F.when(sample, zero).otherwise(units), F.when(sample, units).otherwise(zero), receipt)),
+        F.when(F.col("vgnsup").isNotNull(), part("support", "vgnsup", None, F.when(put_away & (F.col("vgctst") != "STD"), units).otherwise(zero), zero,
+                                                 receipt & ~hangs & ~sample, put_away)),
+        F.when(F.col("vgctvg").isin(PACKING_TYPES), part("item", "vgcart", "vgcact", units, zero, F.lit(True))),
+    ]
+    rows = with_day(stock_moves).select("day", F.inline(F.array_compact(F.array(*parts))))
+    return rows.groupBy("day", "kind", "key", "detail").agg(
+        F.sum("units").alias("units"), F.sum("samples").alias("samples"), F.max("marked").alias("marked"), F.max("placed").alias("placed"))
+
+
+# Counters of the daily report in its order.
+REPORT_MEASURES = ["unloading_goh", "flat_supports", "samples_units", "putaway_goh_units", "putaway_supports", "putaway_lane_supports",
+                   "putaway_mezzanine_supports", "picked_units", "picked_hanging", "picked_flat", "packed_hanging", "packed_flat",
+                   "shipped_parcels", "mezzanine_supports"]
+
+
+def daily_activity_report(stock_moves: DataFrame, prep_lines: DataFrame, supports: DataFrame, locations: DataFrame,
+                          articles: DataFrame, prep_parcels: DataFrame, shipments: DataFrame) -> DataFrame:
     """One row per day from the first to the last movement day, each counter zero-filled.
 
-    Counters are stacked into (day, measure, value) and pivoted with one
-    grouped aggregate, then joined to the calendar of days; the calendar is
-    generated from the range of movement days, one row per day.
+    The movements are read and summed once (``movement_totals``) and kept in the
+    shared folder; every counter adds up what it needs of that.  Lanes and
+    mezzanine are the receiving zones of the buckets A and C.
     """
-    def long(df, pairs):
-        return [df.select("day", F.lit(name).alias("measure"), F.col(col).cast("bigint").alias("value"))
-                for name, col in pairs]
-
-    rec = daily_receiving_counters(stock_moves)
-    put = daily_putaway(stock_moves, supports, locations)
-    put_goh = put.filter(F.col("zone_bucket") == "GOH").groupBy("day").agg(F.sum("units").alias("u"))
-    put_all = put.groupBy("day").agg(F.sum("supports").alias("s"))
-    pack = daily_pick_pack(stock_moves, articles)
-    hang = pack.filter(F.col("family") == "HANGING").select("day", F.col("packed_units").alias("h"))
-    flat = pack.filter(F.col("family") == "FLAT").select("day", F.col("packed_units").alias("f"))
-    parts = (long(rec, [("unloading_goh", "unloading_goh"), ("flat_supports", "flat_supports"),
-                        ("samples_units", "samples_units")])
-             + long(put_goh, [("putaway_goh_units", "u")]) + long(put_all, [("putaway_supports", "s")])
-             + long(daily_picking(prep_lines), [("picked_units", "picked_units")])
-             + long(hang, [("packed_hanging", "h")]) + long(flat, [("packed_flat", "f")])
-             + long(daily_shipped_parcels(stock_moves, stock_rows, prep_lines), [("shipped_parcels", "shipped_parcels")])
-             + long(daily_mezzanine(stock_moves, supports, locations), [("mezzanine_supports", "mezzanine_supports")]))
-    stacked = reduce(lambda a, b: a.unionByName(b), parts)
-    wide = stacked.groupBy("day").agg(*[F.sum(F.when(F.col("measure") == m, F.col("value"))).alias(m)
-                                        for m in REPORT_MEASURES])
-    bounds = with_day(stock_moves).agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    calendar = bounds.select(F.explode(F.sequence("d0", "d1")).alias("day"))
-    out = calendar.join(wide, "day", "left")
-    return out.select("day", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in REPORT_MEASURES],
-                      F.lit("").alias("samples_outbound"))
+    totals = movement_totals(stock_moves).checkpoint()
+
+    goh = F.col("detail") == HANGING_STOCK
+    received = totals.filter("kind = 'stock' and marked").groupBy("day").agg(
+        F.sum(F.when(goh, F.col("units"))).alias("unloading_goh"), F.sum("samples").alias("samples_units"))
+    moved = totals.filter("kind = 'support'").withColumnRenamed("key", "vgnsup")
+    flat = moved.filter("marked").groupBy("day").agg(F.count("*").alias("flat_supports"))
+    placed = moved.join(_support_places(supports, locations), "vgnsup", "left").withColumn("bucket", _zone_bucket())
+    put = F.col("placed") & F.col("bucket").isNotNull()
+    places = placed.groupBy("day", "vgnsup", "bucket").agg(  # a support may be known at several places
+        F.sum(F.when(put, F.col("units"))).alias("units"), F.max(put).alias("put"),
+        F.max(F.coalesce(F.col("emc1em").startswith(MEZZANINE_AISLES), F.lit(False))).alias("mezzanine"))
+    places = places.groupBy("day", "vgnsup").agg(
+        F.sum(F.when(F.col("bucket") == "GOH", F.col("units"))).alias("units"), F.count_if("put").alias("put"),
+        F.count_if(F.expr("put and bucket = 'A'")).alias("a"), F.count_if(F.expr("put and bucket = 'C'")).alias("c"), F.max("mezzanine").alias("mezzanine"))
+    lain = places.groupBy("day").agg(
+        F.sum("units").alias("putaway_goh_units"), F.sum("put").alias("putaway_supports"), F.sum("a").alias("putaway_lane_supports"),
+        F.sum("c").alias("putaway_mezzanine_supports"), F.count_if("mezzanine").alias("mezzanine_supports"))
+    items = _with_family(totals.filter("kind = 'item'"), articles, "detail", "key").groupBy("day", "hanging", "key").agg(F.sum("units").alias("units"))
+    packed = items.groupBy("day").agg(F.sum(F.when(F.col("hanging"), F.col("units"))).alias("packed_hanging"),
+                                      F.sum(F.when(~F.col("hanging"), F.col("units"))).alias("packed_flat"))
+    picked = _with_family(picked_items(prep_lines), articles, "p1cact", "p1cart").groupBy("day").agg(
+        F.sum("units").alias("picked_units"), F.sum(F.when(F.col("hanging"), F.col("units"))).alias("picked_hanging"),
+        F.sum(F.when(~F.col("hanging"), F.col("units"))).alias("picked_flat"))
+    calendar = (totals.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+                .select(F.explode(F.sequence("first", "last")).alias("day")))
+    parts = [received, flat, lain, packed, picked, daily_shipped_parcels(prep_parcels, prep_lines, shipments)]
+    wide = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("day").agg(
+        *[F.sum(m).alias(m) for m in REPORT_MEASURES])
+    return calendar.join(wide, "day", "left").select(
+        "day", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in REPORT_MEASURES], F.lit("").alias("samples_outbound"))
 
 
 def day_report(day: str, stock_moves: DataFrame, articles: DataFrame, prep_lines: DataFrame,
@@ -245,22 +265,27 @@ SELECT day, CASE {zones} ELSE 'OTHER' END AS zone_bucket,
   sum(CASE WHEN vgctst <> 'STD' THEN {_SIGNED_SQL} ELSE 0 END) AS units, count(DISTINCT m.vgnsup) AS supports
 FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m LEFT JOIN {places} p ON p.vgnsup = m.vgnsup
 WHERE day IS NOT NULL AND vgctvg = '010' AND {zone} IS DISTINCT FROM 'CONSIN' GROUP BY ALL"""
+    hangs = "EXISTS (SELECT 1 FROM articles WHERE cacact = {} AND caskuc = {} AND cahffg = 'H')"
+    wave = _DAY_SQL.replace("vgscre", "p1ssca").replace("vgacre", "p1anca").replace("vgmcre", "p1moca").replace("vgjcre", "p1joca")
     pick_pack = f"""
 WITH i AS (
-  SELECT day, CASE WHEN EXISTS (SELECT 1 FROM articles WHERE cacact = vgcact AND caskuc = vgcart AND cahffg = 'H') THEN 'HANGING' ELSE 'FLAT' END AS family, vgcart,
+  SELECT day, CASE WHEN {hangs.format('vgcact', 'vgcart')} THEN 'HANGING' ELSE 'FLAT' END AS family, vgcart,
          sum({_SIGNED_SQL}) AS net, count(DISTINCT vgncol) AS parcels
   FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) WHERE day IS NOT NULL AND vgctvg IN ('330', '340')
-  GROUP BY ALL)
-SELECT day, family, sum(net) AS packed_units, count(*) AS packed_items, sum(parcels) AS parcels
-FROM i WHERE net <> 0 GROUP BY ALL"""
-    shipped = f"""
-SELECT day, count(DISTINCT vgncol) AS shipped_parcels
-FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m
-WHERE day IS NOT NULL AND vgctvg IN ('330', '340') AND vgncol <> ' '
-  AND EXISTS (SELECT 1 FROM stock_rows g WHERE g.gencol = m.vgncol)
-  AND EXISTS (SELECT 1 FROM stock_rows g JOIN prep_lines l ON l.p1cdpo = g.gecdpo AND l.p1cact = g.gecact
-              AND l.p1nlpr = g.genprl WHERE g.genprl <> 0 AND g.gencol = m.vgncol)
-GROUP BY day"""
+  GROUP BY ALL),
+p AS (SELECT {wave} AS day, CASE WHEN {hangs.format('p1cact', 'p1cart')} THEN 'HANGING' ELSE 'FLAT' END AS family, p1qpre
+  FROM prep_lines WHERE p1qpre > 0),
+a AS (SELECT day, family, p1qpre AS picked_units, 1 AS picked_lines, 0 AS packed_units, 0 AS packed_items, 0 AS parcels FROM p
+  UNION ALL SELECT day, family, 0, 0, net, 1, parcels FROM i WHERE net <> 0)
+SELECT day, family, CAST(sum(picked_units) AS BIGINT) AS picked_units, CAST(sum(picked_lines) AS BIGINT) AS picked_lines,
+  CAST(sum(packed_units) AS BIGINT) AS packed_units, CAST(sum(packed_items) AS BIGINT) AS packed_items, CAST(sum(parcels) AS BIGINT) AS parcels
+FROM a WHERE day IS NOT NULL GROUP BY ALL"""
+    shipped = """
+SELECT CAST(shdtks AS DATE) AS day, count(DISTINCT prcncol) AS shipped_parcels
+FROM prep_parcels JOIN shipments ON shcdep = prccdpo AND shcact = prccact AND shnann = prcnann AND shnprp = prcnpre
+WHERE shttks = 1 AND shdtks IS NOT NULL
+  AND EXISTS (SELECT 1 FROM prep_lines WHERE p1cdpo = prccdpo AND p1cact = prccact AND p1nanp = prcnann AND p1npre = prcnpre)
+GROUP BY 1"""
     mezzanine = f"""
 SELECT day, count(DISTINCT m.vgnsup) AS mezzanine_supports
 FROM (SELECT *, {_DAY_SQL} AS day FROM stock_moves) m JOIN {places} p ON p.vgnsup = m.vgnsup

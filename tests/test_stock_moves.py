@@ -96,8 +96,12 @@ def test_signed_quantity_rules(spark):
 
 
 def test_stock_fact_extends_position(src):
-    df = stock.stock_fact(src.stock_rows, src.supports, src.locations, src.articles, src.barcodes,
-                          src.prep_lines, src.shipments)
+    tables = [src.stock_rows, src.supports, src.locations, src.articles, src.barcodes, src.item_variants, src.receipts, src.prep_parcels, src.shipments]
+    df = stock.stock_fact(*tables)
+    assert len(df.columns) == len(set(df.columns)) == 49  # the stock id and the 48 columns of the report
+    own = stock.stock_fact(*tables, scope=("001", "100"))
+    assert 0 < own.count() < df.count()
+    assert df.filter("preparation_family is not null and inbound_reference is not null").count() > 0
     pos = stock.stock_position(src.stock_rows, src.supports, src.locations, src.articles)
     assert df.count() == pos.count()
     from tests.compare import spark_rows

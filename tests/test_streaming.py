@@ -1,5 +1,7 @@
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -149,3 +151,22 @@ def test_stream_stock_net_with_snapshots(spark, small_dir, small, scratch):
     got = movements.stream_stock_net(spark, land, work, "stock_moves-*.parquet", 1, compact_every=2)
     assert sorted(os.listdir(os.path.join(work, "snapshots"))) == ["upto=1", "upto=3"]
     assert spark_rows(got) == spark_rows(net_movements(small.stock_moves))
+
+
+def test_batches_read_only_the_blocks_they_touch(spark, small_dir, scratch):
+    land, work = os.path.join(scratch, "land"), os.path.join(scratch, "w")
+    os.makedirs(land)
+    items, codes = (pq.read_table(os.path.join(small_dir, f"{t}.parquet")) for t in ("articles", "barcodes"))
+    pq.write_table(items, os.path.join(land, "articles-0.parquet"))
+    pq.write_table(codes, os.path.join(land, "barcodes-0.parquet"))
+    first = facts.stream_item_master(spark, land, work, "articles-*.parquet", "barcodes-*.parquet").collect()
+    blocks = {r.sku[:6] for r in first if r.sku}
+    assert {"700000", "800000"} <= blocks
+    # a file that cannot be read lies in the history of one block; the next batch touches the other
+    with open(os.path.join(work, "history/articles/_part=700000/batch_id=0/part-broken.parquet"), "w") as file:
+        file.write("not a table")
+    changed = items.filter(pc.equal(items["caskuc"], next(r.sku for r in first if (r.sku or "").startswith("8")))).slice(0, 1)
+    changed = changed.set_column(changed.schema.get_field_index("cacact"), "cacact", pa.array(["999"]))  # a made-up activity
+    pq.write_table(changed, os.path.join(land, "articles-1.parquet"))
+    second = facts.stream_item_master(spark, land, work, "articles-*.parquet", "barcodes-*.parquet").collect()
+    assert len(second) == len(first) + 1 and [r.activity for r in second].count("999") == 1
