@@ -20,6 +20,8 @@ LEAF = 512  # stretches of this size are compared in full
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1; very small and very large ones are first brought near 1 by powers of two, which changes no digit."""
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True, initial=0.0))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 

@@ -39,6 +39,7 @@ ASIDE_NAME = re.compile(_NAME.format(ASIDE_WORDS))
 HEADER_NAME = re.compile(_NAME.format("header"))
 MAIN_NAMES = frozenset(["main", "main-content", "content-main"])
 MAX_PERIOD = 3  # elements of a repeated group
+MAX_DEPTH = 150  # elements within each other that a wrapper tells apart
 SURE_PAGES = 8  # a text is part of the template if so many pages, and most of the host, share it while others differ as often
 
 
@@ -95,8 +96,13 @@ def scope_of(key: str, scope: str) -> str:
 
 
 def events(page: str) -> Iterator[tuple[str, str]]:
-    """("open", key), ("close", tag) and ("text", text) with missing end tags supplied; comments and scripts are left out."""
+    """("open", key), ("close", tag) and ("text", text) with missing end tags supplied; comments and scripts are left out.
+
+    What lies deeper than ``MAX_DEPTH`` elements counts as part of the element at
+    that depth; it is still cut into blocks.
+    """
     stack: list[str] = []
+    deeper: list[str] = []
     for m in TOKEN.finditer(page):
         if m["text"] is not None:
             yield "text", m["text"]
@@ -104,7 +110,13 @@ def events(page: str) -> Iterator[tuple[str, str]]:
         if m["tag"] is None:
             continue
         tag = m["tag"].lower()
+        if m["close"] and tag in deeper:
+            while deeper.pop() != tag:
+                pass
+            yield from (("open", tag), ("close", tag))
+            continue
         if m["close"]:
+            deeper.clear()
             if tag in stack:
                 while stack:
                     last = stack.pop()
@@ -112,6 +124,11 @@ def events(page: str) -> Iterator[tuple[str, str]]:
                     if last == tag:
                         break
             continue
+        if len(stack) >= MAX_DEPTH:
+            if tag not in EMPTY:
+                deeper = [*deeper[-MAX_DEPTH:], tag]
+            yield from (("open", element_key(tag, m["rest"])), ("close", tag))
+            continue
         if tag not in INLINE:
             ends = CLOSED_BY_BLOCK | {tag} if tag in CLOSED_BY_SAME else CLOSED_BY_BLOCK
             depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k] in ends or stack[k] not in INLINE), -1)

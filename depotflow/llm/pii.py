@@ -20,14 +20,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 Span = tuple[str, int, int]
 
-# Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнАВЕКМНОРСТХІЈЅαονρικτΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-                      "aeopcyxijsdhkmtbhABEKMHOPCTXIJSaovpiktABEZHIKMNOPTYX"))
+# Cyrillic, Greek and Turkish letters that look like Latin ones.
+LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнАВЕКМНОРСТХІЈЅαονρικτΑΒΕΖΗΙΚΜΝΟΡΤΥΧıİ",
+                      "aeopcyxijsdhkmtbhABEKMHOPCTXIJSaovpiktABEZHIKMNOPTYXiI"))
 INVISIBLE = "­​‌‍⁠﻿"
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+_OPEN, _CLOSE = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"  # blanks are tried from their first on, so long runs take no longer
 _DOT = rf"(?:{_OPEN}dot{_CLOSE}|\s+dot\s+)"
 REWRITES = re.compile(
     rf"(?P<at>{_OPEN}at{_CLOSE}|(?<=\w)\s+at\s+(?=[\w-]+{_DOT}\w))"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from functools import partial
 
 import numpy as np
 import tiktoken
@@ -12,6 +14,10 @@ from tokenizers import Tokenizer
 # How byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# ``tiktoken`` gives up on texts with several hundred thousand blanks in a row.
+LONG_BLANKS = 200_000
+BLANKS = re.compile(rf"\s{{{LONG_BLANKS}}}")
+
 
 def byte_values() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable ones for themselves, the rest from U+0100 on."""
@@ -47,10 +53,13 @@ class TextEncoder:
 
     def encode(self, texts: list[str], special: bool = False) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; with ``special``, written special tokens get their own id."""
-        if self.fast and special:
-            return [np.array(self.fast.encode(text, allowed_special="all"), "<u4").tobytes() for text in texts]
-        if self.fast:
-            return [np.array(self.fast.encode_ordinary(text), "<u4").tobytes() for text in texts]
+        if self.fast is None:
+            return self._encode_plainly(texts, special)
+        encode = partial(self.fast.encode, allowed_special="all") if special else self.fast.encode_ordinary
+        return [self._encode_plainly([text], special)[0] if len(text) >= LONG_BLANKS and BLANKS.search(text)
+                else np.array(encode(text), "<u4").tobytes() for text in texts]
+
+    def _encode_plainly(self, texts: list[str], special: bool) -> list[bytes]:
         self.tokenizer.encode_special_tokens = not special
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
