@@ -32,6 +32,8 @@ def test_second_load_keeps_the_fact(spark, small_dir, scratch):
     state = os.path.join(scratch, "state")
     first = _rows(jobs.item_master_load(spark, small_dir, state))
     assert first and _rows(jobs.item_master_load(spark, small_dir, state)) == first
+    batches = [spark.read.parquet(f.path).count() for f in os.scandir(f"{state}/staging")]
+    assert max(batches) == len(first) and 0 < min(batches) < len(first)  # the second takes only the latest changes
 
 
 def test_streams_read_tables_in_one_file(spark, small_dir):

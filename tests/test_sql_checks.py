@@ -10,7 +10,6 @@ import os
 import pytest
 
 from depotflow import jobs
-from depotflow.operators.loading import LoadRejected
 from tests.compare import assert_same, duck
 
 MODULES = ["depotflow.plans.items", "depotflow.plans.billing", "depotflow.plans.preparations",
@@ -45,10 +44,4 @@ def test_every_check_has_a_job():
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 def test_job_matches_check_sql_on_odd_rows(spark, odd_dir, odd_con, name):
-    try:
-        df = getattr(jobs, name)(spark, odd_dir)
-    except LoadRejected:
-        # a load refuses a batch with repeated or NULL keys; the sample holds both on purpose
-        assert name.endswith("_load")
-        return
-    assert_same(df, odd_con, PAIRS[name])
+    assert_same(getattr(jobs, name)(spark, odd_dir), odd_con, PAIRS[name])
