@@ -19,9 +19,10 @@ MASKS = ((0, 1, 2, 5, 6, 8), (0, 2, 3, 4, 5, 8), (0, 1, 2, 4, 6, 7), (0, 1, 3, 4
 SPAN = 9
 MIN_WORDS = 12
 MAX_REPLACED = 2
+LEAST_WORDS = 5  # an item of fewer words occurs in many texts by chance
 
 WORD = re.compile(r"\w+")
-STEPS = np.random.default_rng(9).integers(1, 1 << 63, SPAN, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+STEPS = np.random.default_rng(9).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -30,22 +31,29 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """One row per mask with the hash of the kept words at each start position."""
-    n = len(words) - SPAN + 1
-    if n < 1:
-        return np.zeros((len(MASKS), 0), np.uint64)
-    terms = [words[k:k + n] * STEPS[k] for k in range(SPAN)]
-    found = np.stack([np.sum([terms[k] for k in mask], axis=0) + STEPS[m] for m, mask in enumerate(MASKS)])
-    return found ^ (found >> np.uint64(31))
+def seeds(words: np.ndarray, whole: tuple[int, ...] = (), masks: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the kept words of each mask at each place where they fit, and those places.
+
+    ``whole`` adds the hashes of all stretches of these lengths, word for word.
+    """
+    terms = [words[k:] * STEPS[k] for k in range(min(len(words), max([SPAN, *whole])))]
+    found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for salt, kept in [*enumerate(MASKS if masks else ()), *((n, range(n)) for n in whole)]:
+        n = len(words) - kept[-1]
+        if n > 0:
+            found.append(np.sum([terms[k][:n] for k in kept], axis=0) + STEPS[salt])
+            places.append(np.arange(n))
+    hashes = np.concatenate(found)
+    return hashes ^ (hashes >> np.uint64(31)), np.concatenate(places)
 
 
 def overlap(text: np.ndarray, item: np.ndarray, shift: int, min_words: int, max_replaced: int) -> tuple[int, int, int]:
     """Where ``text`` repeats ``item`` laid at ``shift``: first word, word after the last, equal words.
 
     The stretch is the union of all windows of ``min_words`` words (of the whole
-    item, if shorter) with at most ``max_replaced`` other words; (0, 0, 0) if none.
+    item, if shorter, and then without other words) with at most ``max_replaced`` other words; (0, 0, 0) if none.
     """
+    max_replaced = max_replaced if len(item) >= min_words else 0
     low, high = max(0, shift), min(len(text), shift + len(item))
     window = min(min_words, len(item))
     if high - low < window:
@@ -68,10 +76,10 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     ``first_word``, ``end_word`` (word positions in the document), ``n_equal``
     (words of the stretch that are equal) and ``text_hash`` (``xxhash64`` of the
     document's text, to find the very row).  A document is listed if ``min_words``
-    words in a row, or a whole shorter item, recur in it with at most
-    ``max_replaced`` of them replaced.  Case and punctuation do not count.
-    Items of fewer words than a seed spans say too little and match nothing;
-    null and empty texts on either side match nothing either.  Repeated rows
+    words in a row recur in it with at most ``max_replaced`` of them replaced, or
+    a whole shorter item word for word.  Case and punctuation do not count.
+    Items of fewer than five words say too little and match nothing; null and
+    empty texts on either side match nothing either.  Repeated rows
     give one result; null ids are carried as they are.
 
     Only documents with a seed that passes a Bloom filter of the benchmark
@@ -90,14 +98,16 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
     def seed_items(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for item, words in zip(frame["item"], frame["words"]):
-                s = seeds(np.asarray(words, np.int64).view(np.uint64))
-                yield pd.DataFrame({"item": item, "seed": s.ravel().view(np.int64),
-                                    "item_place": np.tile(np.arange(s.shape[1]), len(s))})
+                n = len(words)
+                hashes, places = seeds(np.asarray(words, np.int64).view(np.uint64), () if n >= min_words else (n,), n >= min_words)
+                yield pd.DataFrame({"item": item, "seed": hashes.view(np.int64), "item_place": places})
 
     texts = items.withColumn("item", F.xxhash64("words"))
-    item_seeds = texts.select("item", "words").dropDuplicates(["item"]).mapInPandas(
+    item_seeds = texts.select("item", "words").dropDuplicates(["item"]).filter(F.size("words") >= LEAST_WORDS).mapInPandas(
         seed_items, "item long, seed long, item_place long")
-    n_seeds = len(MASKS) * (items.agg(F.sum(F.size("words"))).first()[0] or 0)
+    sizes = items.groupBy(F.least(F.size("words"), F.lit(min_words)).alias("n")).agg(F.sum(F.size("words")).alias("words")).collect()
+    short = tuple(sorted(r["n"] for r in sizes if LEAST_WORDS <= r["n"] < min_words))
+    n_seeds = len(MASKS) * sum(r["words"] for r in sizes)
     bloom = docs.sparkSession.sparkContext.broadcast(build_filter(item_seeds.select("seed"), n_seeds))
 
     def regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,18 +115,17 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "
             out = []
             for doc_id, text_hash, text in zip(frame["doc_id"], frame["text_hash"], frame["text"]):
                 words = word_hashes(text)
-                found = seeds(words)
-                hit = passing(found.ravel(), bloom.value)
+                found, places = seeds(words, short)
+                hit = passing(found, bloom.value)
                 if not len(hit):
                     continue
-                at = hit % found.shape[1]
-                order = np.argsort(at, kind="stable")
-                hit, at = hit[order], at[order]
+                hit = hit[np.argsort(places[hit], kind="stable")]
+                at = places[hit]
                 for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > min_words) + 1):
                     low = max(0, int(at[part[0]]) - min_words)
                     high = int(at[part[-1]]) + SPAN + min_words
                     out.append((doc_id, text_hash, low, words[low:high].view(np.int64),
-                                found.ravel()[hit[part]].view(np.int64), at[part] - low))
+                                found[hit[part]].view(np.int64), at[part] - low))
             yield pd.DataFrame(out, columns=["doc_id", "text_hash", "low", "words", "seeds", "places"])
 
     doc_type = docs.schema[id_col].dataType.simpleString()

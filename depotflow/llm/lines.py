@@ -16,9 +16,11 @@ from depotflow.llm.components import connected_components
 from depotflow.llm.filters import build_filter, passing
 
 MAX_EDITS = 2
-MIN_CHARS = 30  # shorter lines are too alike by chance and only match exactly
+MIN_CHARS = 30  # shorter lines are more alike by chance: one edit is allowed from SHORT_CHARS on, none below
+SHORT_CHARS = 15
 GROUP_LINES = 4096
-PAIRS = 4096  # pairs verified at once
+PAIRS = 4096  # pairs verified at once, fewer if their lines are long
+CELLS = 1 << 22
 
 
 def segments(length: int, n: int) -> list[tuple[int, int]]:
@@ -51,6 +53,17 @@ def segment_keys(line: str, edits: int = MAX_EDITS) -> bytes:
     return b"".join([digest(line[start:end], seed) for start, end, seed in key_places(len(line), edits)])
 
 
+def line_keys(line: str, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> bytes:
+    """The keys under which a line meets all lines that ``allowed_edits`` lets it match."""
+    keys = segment_keys(line, edits) if len(line) >= min_chars else b""
+    return keys + segment_keys(line, 1) if SHORT_CHARS <= len(line) <= min_chars else keys
+
+
+def allowed_edits(left: np.ndarray, right: np.ndarray, edits: int, min_chars: int) -> np.ndarray:
+    """Edits by which two lines of these lengths may differ: ``edits`` if both have ``min_chars``, else one."""
+    return np.where(np.minimum(left, right) >= min_chars, edits, min(1, edits))
+
+
 def pair_signature(line: str) -> int:
     """Parity of the counts of hashed character pairs; one edit turns at most four of the 64 bits."""
     codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
@@ -100,15 +113,25 @@ def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     return distance <= edits
 
 
+def _portions(rows: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut rows, in order of their lines' sizes, so that a portion holds few lines or short ones."""
+    while len(rows):
+        n = min(PAIRS, len(rows))
+        while n > 1 and n * size[rows[n - 1]] > CELLS:
+            n //= 2
+        yield rows[:n]
+        rows = rows[n:]
+
+
 def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``a``, ``b`` between hashes of the strings in column ``line`` that connect all within ``edits``."""
+    """Links ``a``, ``b`` between hashes of the strings in column ``line`` that connect all within their allowed edits."""
     def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
         seen: set[int] = set()
         for frame in frames:
             new = ~frame["h"].duplicated() & ~frame["h"].isin(seen)
             frame = frame[new]
             seen = (seen if len(seen) < 1_000_000 else set()) | set(frame["h"])
-            keys = [segment_keys(line, edits) for line in frame["line"]]
+            keys = [line_keys(line, edits, min_chars) for line in frame["line"]]
             owner = np.repeat(np.arange(len(frame)), np.array([*map(len, keys)], np.int64) // 8)
             yield frame, owner, np.frombuffer(b"".join(keys), "<u8")
 
@@ -116,7 +139,7 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
         for frame, owner, keys in keyed(frames):
             yield pd.DataFrame({"key": keys.view(np.int64), "h": frame["h"].to_numpy()[owner]})
 
-    long_lines = lines.filter(F.length("line") >= min_chars).select("line", F.xxhash64("line").alias("h"))
+    long_lines = lines.filter(F.length("line") >= min(min_chars, SHORT_CHARS)).select("line", F.xxhash64("line").alias("h"))
     shared = (long_lines.mapInPandas(only_keys, "key long, h long").groupBy("key")
               .agg(F.min("h").alias("low"), F.max("h").alias("high")).filter("low != high").select("key").checkpoint())
     bloom = lines.sparkSession.sparkContext.broadcast(build_filter(shared, shared.count()))
@@ -134,15 +157,17 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
         frame = frame.drop_duplicates(["key", "part", "h"], ignore_index=True)
         group = frame.groupby(["key", "part"], sort=False).ngroup().to_numpy()
         sign, text, forest = frame["sign"].to_numpy().view(np.uint64), frame["line"].to_numpy(), Forest(len(frame))
+        size = np.array([*map(len, text)])
         for d in range(1, int(np.bincount(group).max())):
             i = np.flatnonzero(group[d:] == group[:-d])
             i = i[np.bitwise_count(sign[i] ^ sign[i + d]) <= 4 * edits]
             i = i[forest.root[i] != forest.root[i + d]]
-            i = i[np.argsort([len(t) for t in text[i]], kind="stable")]
-            for low in range(0, len(i), PAIRS):
-                part = i[low:low + PAIRS]
-                close = part[within_edits([*text[part]], [*text[part + d]], edits)]
-                forest.link(close, close + d)
+            i = i[np.argsort(size[i], kind="stable")]
+            most = allowed_edits(size[i], size[i + d], edits, min_chars)
+            for allowed in np.unique(most):
+                for part in _portions(i[most == allowed], size):
+                    close = part[within_edits([*text[part]], [*text[part + d]], int(allowed))]
+                    forest.link(close, close + d)
         yield forest.joins(frame["h"].to_numpy())
 
     rows = long_lines.mapInPandas(candidates, "key long, h long, sign long, line string")
@@ -154,8 +179,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """``docs`` with every line kept only where it, or a near copy of it, first occurs.
 
     Lines of at least ``min_chars`` characters are one class if steps of up to
-    ``edits`` inserted, deleted or replaced characters link them; shorter ones
-    if they are equal.  The first place is that with the smallest id, then the
+    ``edits`` inserted, deleted or replaced characters link them; shorter ones, of 15
+    characters or more, by steps of one such edit; still shorter ones if they are equal.  The first place is that with the smallest id, then the
     smallest line number; null ids come last.  Blank lines stay.  Rows equal in
     id and text count as one document and are treated alike.  Adds column
     ``lines_removed``; a document may lose all its lines and then has an empty

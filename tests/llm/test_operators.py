@@ -87,6 +87,9 @@ def test_any_two_replaced_words_leave_a_seed():
     for a in range(size):
         for b in range(a):
             assert any(not {a - s, b - s} & set(mask) for mask in decontaminate.MASKS for s in range(size - max(mask)))
+            words = np.arange(size, dtype=np.uint64) * np.uint64(977) + np.uint64(5)
+            changed = np.where(np.isin(np.arange(size), (a, b)), np.uint64(3), words)
+            assert {*zip(*map(np.ndarray.tolist, decontaminate.seeds(words)))} & {*zip(*map(np.ndarray.tolist, decontaminate.seeds(changed)))}
 
 
 def test_tokens_equal_the_library():
