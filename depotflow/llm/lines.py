@@ -192,7 +192,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(line_links(lines.select("line"), edits, min_chars)).withColumnRenamed("node", "h")
     places = (lines.select("doc_id", "row", "place", F.xxhash64("line").alias("h")).join(classes, "h", "left")
               .select(F.coalesce("root", "h").alias("root"), F.struct(F.col("doc_id").isNull(), "doc_id", "place", "row").alias("at")))
-    first = places.groupBy("root").agg(F.min("at").alias("first"))
+    first = places.groupBy("root").agg(F.min("at").alias("first")).checkpoint()  # so that the join can split a very common line
     removed = (places.join(first, "root").filter("at != first")
                .groupBy(F.col("at.row").alias("__row")).agg(F.collect_set("at.place").alias("__places")))
     kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n', -1), (line, k) -> not array_contains(__places, k)), '\\n')")
