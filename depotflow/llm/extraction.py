@@ -7,7 +7,7 @@ import json
 import pickle
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotflow.session import run_folder
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.I | re.S)
@@ -40,6 +42,9 @@ HEADER_NAME = re.compile(_NAME.format("header"))
 MAIN_NAMES = frozenset(["main", "main-content", "content-main"])
 MAX_PERIOD = 3  # elements of a repeated group
 MAX_DEPTH = 150  # elements within each other that a wrapper tells apart
+MAX_PARTS = 48  # parts of an element whose order a wrapper keeps; more become one group in any order
+MAX_KINDS = 96  # kinds of elements in such a group; beyond these only tags count, not names
+ANY_ORDER = "(*)"
 SURE_PAGES = 8  # a text is part of the template if so many pages, and most of the host, share it while others differ as often
 
 
@@ -63,7 +68,7 @@ class Node:
         else:
             inner = "".join(k.expression() for k in self.kids)
             inner = f"<{self.key}>{inner}</{self.key.split('.')[0]}>" if self.key[0] != "(" else inner
-        mark = "+" * self.repeated + "?" * self.optional
+        mark = "+" * (self.repeated or self.key == ANY_ORDER) + "?" * self.optional
         return f"({inner}){mark}" if mark else inner
 
 
@@ -146,13 +151,19 @@ def events(page: str) -> Iterator[tuple[str, str]]:
 
 def merge(a: Node, b: Node, same_page: bool = False) -> Node:
     """One node for two of the same key: what only one has becomes optional, texts that differ become a slot."""
-    return Node(a.key, align(a.kids, b.kids, same_page), a.pages + b.pages * (not same_page), a.repeated or b.repeated,
+    return Node(a.key, align(a.kids, b.kids, same_page), max(a.pages, b.pages) if same_page else a.pages + b.pages, a.repeated or b.repeated,
                 a.optional or b.optional, a.chars + b.chars, a.linked + b.linked,
                 a.values if len(a.values) >= SURE_PAGES else a.values | b.values)
 
 
 def align(a: list[Node], b: list[Node], same_page: bool = False) -> list[Node]:
-    """Walk two token streams together; at a mismatch skip, as optional, the shorter stretch to the next match."""
+    """Walk two token streams together; at a mismatch skip, as optional, the shorter stretch to the next match.
+
+    Streams of more than ``MAX_PARTS`` parts lose their order, so that a wrapper
+    does not grow with every page that puts its parts differently.
+    """
+    if max(len(a), len(b)) > MAX_PARTS or any(side and side[0].key == ANY_ORDER for side in (a, b)):
+        return any_order(a, b, same_page)
     out, i, j = [], 0, 0
     while i < len(a) and j < len(b):
         if a[i].key == b[j].key:
@@ -173,7 +184,39 @@ def align(a: list[Node], b: list[Node], same_page: bool = False) -> list[Node]:
     for node in [*a[i:], *b[j:]]:
         node.optional = True
         out.append(node)
-    return out
+    return out if len(out) <= MAX_PARTS else any_order(out, [], True)
+
+
+def any_order(a: list[Node], b: list[Node], same_page: bool = False) -> list[Node]:
+    """One repeated group that holds every kind of part of both streams once, each optional."""
+    def kinds(side: list[Node], only_tags: bool) -> dict[str, Node]:
+        found: dict[str, Node] = {}
+        rest = side[::-1]
+        while rest:
+            node = rest.pop()
+            if node.key[0] == "(":
+                for kid in node.kids:
+                    kid.repeated |= node.repeated
+                rest += node.kids[::-1]
+                continue
+            key = node.key.split(".")[0] if only_tags else node.key
+            if key != node.key:
+                node = replace(node, key=key)
+            if key in found:
+                found[key] = merge(found[key], node, True)
+                found[key].repeated = True
+            else:
+                found[key] = node
+            found[key].optional = True
+        return found
+
+    for only_tags in (False, True):
+        parts, more = kinds(a, only_tags), kinds(b, only_tags)
+        if len(parts.keys() | more.keys()) <= MAX_KINDS:
+            break
+    for key, node in more.items():
+        parts[key] = merge(parts[key], node, same_page) if key in parts else node
+    return [Node(ANY_ORDER, [*parts.values()])]
 
 
 def fold(kids: list[Node]) -> list[Node]:
@@ -196,7 +239,7 @@ def fold(kids: list[Node]) -> list[Node]:
             if period > 1 and len(out) >= 2 * period and all(x.key == y.key for x, y in zip(out[-2 * period:-period], block)):
                 out[-2 * period:] = [Node(name, align(out[-2 * period:-period], block, True), repeated=True)]
                 break
-    return out
+    return out if len(out) <= MAX_PARTS else any_order(out, [], True)
 
 
 def page_wrapper(page: str) -> Node:
@@ -224,13 +267,15 @@ def is_main(key: str) -> bool:
     return not MAIN_NAMES.isdisjoint(key.split("."))
 
 
-def decisions(wrapper: Node) -> dict[str, float]:
-    """What tells where the article lies on pages without ``article`` and ``main``.
+def decisions(wrapper: Node) -> dict[str, float | None]:
+    """What the wrapper tells about each path of elements: how much article text a page with this path holds there.
 
-    For each path outside these, the unlinked text that a page with this path
-    holds there, without texts of the template; ``heaviest`` finds the article by it.
+    This is the unlinked text directly in the element, without texts of the
+    template; ``None`` where there is nothing but these.  ``article_elements``
+    finds the article by it.
     """
     texts: list[tuple[str, Node, bool]] = []
+    paths: set[str] = set()
 
     def visit(node: Node, path: str, scope: str, repeated: bool) -> None:
         if node.key == "#text":
@@ -240,6 +285,7 @@ def decisions(wrapper: Node) -> dict[str, float]:
             if is_aside(node.key, scope):
                 return
             path, scope = f"{path}/{node.key}", scope_of(node.key, scope)
+            paths.add(path)
         for kid in node.kids:
             visit(kid, path, scope, repeated or node.repeated or kid.repeated)
 
@@ -249,10 +295,10 @@ def decisions(wrapper: Node) -> dict[str, float]:
     pages: dict[str, int] = {}
     for path, node, repeated in texts:
         shared = len(node.values) == 1 and node.pages >= max(SURE_PAGES, wrapper.pages / 2) and not repeated
-        if not (shared and varied >= SURE_PAGES) and not any(is_main(key) or key.split(".")[0] == "article" for key in path.split("/")):
+        if not (shared and varied >= SURE_PAGES):
             sums[path] = sums.get(path, 0) + node.chars - 2 * node.linked
             pages[path] = max(pages.get(path, 0), node.pages)
-    return {path: round(n / pages[path], 1) for path, n in sorted(sums.items())}
+    return {path: round(sums[path] / pages[path], 1) if path in sums else None for path in sorted(paths)}
 
 
 def heaviest(weights: dict[str, float]) -> str:
@@ -269,12 +315,14 @@ def heaviest(weights: dict[str, float]) -> str:
     return max(total, key=lambda p: (total[p], -len(p), p), default="")
 
 
-def article_elements(keys: list[str], parents: list[int], paths: list[str], chars: list[int], aside: list[bool], weights: dict[str, float]) -> set[int]:
+def article_elements(keys: list[str], parents: list[int], paths: list[str], chars: list[int], aside: list[bool],
+                     weights: dict[str, float | None]) -> set[int]:
     """The elements of a page that hold its article, given the text directly in each element.
 
-    These are its own ``article`` elements, else ``main``, else the heaviest
-    path that the host's pages share with it.  What encloses them is no longer
-    marked in ``aside``, whatever its name.
+    Only places where the wrapper has text slots count, unless the page has
+    more template text than that.  Of these places, ``article`` elements come
+    first, then ``main``, then the path to which the wrapper gives most text.
+    What encloses the article is no longer marked in ``aside``, whatever its name.
     """
     tags = [key.split(".")[0] for key in keys]
 
@@ -283,7 +331,7 @@ def article_elements(keys: list[str], parents: list[int], paths: list[str], char
             aside[i] = False
             i = parents[i]
 
-    def texts() -> tuple[list[int], list[bool]]:
+    def texts(chars: list[int]) -> tuple[list[int], list[bool]]:
         """The text in each element without the asides below it, and whether the element lies in an aside."""
         held, outside = [*chars], [False]
         for i in range(len(keys) - 1, 0, -1):
@@ -295,10 +343,13 @@ def article_elements(keys: list[str], parents: list[int], paths: list[str], char
     for i, tag in enumerate(tags):
         if tag == "main":
             free(i)
-    held, outside = texts()
+    slots = [n if weights.get(path, n) is not None else 0 for path, n in zip(paths, chars)]
+    if 2 * texts(slots)[0][0] >= texts(chars)[0][0]:
+        chars = slots
+    held, outside = texts(chars)
     if frames := [i for i, tag in enumerate(tags) if tag == "form" and tags[parents[i]] == "body" and held[i] > held[0]]:
         free(frames[0])  # some sites put the whole page in a form
-        held, outside = texts()
+        held, outside = texts(chars)
     articles = [i for i, tag in enumerate(tags) if tag == "article" and held[i]]
     if found := {i for i in articles if not outside[i]}:
         return found
@@ -315,11 +366,15 @@ def article_elements(keys: list[str], parents: list[int], paths: list[str], char
     for path, n, out in zip(paths, chars, outside):
         if n and not out:
             own[path] = own.get(path, 0) + n
-    best = heaviest({path: weights[path] for path in own if weights.get(path, 0) > 0} or own)
-    return {i for i, path in enumerate(paths) if path == best}
+    best = heaviest({path: weights[path] for path in own if (weights.get(path) or 0) > 0} or own)
+    found = {i for i, path in enumerate(paths) if path == best}
+    above = {parents[i] for i in found}
+    if len(found) > 1 and len(above) == 1 and tags[min(above)] not in ("page", "html", "body"):
+        return above  # a row of equal sections belongs to the article around them
+    return found
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
+def main_text(page: str, weights: dict[str, float | None]) -> str:
     """The article's blocks, two line breaks between them, white space in each made single."""
     seen = list(events(page))
     keys, parents, paths, chars, aside, scopes, now = ["page"], [0], ["/page"], [0], [False], [""], 0
@@ -327,7 +382,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         if kind == "open":
             keys.append(value)
             parents.append(now)
-            paths.append(f"{paths[now]}/{value}")
+            path = f"{paths[now]}/{value}"
+            if path not in weights and (bare := f"{paths[now]}/{value.split('.')[0]}") in weights:
+                path = bare
+            paths.append(path)
             chars.append(0)
             aside.append(is_aside(value, scopes[now]))
             scopes.append(scope_of(value, scopes[now]))
@@ -424,16 +482,19 @@ def infer_wrappers(pages: DataFrame, spread: int = 64) -> DataFrame:
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: ``page_id``, ``url`` and ``text``.
 
-    The article is the page's own ``article``, else its ``main``; for other pages
-    a wrapper inferred from all pages of the host tells where it lies.  All its
-    text stays but for asides.  Null and empty pages, and pages without an
+    A wrapper inferred from all pages of the host tells where articles lie;
+    ``article`` and ``main`` elements are hints that rank its places.  All text
+    of the article stays but for asides.  Null and empty pages, and pages without an
     article, have an empty text.  Pages without a URL share one
     wrapper; repeated rows are kept; null ids are carried; other columns are ignored.
     """
     host = F.coalesce(F.regexp_extract(F.lower(F.col(url_col)), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
                         F.coalesce(html_col, F.lit("")).alias("html"))
-    rules = infer_wrappers(rows.select("host", "html")).select("host", "rules")
+    # Stored rules have a known size: while small they are broadcast, and no page is shuffled.
+    folder = run_folder(pages.sparkSession, "page_rules")
+    infer_wrappers(rows.select("host", "html")).select("host", "rules").write.parquet(folder)
+    rules = pages.sparkSession.read.schema("host string, rules string").parquet(folder)
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

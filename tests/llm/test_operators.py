@@ -3,6 +3,7 @@
 import functools
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -296,6 +297,34 @@ def test_names_of_asides_count_whole_and_never_around_the_article():
         assert host_texts([page]) == ["One"], page
 
 
+def test_the_wrapper_rejects_an_article_element_that_is_template():
+    # made-up pages: each host repeats the same teaser in an article element
+    teaser = f"<article class=teaser><p>{prose(15, 1)}</p></article>"
+    for layout in ("<div class=text><p>{}</p></div>", "<main><p>{}</p></main>", "<article class=story><p>{}</p></article>"):
+        texts = [prose(60, i) for i in range(10, 30)]
+        assert host_texts([f"<body>{teaser}{layout.format(t)}</body>" for t in texts]) == texts
+    copies = [f"<body>{teaser}</body>"] * 20
+    assert host_texts(copies) == [prose(15, 1)] * 20
+
+
+def test_wrappers_of_varied_pages_stay_small():
+    def page(i):
+        rng = random.Random(i)
+        names = ("p", "ul", "table", "h2", "pre", "section", *(f"p class={a}{b}" for a in "abcdefghijkl" for b in "mnopqrstuvwx"))
+        parts = [(name, prose(8, rng.random())) for name in rng.choices(names, k=rng.randrange(5, 120))]
+        body = "".join(f"<{name}>{text}</{name.split()[0]}>" for name, text in parts)
+        return f"<body><div class=top>Site</div><div class=story>{body}</div><div class=end>Made up</div></body>", "\n\n".join(t for _, t in parts)
+
+    pages = [page(i) for i in range(400)]
+    sizes = []
+    for n in (100, 400):
+        wrapper = functools.reduce(extraction.merge, (extraction.page_wrapper(p) for p, _ in pages[:n]))
+        sizes.append(len(pickle.dumps(wrapper)))
+    assert sizes[1] < 1.5 * sizes[0] and len(wrapper.expression()) < 20_000
+    rules = extraction.decisions(wrapper)
+    assert [extraction.main_text(p, rules) for p, _ in pages] == [text for _, text in pages]
+
+
 def test_texts_that_articles_share_stay():
     for tag in ("article", "main", "div class=text"):
         pages = [f"<body><div class=top>Site</div><{tag}><h2>Summary</h2><p>{prose(20, i)}</p></{tag.split()[0]}>" for i in range(20)]
