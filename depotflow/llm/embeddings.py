@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ CELL_DIMS = 4  # directions whose grid cells order the vectors
 BOX_DIMS = 16  # directions on which distances between blocks are bounded
 INTERVAL = 4096  # vectors of one stretch of the order
 LEAF = 512  # stretches of this size are compared in full
+TILE = 16  # a task compares up to so many stretches with as many others
+PART_STRETCHES = 1 << 20  # more than one part of the order can hold
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -115,18 +118,20 @@ def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
             yield frame
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() * PART_STRETCHES  # stretches are numbered along the order
         rest = []
         for frame in frames:
-            rest.append(frame)
-            if sum(map(len, rest)) >= INTERVAL:
-                yield stretch(pd.concat(rest))
-                rest = []
+            for start in range(0, len(frame), INTERVAL):
+                rest.append(frame.iloc[start:start + INTERVAL])
+                if sum(map(len, rest)) >= INTERVAL:
+                    yield stretch(pd.concat(rest), number)
+                    number, rest = number + 1, []
         if rest:
-            yield stretch(pd.concat(rest))
+            yield stretch(pd.concat(rest), number)
 
-    def stretch(frame: pd.DataFrame) -> pd.DataFrame:
+    def stretch(frame: pd.DataFrame, number: int) -> pd.DataFrame:
         at = np.stack(frame["at"])
-        return pd.DataFrame({"stretch": [frame["node"].iloc[0]], "nodes": [frame["node"].to_numpy()],
+        return pd.DataFrame({"stretch": [number], "nodes": [frame["node"].to_numpy()],
                              "copies": [frame["copies"].to_numpy()], "vectors": [np.stack(frame["embedding"]).tobytes()],
                              "low": [at.min(axis=0)], "high": [at.max(axis=0)]})
 
@@ -147,24 +152,41 @@ def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
                  "sum + pow(greatest(0D, x_low[k] - y_high[k], y_low[k] - x_high[k]), 2))")
     near = reach("x", 1).join(reach("y", 1), "cell").filter(gap <= radius * radius)
     pairs = near.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
-    sides = {side: stretches.select(F.col("stretch").alias(side), F.struct("nodes", "copies", "vectors").alias(f"of_{side}")) for side in "xy"}
+
+    # Pairs of one square of the order go to one task, which gets each of their stretches once.
+    tile = [F.floor(F.col(side) / (TILE * PART_STRETCHES)).alias(f"tile_{side}") for side in "xy"]
+    needed = (pairs.select(*tile, F.col("x").alias("stretch"), F.array("y").alias("others"))
+              .union(pairs.select(*tile, F.col("y").alias("stretch"), F.array().cast("array<long>")))
+              .groupBy("tile_x", "tile_y", "stretch").agg(F.flatten(F.collect_list("others")).alias("others")))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, held = None, {}
         for frame in frames:
-            for same, a, b in zip(frame["x"] == frame["y"], frame["of_x"], frame["of_y"]):
-                nodes = np.concatenate([a["nodes"], b["nodes"]])
-                copies = np.concatenate([a["copies"], b["copies"]])
-                x, y = (unit(np.frombuffer(s["vectors"]).reshape(len(s["nodes"]), -1)) for s in (a, b))
+            for row in frame.itertuples(index=False):
+                if now != (row.tile_x, row.tile_y):
+                    yield from compare_tile(held)
+                    now, held = (row.tile_x, row.tile_y), {}
+                held[row.stretch] = row
+        yield from compare_tile(held)
+
+    def compare_tile(held: dict) -> Iterator[pd.DataFrame]:
+        points = {name: unit(np.frombuffer(row.vectors).reshape(len(row.nodes), -1)) for name, row in held.items()}
+        places = {name: x @ axes for name, x in points.items()}
+        for a, row in held.items():
+            for b in row.others:
+                same, other = a == b, held[b]
+                nodes, copies = np.concatenate([row.nodes, other.nodes]), np.concatenate([row.copies, other.copies])
                 forest, links = Forest(len(nodes)), np.zeros(len(nodes))
-                for i, j in grid_join(x, y, (x @ axes, y @ axes), radius, cosine, same):
-                    j = j if same else j + len(x)
+                for i, j in grid_join(points[a], points[b], (places[a], places[b]), radius, cosine, same):
+                    j = j if same else j + len(row.nodes)
                     links += np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
                     forest.link(i, j)
                 some = np.flatnonzero(links)
                 yield pd.DataFrame({"a": nodes[some], "b": nodes[some], "n": links[some].astype(np.int64)})
                 yield forest.joins(nodes).assign(n=0)
 
-    found = (pairs.join(sides["x"], "x").join(sides["y"], "y").repartition("x", "y")
+    found = (needed.join(stretches.select("stretch", "nodes", "copies", "vectors"), "stretch")
+             .repartition("tile_x", "tile_y").sortWithinPartitions("tile_x", "tile_y")
              .mapInPandas(compare, "a long, b long, n long").checkpoint())
     roots = connected_components(found.filter("a != b"))
     sums = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))

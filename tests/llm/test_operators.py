@@ -204,6 +204,7 @@ def test_archives_round_trip(spark, scratch):
 
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "INTERVAL", 50)
+    monkeypatch.setattr(embeddings, "TILE", 3)
     monkeypatch.setattr(embeddings, "LEAF", 16)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 8))
