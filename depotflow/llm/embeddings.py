@@ -18,7 +18,7 @@ CELL_DIMS = 4  # directions whose grid cells order the vectors
 BOX_DIMS = 16  # directions on which distances between blocks are bounded
 INTERVAL = 4096  # vectors of one stretch of the order
 LEAF = 512  # stretches of this size are compared in full
-TILE = 16  # a task compares up to so many stretches with as many others
+TILE = 16  # a task compares up to so many stretches with as many others; fewer while there are few stretches
 PART_STRETCHES = 1 << 20  # more than one part of the order can hold
 
 
@@ -154,7 +154,8 @@ def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
     pairs = near.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
 
     # Pairs of one square of the order go to one task, which gets each of their stretches once.
-    tile = [F.floor(F.col(side) / (TILE * PART_STRETCHES)).alias(f"tile_{side}") for side in "xy"]
+    width = max(1, min(TILE, n_stretches // TILE))
+    tile = [F.floor(F.col(side) / (width * PART_STRETCHES)).alias(f"tile_{side}") for side in "xy"]
     needed = (pairs.select(*tile, F.col("x").alias("stretch"), F.array("y").alias("others"))
               .union(pairs.select(*tile, F.col("y").alias("stretch"), F.array().cast("array<long>")))
               .groupBy("tile_x", "tile_y", "stretch").agg(F.flatten(F.collect_list("others")).alias("others")))
