@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotflow.plans import audits, billing, departures, items, loads, movements, preparations, stock
+from depotflow.plans import audits, billing, departures, items, loads, movements, preparations, slotting, stock
 from depotflow.session import run_folder, state_folder
 from depotflow.sources import Sources
 
@@ -408,6 +408,10 @@ def day_report(spark, root, day="2025-08-25"):
     return daily.day_report(day, s.stock_moves, s.articles, s.prep_lines, s.prep_parcels, s.shipments)
 
 
+def slotting_neighbours(spark, root):
+    return slotting.slotting_neighbours(_src(spark, root).prep_lines)
+
+
 # Inbound
 
 def inbound_reconciliation(spark, root):

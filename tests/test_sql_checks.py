@@ -13,7 +13,7 @@ from depotflow import jobs
 from tests.compare import assert_same, duck
 
 MODULES = ["depotflow.plans.items", "depotflow.plans.billing", "depotflow.plans.preparations",
-           "depotflow.plans.stock", "depotflow.plans.movements", "depotflow.plans.audits", "depotflow.plans.daily", "depotflow.plans.inbound", "depotflow.plans.departures",
+           "depotflow.plans.stock", "depotflow.plans.movements", "depotflow.plans.audits", "depotflow.plans.daily", "depotflow.plans.inbound", "depotflow.plans.departures", "depotflow.plans.slotting",
            "depotflow.plans.loads", "depotflow.streaming.movements", "depotflow.streaming.shipments",
            "depotflow.streaming.facts"]
 
