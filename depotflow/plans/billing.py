@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.codes import (brand_label, capped, is_cancelled, padded_id, service_cluster,
@@ -67,25 +67,22 @@ GROUP BY p1cdpo, p1cact, p1nanp, p1npre, p1cart, p1cprp, p1cqal
 
 
 def split_matches(prep_splits: DataFrame) -> DataFrame:
-    """Winning split matches per preparation key, from the split table alone.
+    """Winning split matches per preparation key, from one scan of the split table.
 
     Every split row names a child and a mother; a preparation matched as a
-    child keeps only its child matches, otherwise its mother matches.  Both
-    roles are stacked with a priority; the best priority per preparation is a
-    partial-aggregated minimum, so even an order split into a huge number of
-    children never gathers its rows in one task, and the preparations
-    themselves are joined only once, afterwards.
+    child keeps only its child matches, otherwise its mother matches.  Equal
+    matches are reduced to one where they are read, so even an order split into
+    a huge number of children sends few rows to the task that ranks them.
     """
-    splits = prep_splits.select("kpcdep", "kpcact", "kprodp", "kpnaor", "kpnpor", "kpnacr", "kpnpcr")
-    role = lambda year, number, prio: splits.select(
-        F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"), F.col(year).alias("p1nanp"),
-        F.col(number).alias("p1npre"), F.col("kprodp").alias("sap_orderid"),
-        F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number"), F.lit(prio).alias("_prio"))
-    stacked = role("kpnacr", "kpnpcr", 1).unionByName(role("kpnaor", "kpnpor", 2)).distinct()
-    best = stacked.groupBy(*PREP_KEY).agg(F.min("_prio").alias("_prio"))
-    return (stacked.join(best, PREP_KEY + ["_prio"], "left_semi")
+    role = lambda year, number, rank: F.struct(F.col(year).alias("p1nanp"), F.col(number).alias("p1npre"), F.lit(rank).alias("rank"))
+    matches = prep_splits.select(
+        F.col("kpcdep").alias("p1cdpo"), F.col("kpcact").alias("p1cact"),
+        F.inline(F.array(role("kpnacr", "kpnpcr", 1), role("kpnaor", "kpnpor", 2))),
+        F.col("kprodp").alias("sap_orderid"), F.col("kpnaor").alias("mother_year"), F.col("kpnpor").alias("mother_number")).distinct()
+    best = F.min("rank").over(Window.partitionBy(*PREP_KEY))
+    return (matches.withColumn("best", best).filter("rank = best")
             .select(*PREP_KEY, "sap_orderid", "mother_year", "mother_number",
-                    F.when(F.col("_prio") == 1, "CHILD").otherwise("MOTHER").alias("prepa_type")))
+                    F.when(F.col("rank") == 1, "CHILD").otherwise("MOTHER").alias("prepa_type")))
 
 
 def mother_of(preps: DataFrame, prep_splits: DataFrame) -> DataFrame:
@@ -252,23 +249,20 @@ GROUP BY code
 """.format(slots=", ".join(SLOT_COLUMNS))
 
 
-def requested_services(prepared: DataFrame, prep_splits: DataFrame, service_requests: DataFrame,
-                       service_catalog: DataFrame) -> DataFrame:
-    """Requested quantity per prepared preparation, item, order, mother and service code.
+def with_requests(prepared: DataFrame, prep_splits: DataFrame, service_requests: DataFrame,
+                  service_catalog: DataFrame) -> DataFrame:
+    """Prepared lines with each service requested for their item at their mother preparation.
 
+    Mothers join the prepared lines themselves, so these are computed once.
     Requests are reduced to one row per order line group and code
-    (``service_quantities``) before they meet the preparations, so the join
-    carries aggregates rather than request rows.
+    (``service_quantities``) before they meet the lines, so the join carries
+    aggregates rather than request rows.
     """
-    items = prepared.select(*PREP_KEY, "p1cart").distinct()
-    wanted = mother_of(items, prep_splits).filter(F.col("mother_number").isNotNull())
-    asked = service_quantities(service_requests, service_catalog)
+    asked = service_quantities(service_requests, service_catalog).withColumnRenamed("changed", "vas_changed")
     on = ((F.col("clcdpo") == F.col("p1cdpo")) & (F.col("clcact") == F.col("p1cact"))
           & (F.col("clcart") == F.col("p1cart")) & (F.col("clrcde") == F.col("sap_orderid"))
           & (F.col("clnanp") == F.col("mother_year")) & (F.col("clnpre") == F.col("mother_number")))
-    return wanted.join(asked, on, "inner").select(
-        *PREP_KEY, "p1cart", "clrcde", "clnanp", "clnpre", "vas_code", "vas_cluster", "requested",
-        F.col("changed").alias("vas_changed"))
+    return prepared.join(split_matches(prep_splits), PREP_KEY).join(asked, on)
 
 
 def billing_vas(prep_lines: DataFrame, shipments: DataFrame, prep_splits: DataFrame,
@@ -282,17 +276,15 @@ def billing_vas(prep_lines: DataFrame, shipments: DataFrame, prep_splits: DataFr
     is the latest change of line, shipment and request; ``window`` keeps
     result rows whose ``updated_ts`` lies in ``[start, end)``.
     """
-    prepared = prepared_lines(prep_lines, shipments)
-    services = requested_services(prepared, prep_splits, service_requests, service_catalog)
     ships = (_ship_as_prep(shipments)
              .filter((F.col("shttkp") == 1) & (F.col("shthmk") != 1))
              .select(*PREP_KEY, "shdtkp", F.col("hvr_change_time").alias("sh_changed")))
     headers = preparations.filter(~is_cancelled()).select(
         *[F.col(h).alias(p) for h, p in zip(HEADER_KEY, PREP_KEY)])
     items = articles.select(F.col("cacact").alias("p1cact"), F.col("caskuc").alias("p1cart"), "cabrdc")
-    j = (prepared.join(services, PREP_KEY + ["p1cart"], "inner")
-         .join(ships, PREP_KEY, "inner")
-         .join(headers, PREP_KEY, "left_semi")
+    # all joins by preparation come first, so they share one partitioning
+    packed = prepared_lines(prep_lines, shipments).join(ships, PREP_KEY).join(headers, PREP_KEY, "left_semi")
+    j = (with_requests(packed, prep_splits, service_requests, service_catalog)
          .join(items, ["p1cact", "p1cart"], "left"))
     grouped = j.groupBy(
         F.lit("1.0").alias("version"),
