@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15  # words share vectors by hash, so the table has a fixed size
 DIMS = 32
 SPARSE = 4  # places of a word's index vector that are not zero
-HIDDEN = 32
-TRAIN_ROWS = 50_000  # labelled documents to fit on; more are sampled down to about this many
+HIDDEN = 128
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 CHUNK = 1 << 16
 
@@ -103,65 +102,103 @@ def pooled(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Network:
-    """Two-layer network on standardised inputs; ``temperature`` divides the logit."""
+    """Two-layer network on standardised inputs; ``temperature`` divides the logit.
+
+    The hidden units look in fixed random directions.  The output weights also
+    reach the inputs themselves, so that fitting them has one best solution.
+    """
 
     mean: np.ndarray
     scale: np.ndarray
-    w1: np.ndarray
-    b1: np.ndarray
-    w2: np.ndarray
-    b2: float = 0.0
+    hidden: np.ndarray
+    weights: np.ndarray
     temperature: float = 1.0
 
+    def units(self, x: np.ndarray) -> np.ndarray:
+        z = (x - self.mean) / self.scale
+        return np.hstack([np.ones((len(z), 1)), z, np.tanh(z @ self.hidden[1:] + self.hidden[0])])
+
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.tanh((x - self.mean) / self.scale @ self.w1 + self.b1) @ self.w2 + self.b2
+        return self.units(x) @ self.weights
 
     def score(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.logit(x) / self.temperature, -30, 30)))
 
 
-def _loss(logit: np.ndarray, y: np.ndarray) -> float:
-    return float(np.mean(np.logaddexp(0, np.where(y == 1, -logit, logit))))
+def _losses(logit: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, np.where(y == 1, -logit, logit))
+
 
+def summed(rows: DataFrame, table_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of the tables that ``table_of`` makes from batches of inputs ``x`` and labels ``y``.
 
-def fit(x: np.ndarray, y: np.ndarray, epochs: int = 60, batch: int = 256, rate: float = 3e-3) -> Network:
-    """Train with Adam on four fifths of the rows; set the temperature on the rest."""
+    Every task adds up its batches and a shuffle adds up the tasks' tables line by line,
+    so neither the driver nor a task holds more than a few tables.
+    """
+    def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = 0.0
+        for frame in frames:
+            if len(frame):
+                table = table + table_of(np.stack(frame["x"]).astype(np.float64), frame["y"].to_numpy(np.float64))
+        if np.ndim(table):
+            yield pd.DataFrame({"line": np.arange(len(table)), "sums": list(table)})
+
+    def add(frame: pd.DataFrame) -> pd.DataFrame:
+        # in order of size, so that the sum does not depend on which task ends first
+        return pd.DataFrame({"line": frame["line"][:1], "sums": [np.sort(np.stack(frame["sums"]), axis=0).sum(axis=0)]})
+
+    schema = "line int, sums array<double>"
+    found = rows.mapInPandas(gather, schema).groupBy("line").applyInPandas(add, schema).toPandas().sort_values("line")
+    return np.stack(found["sums"]) if len(found) else np.zeros((0, 0))
+
+
+def fit(rows: DataFrame, steps: int = 25) -> Network:
+    """Fit the output weights on four fifths of the rows by Newton's method; set the temperature on the rest.
+
+    ``rows`` holds ``x``, ``y`` and ``rest``.  Each step is one pass over all of them.
+    """
+    train, rest = rows.filter("not rest").select("x", "y"), rows.filter("rest").select("x", "y")
+    count, total, squares = summed(rows.select("x", "y"), lambda x, y: np.stack([np.full(x.shape[1], len(x)), x.sum(axis=0), np.square(x).sum(axis=0)]))
+    mean, width = total / count, len(total)
     rng = np.random.default_rng(3)
-    order = rng.permutation(len(y))
-    held, train = order[:len(y) // 5], order[len(y) // 5:]
-    net = Network(x.mean(axis=0), x.std(axis=0) + 1e-6, rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)),
-                  np.zeros(HIDDEN), rng.normal(0, HIDDEN ** -0.5, HIDDEN))
-    names = ("w1", "b1", "w2", "b2")
-    first = {k: np.zeros_like(getattr(net, k)) for k in names}
-    second = {k: np.zeros_like(getattr(net, k)) for k in names}
-    z, step = (x - net.mean) / net.scale, 0
-    for _ in range(max(epochs, 3000 * batch // max(1, len(train))) if len(train) < 20_000 else epochs // 3):
-        rng.shuffle(train)
-        for low in range(0, len(train), batch):
-            rows, step = train[low:low + batch], step + 1
-            hidden = np.tanh(z[rows] @ net.w1 + net.b1)
-            error = (1 / (1 + np.exp(-np.clip(hidden @ net.w2 + net.b2, -30, 30))) - y[rows]) / len(rows)
-            back = np.outer(error, net.w2) * (1 - hidden ** 2)
-            slope = {"w1": z[rows].T @ back + 1e-4 * net.w1, "b1": back.sum(axis=0),
-                     "w2": hidden.T @ error + 1e-4 * net.w2, "b2": error.sum()}
-            for k in names:
-                first[k] = 0.9 * first[k] + 0.1 * slope[k]
-                second[k] = 0.999 * second[k] + 0.001 * slope[k] ** 2
-                move = first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
-                setattr(net, k, getattr(net, k) - rate * move)
-    if len(held):
-        logit = net.logit(x[held])
-        net.temperature = min(np.geomspace(0.25, 8, 61), key=lambda t: _loss(logit / t, y[held]))
+    hidden = np.vstack([rng.uniform(-1, 1, HIDDEN), rng.normal(0, width ** -0.5, (width, HIDDEN))])
+    net = Network(mean, np.sqrt(np.maximum(0, squares / count - np.square(mean))) + 1e-6, hidden, np.zeros(1 + width + HIDDEN))
+
+    def slopes(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        units = net.units(x)
+        logit = units @ net.weights
+        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        return np.column_stack([units.T @ (units * (p * (1 - p))[:, None]), units.T @ (p - (y == 1)),
+                                np.full(units.shape[1], _losses(logit, y).sum())])
+
+    best, least, move = net.weights, np.inf, np.zeros_like(net.weights)
+    for _ in range(steps):
+        table = summed(train, slopes)
+        if not len(table):
+            break
+        loss = table[0, -1] + np.square(net.weights).sum() / 2
+        if loss > least:  # the step went too far
+            move = move / 2
+        else:
+            gain, best, least = least - loss, net.weights, loss
+            if gain < 1e-6 * loss:
+                break
+            move = -np.linalg.solve(table[:, :-2] + np.eye(len(table)), table[:, -2] + best)
+        net.weights = best + move
+    net.weights = best
+    scales = np.geomspace(0.25, 8, 61)
+    losses = summed(rest, lambda x, y: np.stack([[_losses(net.logit(x) / t, y).sum() for t in scales]]))
+    if len(losses):
+        net.temperature = float(scales[losses[0].argmin()])
     return net
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "quality", train_rows: int = TRAIN_ROWS) -> DataFrame:
+                   label_col: str = "quality") -> DataFrame:
     """Score every whole text: ``doc_id``, ``text_hash`` (``xxhash64`` of the text) and ``score`` (0 to 1).
 
-    ``labels`` holds the rows to learn from, 1 for good text; at most about
-    ``train_rows`` of them, chosen by a hash, are used.  Word vectors come from
-    all of ``docs``; only the text enters a score.  Null and empty texts are
+    ``labels`` holds the rows to learn from, 1 for good text; all of them are used.
+    Word vectors come from all of ``docs``; only the text enters a score.  Null and empty texts are
     scored like texts without words; repeated rows are scored each; labels that
     are null, of a null id or without a document are ignored.  If no label is
     left, or only one kind, every score is the share of label 1 (0.5 without labels).
@@ -180,13 +217,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     doc_type = rows.schema["doc_id"].dataType.simpleString()
     inputs = rows.withColumn("text_hash", F.xxhash64("text")).mapInPandas(
         pool, f"doc_id {doc_type}, text_hash long, x array<float>").checkpoint()
-    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("y")).dropna().groupBy("doc_id").agg(F.min("y").alias("y"))
-    share = min(1.0, train_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    learn = inputs.dropDuplicates(["doc_id"]).join(chosen, "doc_id").select("doc_id", "x", "y").toPandas().sort_values("doc_id")
-    y = learn["y"].to_numpy(np.float64)
-    net = fit(np.stack(learn["x"]).astype(np.float64), y) if len(np.unique(y)) == 2 else None
-    constant = float(y.mean()) if len(y) else 0.5
+    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("y")).dropna().groupBy("doc_id").agg(F.min("y").alias("y"))
+    learn = (inputs.dropDuplicates(["doc_id"]).join(known, "doc_id")
+             .select("x", "y", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("rest")).checkpoint())
+    kinds = learn.agg(F.avg("y").alias("share"), F.count_distinct("y").alias("n")).first()
+    net = fit(learn) if kinds["n"] == 2 else None
+    constant = 0.5 if kinds["share"] is None else float(kinds["share"])
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -154,6 +154,21 @@ def test_quality_on_held_out_documents(spark, nothing):
     assert quality.quality_scores(nothing, rows.select("doc_id", "quality")).count() == 0
 
 
+def test_quality_learns_from_every_label(spark):
+    # made-up texts: one poor document among 100,000
+    poor = 77
+    while spark.range(1).select(F.pmod(F.xxhash64(F.lit(poor).cast("long")), F.lit(1_000_000)) < 500_000).first()[0] or (
+            spark.range(1).select(F.pmod(F.xxhash64(F.lit(poor).cast("long")), F.lit(5)) == 0).first()[0]):
+        poor += 1
+    rows = spark.range(100_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == poor, "buy cheap buy cheap").otherwise("a plain line of text").alias("text"),
+        (F.col("id") != poor).cast("int").alias("quality"))
+    scores = quality.quality_scores(rows.select("doc_id", "text"), rows.select("doc_id", "quality"))
+    found = scores.groupBy((F.col("doc_id") == poor).alias("poor")).agg(F.max("score").alias("high"), F.min("score").alias("low"))
+    score = {r.poor: r for r in found.collect()}
+    assert score[True].high < score[False].low - 0.1
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
