@@ -8,31 +8,44 @@ from pyspark.sql import functions as F
 from depotflow.plans.preparations import PREP_KEY
 
 
+PAIRS_PER_TASK = 2_000_000  # so that a task counts and ranks its pairs in memory
+
+
 def slotting_neighbours(prep_lines: DataFrame) -> DataFrame:
     """For every picked item, the other item of its activity most closely tied to it in the same preparations.
 
     The tie's strength is the number of preparations with both items, divided by
-    that with at least one of them.  Pairs are counted where they are made, so a
-    shuffle holds each pair of items once per task, not once per preparation; a
-    preparation with very many items is split over tasks by adaptive execution.
+    that with at least one of them.  Items travel as numbers.  Each item of a preparation
+    is sent once, with the list of those that are picked more often: lists of the busiest
+    items stay short, and all lists of an item meet in one task, which counts its pairs.
     """
     held = (prep_lines.filter((F.col("p1qpre") > 0) & F.col("p1cart").isNotNull())
             .select(*PREP_KEY, F.col("p1cart").alias("item")).distinct())
-    counts = held.groupBy("p1cact", "item").agg(F.count("*").alias("preparations"))
-    pairs = (held.join(held.withColumnRenamed("item", "other"), PREP_KEY).filter("item < other")
-             .groupBy("p1cact", "item", "other").agg(F.count("*").alias("together")))
-    sized = (pairs.join(counts, ["p1cact", "item"])
-             .join(counts.select("p1cact", F.col("item").alias("other"), F.col("preparations").alias("other_preparations")), ["p1cact", "other"]))
-    both = F.explode(F.array(F.struct("item", "preparations", F.col("other").alias("neighbour")),
-                             F.struct(F.col("other").alias("item"), F.col("other_preparations").alias("preparations"), F.col("item").alias("neighbour"))))
-    either = F.col("preparations") + F.col("other_preparations") - F.col("together")
-    # 19 decimal places tell any two fractions of up to three billion preparations apart
-    exact = F.col("together").cast("decimal(19,0)") / either.cast("decimal(19,0)")
-    ranked = sized.select("p1cact", both.alias("of"), F.struct((-exact).alias("rank"), (-F.col("together")).alias("less"), either.alias("either")).alias("tie"))
-    best = (ranked.groupBy("p1cact", "of.item", "of.preparations")
-            .agg(F.min(F.struct("tie.rank", "tie.less", "of.neighbour", "tie.either")).alias("best")))
-    return best.select("p1cact", "item", "preparations", "best.neighbour", (-F.col("best.less")).alias("together"),
-                       (-F.col("best.less") / F.col("best.either")).alias("strength"))
+    # numbered in the order of their codes, so that the smaller number wins a tie
+    items = (held.groupBy("p1cact", "item").agg(F.count("*").alias("preparations")).sort("p1cact", "item")
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    picked = (held.join(items, ["p1cact", "item"]).groupBy(*PREP_KEY)
+              .agg(F.sort_array(F.collect_list(F.struct("preparations", "id"))).alias("held"))
+              .select("held").filter(F.size("held") > 1).checkpoint())
+    n_pairs = picked.agg(F.sum(F.size("held") * (F.size("held").cast("long") - 1) / 2)).first()[0] or 0
+    busier = F.slice("held", F.col("place") + 2, F.size("held"))
+    lists = (picked.select("held", F.posexplode("held").alias("place", "one")).filter(F.col("place") < F.size("held") - 1)
+             .select("one.id", "one.preparations", busier["id"].alias("others"), busier["preparations"].alias("sizes")))
+    pairs = (lists.repartition(1 + int(n_pairs // PAIRS_PER_TASK), "id")
+             .select("id", "preparations", F.explode(F.arrays_zip("others", "sizes")).alias("other"))
+             .groupBy("id", "preparations", F.col("other.others").alias("other"), F.col("other.sizes").alias("size"))
+             .agg(F.count("*").alias("together"))
+             .select("id", "other", "together", (F.col("preparations") + F.col("size") - F.col("together")).alias("either")))
+    # 62 binary places tell any two fractions of up to two billion preparations apart
+    high, rest = "together * 2147483648 div either", "together * 2147483648 % either"
+    rank = F.expr(f"({high}) * 2147483648 + ({rest}) * 2147483648 div either")
+    sides = F.explode(F.array(F.struct("id", F.col("other").alias("neighbour")), F.struct(F.col("other").alias("id"), F.col("id").alias("neighbour"))))
+    best = (pairs.select(sides.alias("of"), (-rank).alias("rank"), (-F.col("together")).alias("less"), "either").groupBy("of.id")
+            .agg(F.min(F.struct("rank", "less", "of.neighbour", "either")).alias("best")))
+    names = items.select(F.col("id").alias("near"), F.col("item").alias("neighbour"))
+    return (best.join(items, "id").join(names, F.col("best.neighbour") == F.col("near"))
+            .select("p1cact", "item", "preparations", "neighbour", (-F.col("best.less")).alias("together"),
+                    (-F.col("best.less") / F.col("best.either")).alias("strength")))
 
 
 SLOTTING_NEIGHBOURS_SQL = """

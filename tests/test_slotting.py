@@ -25,3 +25,8 @@ def test_ties_and_odd_lines(spark):
     got = {r.item: (r.preparations, r.neighbour, r.together, r.strength) for r in slotting.slotting_neighbours(_lines(spark, rows)).collect()}
     assert got == {"A": (4, "C", 2, 0.5), "B": (3, "A", 2, 0.4), "C": (2, "A", 2, 0.5), "E": (1, "F", 1, 1.0), "F": (1, "E", 1, 1.0), "G": (1, "E", 1, 1.0)}
     assert slotting.slotting_neighbours(_lines(spark, [])).count() == 0
+
+
+def test_pairs_travel_as_numbers(spark, sf_dir):
+    plan = jobs.slotting_neighbours(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(p1cact#" not in plan and "p1npre" not in plan
