@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from depotflow import jobs
 from depotflow.plans import movements as mv, stock
 from depotflow.sources import Sources
 from tests.compare import assert_same, duck
@@ -108,3 +111,14 @@ def test_stock_fact_extends_position(src):
     assert spark_rows(df.select(*stock.STOCK_POSITION_COLUMNS)) == spark_rows(pos)
     hidden = df.filter((F.col("invoiced_flag") == 1) & (F.col("sap_visibility") != "NOT_VISIBLE")).count()
     assert hidden == 0
+
+
+def test_stock_without_parcel_is_spread(spark, sf_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.stock_fact(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = re.findall(r"hashpartitioning\((gecdpo#\w+, gecact#\w+, gencol#\w+, \w+)#", plan)
+    assert keys and all(key.endswith("_spread") for key in keys)
