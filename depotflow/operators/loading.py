@@ -202,9 +202,9 @@ class FactStore:
     def current(self, name: str, like: DataFrame) -> DataFrame:
         return self._read(name, like.schema, self.control.state(name).parts)
 
-    def stage(self, df: DataFrame, run_id: str) -> DataFrame:
-        """Compute a batch once: write it below the root and read it again."""
-        path = f"{self.root}/staging/{run_id}"
+    def stage(self, df: DataFrame, run_id: str | None = None) -> DataFrame:
+        """Compute rows once: write them below the root and read them again."""
+        path = f"{self.root}/staging/{run_id or _run_id()}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -226,7 +226,11 @@ class FactStore:
         old = self._read(name, batch.schema, {part: of for part, of in state.parts.items() if part in touched})
         if affected is not None:
             old = null_safe_anti(old, affected, keys)
-        written = self._write(name, upsert(old, batch, keys) if affected is None else old.unionByName(batch), run_id)
+        if touched.isdisjoint(state.parts):  # nothing to replace
+            rows = batch
+        else:
+            rows = upsert(old, batch, keys) if affected is None else old.unionByName(batch)
+        written = self._write(name, rows, run_id)
         self.control.commit(name, state, watermark, run_id, dict.fromkeys(touched, 0) | written)
         kept = {part: of for part, of in state.parts.items() if part not in touched}
         return LoadState(watermark, state.number + 1, kept | {part: (run_id, rows) for part, rows in written.items()})

@@ -9,6 +9,7 @@ duplicates that break the next load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,11 @@ def _billing(src: Sources) -> DataFrame:
                        src.service_catalog, src.preparations, src.articles)
 
 
-def billing_increment(src: Sources, since) -> DataFrame:
+def _as_is(keys: DataFrame) -> DataFrame:
+    return keys
+
+
+def billing_increment(src: Sources, since, stage: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Billing rows with ``updated_ts >= since``, computed only for the preparations that changed.
 
     A billing row's change time is the latest change of its lines, its
@@ -42,12 +47,13 @@ def billing_increment(src: Sources, since) -> DataFrame:
     are found from filtered scans (the bound reaches the Parquet reader), and
     billing is computed over all their lines and requests, so totals stay
     whole.  Before the no-change floor every row qualifies and the whole
-    product is returned.
+    product is returned.  ``stage`` may write the keys of what changed and read them
+    again: their size is then known, and few keys reach the large tables without a shuffle.
     """
     from depotflow.functions.dates import NO_CHANGE_TS
     from depotflow.operators.windows import ts_lit
     from depotflow.plans.billing import split_matches
-    from depotflow.plans.preparations import PREP_KEY, SHIP_KEY
+    from depotflow.plans.preparations import HEADER_KEY, PREP_KEY, SHIP_KEY
     from pyspark.sql import functions as F
     bound = ts_lit(since)
     if since <= datetime.fromisoformat(NO_CHANGE_TS):
@@ -60,10 +66,15 @@ def billing_increment(src: Sources, since) -> DataFrame:
         F.col("clnanp").alias("mother_year"), F.col("clnpre").alias("mother_number")).distinct()
     by_requests = split_matches(src.prep_splits).join(
         asked, ["p1cdpo", "p1cact", "sap_orderid", "mother_year", "mother_number"], "left_semi").select(*PREP_KEY)
-    touched = by_lines.unionByName(by_ships).unionByName(by_requests).distinct()
+    touched = stage(by_lines.unionByName(by_ships).unionByName(by_requests).distinct())
+    mothers = stage(split_matches(src.prep_splits).join(touched, PREP_KEY, "left_semi").select(
+        F.col("p1cdpo").alias("clcdpo"), F.col("p1cact").alias("clcact"), F.col("sap_orderid").alias("clrcde"),
+        F.col("mother_year").alias("clnanp"), F.col("mother_number").alias("clnpre")).distinct())
     lines = src.prep_lines.join(touched, PREP_KEY, "left_semi")
-    rows = billing_vas(lines, src.shipments, src.prep_splits, src.service_requests, src.service_catalog,
-                       src.preparations, src.articles)
+    ships = src.shipments.join(touched.select(*[F.col(p).alias(s) for s, p in zip(SHIP_KEY, PREP_KEY)]), SHIP_KEY, "left_semi")
+    heads = src.preparations.join(touched.select(*[F.col(p).alias(h) for h, p in zip(HEADER_KEY, PREP_KEY)]), HEADER_KEY, "left_semi")
+    requests = src.service_requests.join(mothers, mothers.columns, "left_semi")
+    rows = billing_vas(lines, ships, src.prep_splits, requests, src.service_catalog, heads, src.articles)
     return rows.filter(F.col("updated_ts") >= bound)
 
 
@@ -74,7 +85,7 @@ def load_billing_vas(store: FactStore, src: Sources, overlap_hours: int = 4) ->
     """
     from depotflow.operators.windows import cutoff
     since = cutoff(store.control.state(BILLING_OBJECT).watermark, overlap_hours)
-    return store.incremental_load(BILLING_OBJECT, billing_increment(src, since), "updated_ts", BILLING_KEY,
+    return store.incremental_load(BILLING_OBJECT, billing_increment(src, since, store.stage), "updated_ts", BILLING_KEY,
                                   BILLING_MERGE_KEY, overlap_hours)
 
 
@@ -87,7 +98,7 @@ def rebuild_billing_vas(store: FactStore, src: Sources) -> LoadResult:
     return store.full_rebuild(BILLING_OBJECT, _billing(src), "updated_ts")
 
 
-def item_increment(src: Sources, since) -> DataFrame:
+def item_increment(src: Sources, since, stage: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Item-master rows with ``updated_date >= since``, computed only for the SKUs that changed.
 
     A row's change time is the later of the item's and its chosen barcode's,
@@ -103,7 +114,7 @@ def item_increment(src: Sources, since) -> DataFrame:
     by_items = src.articles.filter(F.col("cadmaj") >= bound).select(F.col("caskuc").alias("sku"))
     stamp = timestamp_from_parts("vismaj", "viamaj", "vimmaj", "vijmaj", "vihmaj")
     by_codes = src.barcodes.filter(stamp >= bound).select(F.col("vicart").alias("sku"))
-    touched = by_items.unionByName(by_codes).distinct()
+    touched = stage(by_items.unionByName(by_codes).distinct())
     arts = src.articles.join(touched, F.col("caskuc") == F.col("sku"), "left_semi")
     codes = src.barcodes.join(touched, F.col("vicart") == F.col("sku"), "left_semi")
     return item_master(arts, codes).filter(F.col("updated_date") >= bound)
@@ -116,7 +127,7 @@ def load_item_master(store: FactStore, src: Sources, overlap_hours: int = 4) ->
     """
     from depotflow.operators.windows import cutoff
     since = cutoff(store.control.state(ITEM_OBJECT).watermark, overlap_hours)
-    return store.incremental_load(ITEM_OBJECT, item_increment(src, since), "updated_date",
+    return store.incremental_load(ITEM_OBJECT, item_increment(src, since, store.stage), "updated_date",
                                   ITEM_KEY, ITEM_KEY, overlap_hours)
 
 
@@ -184,7 +195,7 @@ def outbound_batch(src: Sources) -> DataFrame:
                            src.supports, src.locations, services, extras=[stored])
 
 
-def outbound_increment(src: Sources, since) -> DataFrame:
+def outbound_increment(src: Sources, since, stage: Callable[[DataFrame], DataFrame] = _as_is) -> DataFrame:
     """Outbound rows with ``updated_date >= since``, computed only for the preparations that changed.
 
     A row's change time is the latest change of its lines and of its mother and
@@ -207,8 +218,9 @@ def outbound_increment(src: Sources, since) -> DataFrame:
     orders = ships.filter(F.col("shnann") == 0).select(F.col("shcdep").alias("pecdpo"),
                                                        F.col("shcact").alias("pecact"),
                                                        F.col("shrdor").alias("perodp")).distinct()
+    orders = stage(orders)
     by_mother = src.preparations.join(orders, ["pecdpo", "pecact", "perodp"], "left_semi").select(*HEADER_KEY)
-    touched = by_lines.unionByName(by_child).unionByName(by_mother).distinct()
+    touched = stage(by_lines.unionByName(by_child).unionByName(by_mother).distinct())
     heads = src.preparations.join(touched, HEADER_KEY, "left_semi")
     lines = src.prep_lines.join(touched.select(*[F.col(h).alias(p) for h, p in zip(HEADER_KEY, PREP_KEY)]),
                                 PREP_KEY, "left_semi")
@@ -224,7 +236,7 @@ def load_outbound(store: FactStore, src: Sources, overlap_hours: int = 4) -> Loa
     from depotflow.operators.windows import cutoff
     from depotflow.plans.outbound import OUTBOUND_FACT_NUMBERS, OUTBOUND_FACT_WIDTHS
     since = cutoff(store.control.state(OUTBOUND_OBJECT).watermark, overlap_hours)
-    return store.incremental_load(OUTBOUND_OBJECT, outbound_increment(src, since), "updated_date", OUTBOUND_KEY,
+    return store.incremental_load(OUTBOUND_OBJECT, outbound_increment(src, since, store.stage), "updated_date", OUTBOUND_KEY,
                                   OUTBOUND_KEY, overlap_hours, widths=OUTBOUND_FACT_WIDTHS, numbers=OUTBOUND_FACT_NUMBERS)
 
 
