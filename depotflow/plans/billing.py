@@ -43,11 +43,12 @@ def _ship_as_prep(shipments: DataFrame) -> DataFrame:
 def prepared_lines(prep_lines: DataFrame, shipments: DataFrame) -> DataFrame:
     """Prepared quantity per preparation, item, owner and grade, for preparations with a shipment row.
 
-    Lines are summed per group before the join and shipment rows counted per
-    preparation, so the shuffle carries one row per group instead of one per
-    line; a group still counts once per matching shipment row.
+    Lines are brought together by preparation, so that one shuffle serves both their
+    sums and the join; shipment rows are counted per preparation, and a group
+    counts once per matching shipment row.
     """
     lines = (prep_lines.filter(F.col("p1qpre") > 0)
+             .select(*PREP_KEY, "p1cart", "p1cprp", "p1cqal", "p1qpre", "hvr_change_time").repartition(*PREP_KEY)
              .groupBy(*PREP_KEY, "p1cart", "p1cprp", "p1cqal")
              .agg(F.sum("p1qpre").alias("_q"), F.max("hvr_change_time").alias("line_changed")))
     ships = (_ship_as_prep(shipments).groupBy(*PREP_KEY)
@@ -200,7 +201,8 @@ def service_quantities(service_requests: DataFrame, service_catalog: DataFrame)
     """Requested service quantity per mother preparation, order, item and service code."""
     keep = ["clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart"]
     codes = launched_codes(service_requests, keep)
-    out = codes.join(catalog_clusters(service_catalog), "vas_code", "left")
+    # dealt out by what the prepared lines are joined on, so that sums and join share a shuffle
+    out = codes.join(catalog_clusters(service_catalog), "vas_code", "left").repartition("clcdpo", "clcact", "clcart", "clrcde", "clnanp", "clnpre")
     # one cluster per code, so grouping by it keeps the aggregate hash-based
     return out.groupBy("clcdpo", "clcact", "clrcde", "clnanp", "clnpre", "clcart", "vas_code", "vas_cluster").agg(
         F.sum("requested").alias("requested"),

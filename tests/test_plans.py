@@ -63,3 +63,23 @@ def test_billing_increment_bounds_reach_the_change_scans(spark, sf_dir):
     plan = _plan(loads.billing_increment(Sources(spark, sf_dir), dt.datetime(2025, 8, 20)))
     # the changed lines, shipments and requests are found by filtered scans
     assert plan.count("GreaterThanOrEqual(hvr_chang") >= 3
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_prepared_lines_are_shuffled_once(spark, sf_dir, no_broadcast):
+    # one shuffle of the lines, for their sums and the join, and one of the shipments
+    assert _plan(jobs.prepared_lines(spark, sf_dir)).count("Exchange hashpartitioning") == 2
+
+
+def test_line_summary_groups_after_one_shuffle(spark, sf_dir, no_broadcast):
+    from depotflow.plans.outbound import line_summary
+    src = Sources(spark, sf_dir)
+    # lines and items meet by item, then one shuffle serves both groupings
+    assert _plan(line_summary(src.prep_lines, src.articles)).count("Exchange hashpartitioning") == 3
