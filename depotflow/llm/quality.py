@@ -18,6 +18,7 @@ SPARSE = 4  # places of a word's index vector that are not zero
 HIDDEN = 128
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 CHUNK = 1 << 16
+PART_ROWS = 100_000  # a task sums up about as many rows to learn from, fewer only to keep all cores busy
 
 
 def _bucket(word: str) -> int:
@@ -152,6 +153,14 @@ def summed(rows: DataFrame, table_of: Callable[[np.ndarray, np.ndarray], np.ndar
     return np.stack(found["sums"]) if len(found) else np.zeros((0, 0))
 
 
+def in_large_parts(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` rows in at most one partition for each core or, if that is more, for each ``PART_ROWS`` rows.
+
+    Every pass of ``fit`` shuffles one table for each partition, however few rows that has.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n // PART_ROWS))
+
+
 def fit(rows: DataFrame, steps: int = 25) -> Network:
     """Fit the output weights on four fifths of the rows by Newton's method; set the temperature on the rest.
 
@@ -220,8 +229,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("double").alias("y")).dropna().groupBy("doc_id").agg(F.min("y").alias("y"))
     learn = (inputs.dropDuplicates(["doc_id"]).join(known, "doc_id")
              .select("x", "y", (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("rest")).checkpoint())
-    kinds = learn.agg(F.avg("y").alias("share"), F.count_distinct("y").alias("n")).first()
-    net = fit(learn) if kinds["n"] == 2 else None
+    kinds = learn.agg(F.avg("y").alias("share"), F.count_distinct("y").alias("n"), F.count("y").alias("rows")).first()
+    net = fit(in_large_parts(learn, kinds["rows"])) if kinds["n"] == 2 else None
     constant = 0.5 if kinds["share"] is None else float(kinds["share"])
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -169,6 +169,28 @@ def test_quality_learns_from_every_label(spark):
     assert score[True].high < score[False].low - 0.1
 
 
+def test_quality_shuffles_few_tables_however_many_partitions(spark, monkeypatch):
+    summed, parts, counts = quality.summed, [], []
+
+    def watched(rows, table_of):
+        parts.append(rows.rdd.getNumPartitions())
+        counts.append(rows.count())
+        return summed(rows, table_of)
+
+    monkeypatch.setattr(quality, "summed", watched)
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    rows = spark.createDataFrame([(i, prose(20, i) + " %%%" * (i % 2), i % 2) for i in range(200)], "doc_id long, text string, quality int")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert quality.quality_scores(rows.select("doc_id", "text"), rows.select("doc_id", "quality")).count() == 200
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(parts) <= spark.sparkContext.defaultParallelism and counts[0] == 200 == counts[1] + counts[-1]
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
