@@ -21,6 +21,7 @@ SHORT_CHARS = 15
 GROUP_LINES = 4096
 PAIRS = 4096  # pairs verified at once, fewer if their lines are long
 CELLS = 1 << 22
+SLICE_BITS = 12  # keys travel in packets of those that begin with the same bits
 
 
 def segments(length: int, n: int) -> list[tuple[int, int]]:
@@ -59,9 +60,9 @@ def line_keys(line: str, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) ->
     return keys + segment_keys(line, 1) if SHORT_CHARS <= len(line) <= min_chars else keys
 
 
-def allowed_edits(left: np.ndarray, right: np.ndarray, edits: int, min_chars: int) -> np.ndarray:
-    """Edits by which two lines of these lengths may differ: ``edits`` if both have ``min_chars``, else one."""
-    return np.where(np.minimum(left, right) >= min_chars, edits, min(1, edits))
+def allowed_edits(size: np.ndarray, edits: int, min_chars: int) -> np.ndarray:
+    """Edits by which lines of these lengths may differ from others: ``edits`` from ``min_chars`` on, else one."""
+    return np.where(size >= min_chars, edits, min(1, edits))
 
 
 def pair_signature(line: str) -> int:
@@ -74,43 +75,31 @@ def pair_signature(line: str) -> int:
 def within_edits(left: list[str], right: list[str], edits: int) -> np.ndarray:
     """Whether each pair of lines is within an edit distance, all pairs at once.
 
-    Only the band of ``2 * edits + 1`` cells around the diagonal is kept, as one
-    bit for each cell in a machine word per pair.  The distance is read off the
-    diagonal that ends in the last cell: it grows where a step is not free.
+    For each number of edits and each shift between the lines, the furthest place
+    in the left line is kept up to which the two can be made equal: an edit leads
+    there from the places reached before, and equal characters then cost nothing.
     """
-    n_left, n_right = np.array([*map(len, left)]), np.array([*map(len, right)])
-    skew = n_left - n_right
-    distance = np.abs(skew)
-    live = np.flatnonzero(distance <= edits)
-    if not len(live):
-        return distance <= edits
-    longest = int(max(n_left.max(), n_right.max()))
+    n_left, n_right = np.array([*map(len, left)], np.int64), np.array([*map(len, right)], np.int64)
+    width = int(max(n_left.max(initial=0), n_right.max(initial=0))) + 1
 
     def table(lines: list[str], fill: int) -> np.ndarray:
-        codes = np.full((len(lines), longest + 2 * edits + 1), fill, np.int32)
+        codes = np.full((len(lines), width + 2 * edits), fill, np.int32)
         for row, line in enumerate(lines):
             codes[row, edits:edits + len(line)] = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.int32)
         return codes
 
-    rows, columns = table(left, -1), table(right, -2)
-    one, band = np.uint64(1), np.uint64((1 << 2 * edits + 1) - 1)
-    up = np.full(len(left), ((1 << edits + 1) - 1) << edits, np.uint64)
-    down = np.zeros(len(left), np.uint64)
-    for j in range(1, longest + 1):
-        char, a, b = columns[live, edits + j - 1], up[live], down[live]
-        match = np.zeros(len(live), np.uint64)
-        for k in range(2 * edits + 1):
-            match |= (rows[live, j - 1 + k] == char).astype(np.uint64) << np.uint64(k)
-        free = ((((match & a) + a) ^ a) | match | b) & band
-        more, less = (b | ~(free | a)) & band, free & a
-        up[live], down[live] = (less | ~(free >> one | more)) & band, free >> one & more
-        inside = (j <= n_right[live]) & (j > -skew[live])
-        distance[live] += inside & (free >> (skew[live] + edits).astype(np.uint64) & one == 0)
-        if j % 16 == 0:
-            live = live[(distance[live] <= edits) & (n_right[live] > j)]
-            if not len(live):
-                break
-    return distance <= edits
+    rows, columns, places = table(left, -1)[:, edits:edits + width], table(right, -2), np.arange(width, dtype=np.int32)
+    differ = [rows != columns[:, shift:shift + width] for shift in range(2 * edits + 1)]
+    reached = np.full((2 * edits + 3, len(left)), -1, np.int64)  # by shift, from -edits - 1 to edits + 1
+    for used in range(edits + 1):
+        before = reached.copy()
+        for shift in range(-used, used + 1):
+            k = shift + edits + 1
+            at = np.maximum(np.maximum(before[k], before[k + 1]) + 1, before[k - 1])
+            at = np.minimum(np.minimum(at, n_left), np.maximum(n_right - shift, 0))
+            reached[k] = (differ[k - 1] & (places >= at[:, None].astype(np.int32))).argmax(axis=1)
+    skew = n_right - n_left
+    return (np.abs(skew) <= edits) & (reached[np.clip(skew, -edits, edits) + edits + 1, np.arange(len(left))] >= n_left)
 
 
 def _portions(rows: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
@@ -123,6 +112,53 @@ def _portions(rows: np.ndarray, size: np.ndarray) -> Iterator[np.ndarray]:
         rows = rows[n:]
 
 
+def link_near_lines(text: np.ndarray, sign: np.ndarray, group: np.ndarray, edits: int, min_chars: int) -> Forest:
+    """Links that connect the lines within their allowed edits in each group; a group's lines follow each other.
+
+    Lines are paired with the next one of their group, then the next but one, and
+    so on.  Pairs that length and signature leave open wait until there are
+    enough to be verified at once, or until the distance has doubled, so that
+    lines linked by then need no more pairs.
+    """
+    forest, size, end = Forest(len(text)), np.array([*map(len, text)]), np.searchsorted(group, group, "right")
+    most = allowed_edits(size, edits, min_chars)
+
+    def verify(i: np.ndarray, j: np.ndarray) -> None:
+        apart = forest.root[i] != forest.root[j]
+        i, j = i[apart], j[apart]
+        allowed, longer = np.minimum(most[i], most[j]), np.maximum(size[i], size[j])
+        order = np.argsort(longer, kind="stable")
+        for n in np.unique(allowed):
+            for part in _portions(order[allowed[order] == n], longer):
+                close = part[within_edits([*text[i[part]]], [*text[j[part]]], int(n))]
+                forest.link(i[close], j[close])
+
+    i, d, waiting = np.arange(len(text)), 0, []
+    while len(i):
+        d += 1
+        i = i[i + d < end[i]]
+        near = i[np.bitwise_count(sign[i] ^ sign[i + d]) <= 4 * edits]
+        allowed = np.minimum(most[near], most[near + d])
+        near = near[(np.abs(size[near] - size[near + d]) <= allowed) & (np.bitwise_count(sign[near] ^ sign[near + d]) <= 4 * allowed)
+                    & (forest.root[near] != forest.root[near + d])]
+        waiting.append((near, near + d))
+        if not len(i) or d & (d - 1) == 0 or sum(len(a) for a, _ in waiting) >= PAIRS:
+            verify(*map(np.concatenate, zip(*waiting)))
+            waiting = []
+    return forest
+
+
+def two_of_each(rows: np.ndarray) -> np.ndarray:
+    """Of rows of a key and a line's hash, one for each key and one more if another line has it too, sorted by key."""
+    def begins(keys: np.ndarray) -> np.ndarray:
+        return np.diff(keys, prepend=~keys[:1]) != 0
+
+    rows = rows[np.argsort(rows[:, 0])]
+    first = np.flatnonzero(begins(rows[:, 0]))
+    other = np.flatnonzero(rows[:, 1] != np.repeat(rows[first, 1], np.diff(first, append=len(rows))))
+    return rows[np.sort(np.concatenate([first, other[begins(rows[other, 0])]]))]
+
+
 def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Links ``a``, ``b`` between hashes of the strings in column ``line`` that connect all within their allowed edits."""
     def keyed(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -135,13 +171,19 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
             owner = np.repeat(np.arange(len(frame)), np.array([*map(len, keys)], np.int64) // 8)
             yield frame, owner, np.frombuffer(b"".join(keys), "<u8")
 
-    def only_keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, owner, keys in keyed(frames):
-            yield pd.DataFrame({"key": keys.view(np.int64), "h": frame["h"].to_numpy()[owner]})
+            rows = two_of_each(np.column_stack([keys, frame["h"].to_numpy().view(np.uint64)[owner]]))
+            slices, start = np.unique(rows[:, 0] >> np.uint64(64 - SLICE_BITS), return_index=True)
+            ends = [*start[1:], len(rows)]
+            yield pd.DataFrame({"slice": slices.astype(np.int64), "rows": [rows[a:b].tobytes() for a, b in zip(start, ends)]})
+
+    def repeated(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        keys = two_of_each(np.frombuffer(b"".join(frame["rows"]), np.uint64).reshape(-1, 2))[:, 0]
+        yield pd.DataFrame({"key": keys[1:][keys[1:] == keys[:-1]].view(np.int64)})
 
     long_lines = lines.filter(F.length("line") >= min(min_chars, SHORT_CHARS)).select("line", F.xxhash64("line").alias("h"))
-    shared = (long_lines.mapInPandas(only_keys, "key long, h long").groupBy("key")
-              .agg(F.min("h").alias("low"), F.max("h").alias("high")).filter("low != high").select("key").checkpoint())
+    shared = in_parts(long_lines.mapInPandas(packets, "slice long, rows binary"), ["slice"], repeated, "key long").checkpoint()
     bloom = lines.sparkSession.sparkContext.broadcast(build_filter(shared, shared.count()))
 
     def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,21 +198,10 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     def compare(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         frame = frame.drop_duplicates(["key", "part", "h"], ignore_index=True)
         group = frame.groupby(["key", "part"], sort=False).ngroup().to_numpy()
-        sign, text, forest = frame["sign"].to_numpy().view(np.uint64), frame["line"].to_numpy(), Forest(len(frame))
-        size = np.array([*map(len, text)])
-        for d in range(1, int(np.bincount(group).max())):
-            i = np.flatnonzero(group[d:] == group[:-d])
-            i = i[np.bitwise_count(sign[i] ^ sign[i + d]) <= 4 * edits]
-            i = i[forest.root[i] != forest.root[i + d]]
-            i = i[np.argsort(size[i], kind="stable")]
-            most = allowed_edits(size[i], size[i + d], edits, min_chars)
-            for allowed in np.unique(most):
-                for part in _portions(i[most == allowed], size):
-                    close = part[within_edits([*text[part]], [*text[part + d]], int(allowed))]
-                    forest.link(close, close + d)
+        forest = link_near_lines(frame["line"].to_numpy(), frame["sign"].to_numpy().view(np.uint64), group, edits, min_chars)
         yield forest.joins(frame["h"].to_numpy())
 
-    rows = long_lines.mapInPandas(candidates, "key long, h long, sign long, line string")
+    rows = long_lines.mapInPandas(candidates, "key long, h long, sign long, line string").checkpoint()  # read twice
     return in_parts(split_groups(rows, "key", F.col("h"), GROUP_LINES), ["key", "part"], compare, "a long, b long").distinct()
 
 
@@ -192,7 +223,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = connected_components(line_links(lines.select("line"), edits, min_chars)).withColumnRenamed("node", "h")
     places = (lines.select("doc_id", "row", "place", F.xxhash64("line").alias("h")).join(classes, "h", "left")
               .select(F.coalesce("root", "h").alias("root"), F.struct(F.col("doc_id").isNull(), "doc_id", "place", "row").alias("at")))
-    first = places.groupBy("root").agg(F.min("at").alias("first")).checkpoint()  # so that the join can split a very common line
+    first = (places.groupBy("root").agg(F.min("at").alias("first"), F.count("*").alias("n")).filter("n > 1").select("root", "first")
+             .checkpoint())  # so that the join can split a very common line
     removed = (places.join(first, "root").filter("at != first")
                .groupBy(F.col("at.row").alias("__row")).agg(F.collect_set("at.place").alias("__places")))
     kept = F.expr(f"array_join(filter(split(`{text_col}`, '\\n', -1), (line, k) -> not array_contains(__places, k)), '\\n')")

@@ -61,6 +61,38 @@ def test_very_long_lines_are_compared_in_small_portions():
     assert all(len(p) == 1 or len(p) * size[p[-1]] <= lines.CELLS for p in portions) and len(portions) < 20
 
 
+def test_alike_lines_are_verified_many_at_once(monkeypatch):
+    """Groups of 40 lines that differ in three characters, so that no pair is linked and all have to be verified."""
+    import numpy as np
+    rng, calls, verify = random.Random(4), [], lines.within_edits
+    monkeypatch.setattr(lines, "within_edits", lambda left, right, edits: calls.append(len(left)) or verify(left, right, edits))
+    stock = ["".join(rng.choices("abcdefgh", k=60)) for _ in range(5)]
+    text = np.array([line[:10] + chr(65 + n) + line[10:30] + chr(65 + n) + line[30:50] + chr(65 + n) + line[50:] for line in stock for n in range(40)], object)
+    sign = np.zeros(len(text), np.uint64)  # alike, so that only length and text tell lines apart
+    forest = lines.link_near_lines(text, sign, np.repeat(np.arange(5), 40), 2, 30)
+    assert not len(forest.joins(np.arange(len(text)))) and sum(calls) == 5 * 40 * 39 // 2 and len(calls) <= 8
+    near = np.array([stock[0] + "x" * n for n in range(40)], object)
+    assert len(lines.link_near_lines(near, sign[:40], np.zeros(40, int), 2, 30).joins(np.arange(40))) == 39
+
+
+def test_edits_of_very_short_lines_equal_brute_force():
+    rng = random.Random(5)
+    left, right = (["".join(rng.choices("ab", k=rng.randrange(7))) for _ in range(2000)] for _ in range(2))
+    for edits in range(4):
+        assert lines.within_edits(left, right, edits).tolist() == [edit_distance(a, b) <= edits for a, b in zip(left, right)]
+
+
+def test_keys_of_different_lines_are_found_in_packets():
+    import numpy as np
+    rng = np.random.default_rng(6)
+    rows = rng.integers(0, 50, (120, 2)).astype(np.uint64)
+    kept = lines.two_of_each(rows)
+    assert {*map(tuple, kept.tolist())} <= {*map(tuple, rows.tolist())}
+    for key in range(50):
+        assert (kept[:, 0] == key).sum() == min(2, len({*rows[rows[:, 0] == key, 1].tolist()}))
+    assert len(lines.two_of_each(rows[:0])) == 0
+
+
 def plain_overlap(text, item):
     """Whether 12 words in a row of the item recur with two replaced, or a shorter item word for word."""
     window, replaced = (12, 2) if len(item) >= 12 else (len(item), 0)
